@@ -27,17 +27,27 @@ def dedup_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return not_in_history(f, raw(spark, tables_dir, ["property_hash"]))
 
 
-def write_ingest_run(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write new raw listings (partitioned by city) and rejected cards with reasons."""
-    frames = ingest_cards(cards(spark, tables_dir))
+def write_ingest_run(card_rows: DataFrame, out_dir: str, with_summary: bool = False) -> dict[str, str]:
+    """Write new raw listings (partitioned by city) and rejected cards with reasons.
+
+    With ``with_summary`` the run's counters are written too; they re-read the
+    written raw zone, so the enrichment and rules run on stored rows.
+    """
+    frames = ingest_cards(card_rows)
     paths = {"raw": os.path.join(out_dir, "raw"), "rejected": os.path.join(out_dir, "rejected_cards")}
     write_overwrite(frames.raw, paths["raw"], partition_by=["city"])
     write_overwrite(frames.rejected, paths["rejected"])
+    if with_summary:
+        spark = card_rows.sparkSession
+        stored = read_partitioned(spark, paths["raw"], RAW_LISTINGS)
+        paths["ingest_summary"] = os.path.join(out_dir, "ingest_summary")
+        summary = ingest_summary(frames, with_failures(enrich_columns(stored)))
+        write_overwrite(summary, paths["ingest_summary"])
     return paths
 
 
 def cards_to_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    paths = write_ingest_run(spark, tables_dir, new_work_dir(spark, "cards-to-raw"))
+    paths = write_ingest_run(cards(spark, tables_dir), new_work_dir(spark, "cards-to-raw"))
     return read_partitioned(spark, paths["raw"], RAW_LISTINGS)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from propsift.operators import stats as S
 from propsift.plans.clean import clean_raw_zone
-from propsift.plans.common import processed
+from propsift.plans.common import cards, processed
 from propsift.plans.ingest import write_ingest_run
 from propsift.session import new_work_dir
 from propsift.sources.schemas import PROCESSED_LISTINGS, RAW_LISTINGS
@@ -85,7 +85,7 @@ def scatter_points_job(spark: SparkSession, tables_dir: str, cap: int = 2000, se
 
 def cards_to_processed(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Cards -> raw zone (by city) -> interim -> processed, every stage written."""
-    paths = write_ingest_run(spark, tables_dir, out_dir)
+    paths = write_ingest_run(cards(spark, tables_dir), out_dir)
     raw_rows = read_partitioned(spark, paths["raw"], RAW_LISTINGS)
     paths.update(clean_raw_zone(spark, raw_rows, out_dir))
     return paths
