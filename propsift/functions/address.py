@@ -17,10 +17,10 @@ DEFAULT_SOCIETY = "Independent/Authority"
 DEFAULT_LOCALITY = "NCR"
 
 # Case-insensitive (Unicode-aware) patterns.  \p{Nd} is any decimal digit.
-IN_WORD = rf"(?iu){WS}+in{WS}+"
-SECTOR_LONG = rf"(?iu)Sector{WS}?-?{WS}?(\p{{Nd}}+[A-Z]?)"
-SECTOR_SHORT = rf"(?iu)Sec{WS}?-?{WS}?(\p{{Nd}}+[A-Z]?)"
-SECTOR_URL = r"(?iu)Sector-(\p{Nd}+[A-Z]?)-in-"
+IN_WORD = rf"(?iU){WS}+in{WS}+"
+SECTOR_LONG = rf"(?iU)Sector{WS}?-?{WS}?(\p{{Nd}}+[A-Z]?)"
+SECTOR_SHORT = rf"(?iU)Sec{WS}?-?{WS}?(\p{{Nd}}+[A-Z]?)"
+SECTOR_URL = r"(?iU)Sector-(\p{Nd}+[A-Z]?)-in-"
 
 # Well-known area names usable as a sector, tried in this order; a space
 # stands for one or more whitespace characters.
@@ -36,7 +36,7 @@ KNOWN_AREAS = [
 
 
 def _area_regex(name: str) -> str:
-    return "(?iu)" + name.replace(r"\d", r"\p{Nd}").replace(" ", f"{WS}+")
+    return "(?iU)" + name.replace(r"\d", r"\p{Nd}").replace(" ", f"{WS}+")
 
 
 def address_part(title: Column | str) -> Column:

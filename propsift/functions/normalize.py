@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propsift.functions.text import WS, col_of, first_group, is_decimal_text, python_float_text, strip_ws
+from propsift.functions.text import U, WS, col_of, first_group, is_decimal_text, python_float_text, strip_ws
 
 DEFAULT_ORIGIN = "https://www.homefinder.example"
 
@@ -28,11 +28,14 @@ LAKH = 100_000.0
 # Square metres to square feet.
 SQM_TO_SQFT = 10.764
 
-# Patterns read from the lower-cased card text (ASCII digits, any whitespace).
-BEDS = rf"([0-9]+){WS}*bhk"
-BATHS = rf"([0-9]+){WS}*bath"
-BALCONY = rf"([0-9]+){WS}*balcon"
-FLOOR = rf"([0-9]+)(?:st|nd|rd|th)?{WS}*floor"
+# Patterns read from the lower-cased card text (ASCII digits, any whitespace):
+# a number, optional blanks, then the keyword.  Quantifiers are possessive: a
+# shorter digit or blank run is followed by a digit or blank, never by the
+# keyword, so giving characters back can not produce a match.
+BEDS = rf"{U}([0-9]++){WS}*+bhk"
+BATHS = rf"{U}([0-9]++){WS}*+bath"
+BALCONY = rf"{U}([0-9]++){WS}*+balcon"
+FLOOR = rf"{U}([0-9]++)(?:st|nd|rd|th)?+{WS}*+floor"
 
 # Property type rules, first hit wins: (substrings, label).
 PROPERTY_TYPES = [
@@ -119,7 +122,7 @@ def price_parse(price_raw: Column | str) -> Column:
     lower-cased text holds ``cr``, else lakh when it holds any ``l``.  The
     product is a double truncated toward zero.
     """
-    t = F.lower(strip_ws(col_of(price_raw)))
+    t = F.lower(col_of(price_raw))
     num = F.regexp_extract(t, r"[0-9.]+", 0)
     ok = is_decimal_text(num)
     value = num.try_cast("double")
@@ -135,8 +138,7 @@ def area_parse(area_raw: Column | str) -> Column:
     Every character but ASCII digits and dots is deleted, so separate numbers
     fuse; square metres are converted, square yards are not.
     """
-    raw = col_of(area_raw)
-    t = F.lower(strip_ws(raw))
+    t = F.lower(col_of(area_raw))
     clean = F.regexp_replace(t, r"[^0-9.]", "")
     ok = is_decimal_text(clean)
     value = clean.try_cast("double")

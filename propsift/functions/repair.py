@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propsift.functions.text import WS, col_of, first_group
+from propsift.functions.text import U, WS, col_of, first_group
 
-RATE = rf"₹([0-9]+){WS}*per sqft"
-TITLE_AREA = rf"(?iu)(\p{{Nd}}{{3,5}}){WS}*Sq{WS}*-?{WS}*ft"
+RATE = rf"{U}₹([0-9]+){WS}*per sqft"
+TITLE_AREA = rf"(?iU)(\p{{Nd}}{{3,5}}){WS}*Sq{WS}*-?{WS}*ft"
 
 SMALL_AREA = 100.0
 YARD_RATE = 100_000.0

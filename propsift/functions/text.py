@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as Python's str.isspace() sees it: ASCII blanks, the four
-# information separators, NEL and every Unicode space / line / paragraph
-# separator.  Java's \s alone covers only the ASCII blanks.
-WS = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
+# Whitespace as Python's str.isspace() sees it.  Under the (?U) flag Java's
+# \s is Unicode White_Space; Python also counts the four information
+# separators.  Every pattern using WS must start with the U flag.
+U = "(?U)"
+WS = r"[\s\x{1c}-\x{1f}]"
 
 
 def col_of(c: Column | str) -> Column:
@@ -17,7 +18,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode whitespace (Python ``str.strip()``)."""
-    return F.regexp_replace(col_of(c), f"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(col_of(c), f"{U}^{WS}+|{WS}+$", "")
 
 
 def first_group(text: Column | str, pattern: str, group: int = 1) -> Column:

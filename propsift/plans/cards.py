@@ -90,3 +90,149 @@ def listing_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def card_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = admitted_cards(cards(spark, tables_dir))
     return one_per_seq(parsed.select("ingest_seq", "admitted", "reject_reason"))
+
+
+# ---- reference SQL of the per-card jobs (DuckDB) ------------------------------------
+
+# Whitespace as Python sees it, for RE2.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
+
+_PRICE_CTE = r"""
+WITH t AS (SELECT DISTINCT ingest_seq, price_raw FROM listing_cards),
+p AS (
+  SELECT ingest_seq, lower(price_raw) AS low, regexp_extract(price_raw, '[0-9.]+') AS num FROM t
+),
+q AS (
+  SELECT ingest_seq, low, num, regexp_full_match(num, '[0-9]+\.?[0-9]*|\.[0-9]+') AS ok FROM p
+),
+parsed AS (
+  SELECT ingest_seq,
+         CASE WHEN ok THEN TRY_CAST(trunc(CAST(num AS DOUBLE)
+              * CASE WHEN contains(low, 'cr') THEN 1e7 WHEN contains(low, 'l') THEN 1e5 ELSE 1 END) AS BIGINT)
+         END AS price,
+         coalesce(num <> '' AND NOT ok, false) AS malformed
+  FROM q
+)
+"""
+
+PRICE_PARSE_SQL = _PRICE_CTE + "SELECT ingest_seq, price, malformed FROM parsed"
+
+_AREA_CTE = r"""
+WITH t AS (SELECT DISTINCT ingest_seq, area_raw FROM listing_cards),
+c AS (SELECT ingest_seq, lower(area_raw) AS low, regexp_replace(lower(area_raw), '[^0-9.]', '', 'g') AS clean FROM t),
+q AS (SELECT ingest_seq, low, clean, regexp_full_match(clean, '[0-9]+\.?[0-9]*|\.[0-9]+') AS ok FROM c),
+parsed AS (
+  SELECT ingest_seq,
+         CASE WHEN ok THEN CASE WHEN contains(low, 'sq.m') OR contains(low, 'sqm')
+                                THEN CAST(clean AS DOUBLE) * 10.764 ELSE CAST(clean AS DOUBLE) END END AS area,
+         coalesce(clean <> '' AND NOT ok, false) AS malformed
+  FROM q
+)
+"""
+
+AREA_PARSE_SQL = _AREA_CTE + "SELECT ingest_seq, area, malformed FROM parsed"
+
+URL_ABSOLUTE_SQL = """
+SELECT DISTINCT ingest_seq,
+       CASE WHEN starts_with(href, 'http') THEN href ELSE 'https://www.homefinder.example' || href END AS url
+FROM listing_cards
+"""
+
+ROOM_COUNTS_SQL = f"""
+SELECT DISTINCT ingest_seq,
+  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bhk', 1), ''), '0') AS INTEGER) AS bedrooms,
+  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bath', 1), ''), '0') AS INTEGER) AS bathrooms,
+  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*balcon', 1), ''), '0') AS INTEGER) AS balcony
+FROM listing_cards
+"""
+
+FLOOR_PARSE_SQL = f"""
+SELECT DISTINCT ingest_seq,
+  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+)(?:st|nd|rd|th)?{_WS}*floor', 1), ''), '0') AS INTEGER)
+    AS floor
+FROM listing_cards
+"""
+
+PROPERTY_TYPE_SQL = """
+SELECT DISTINCT ingest_seq,
+  CASE WHEN contains(card_text, 'villa') OR contains(card_text, 'house') THEN 'Independent House'
+       WHEN contains(card_text, 'plot') THEN 'Plot'
+       WHEN contains(card_text, 'builder floor') THEN 'Builder Floor'
+       ELSE 'Apartment' END AS prop_type
+FROM listing_cards
+"""
+
+FURNISHING_SQL = """
+SELECT DISTINCT ingest_seq,
+  CASE WHEN contains(card_text, 'semi') AND contains(card_text, 'furnished') THEN 'Semi-Furnished'
+       WHEN contains(card_text, 'fully') AND contains(card_text, 'furnished') THEN 'Fully-Furnished'
+       WHEN contains(card_text, 'unfurnished') THEN 'Unfurnished'
+       ELSE 'Unknown' END AS furnished
+FROM listing_cards
+"""
+
+FACING_SQL = """
+SELECT DISTINCT ingest_seq,
+  CASE WHEN contains(card_text, 'north-east facing') THEN 'North-East'
+       WHEN contains(card_text, 'north-west facing') THEN 'North-West'
+       WHEN contains(card_text, 'south-east facing') THEN 'South-East'
+       WHEN contains(card_text, 'south-west facing') THEN 'South-West'
+       WHEN contains(card_text, 'north facing') THEN 'North'
+       WHEN contains(card_text, 'south facing') THEN 'South'
+       WHEN contains(card_text, 'east facing') THEN 'East'
+       WHEN contains(card_text, 'west facing') THEN 'West'
+       ELSE 'Unknown' END AS facing
+FROM listing_cards
+"""
+
+AMENITY_FLAGS_SQL = """
+SELECT DISTINCT ingest_seq,
+  CAST(contains(card_text, 'pooja') OR contains(card_text, 'puja') AS TINYINT) AS pooja_room,
+  CAST(contains(card_text, 'servant') AS TINYINT) AS servant_room,
+  CAST(contains(card_text, 'store') AS TINYINT) AS store_room,
+  CAST(contains(card_text, 'pool') OR contains(card_text, 'swimming') AS TINYINT) AS pool,
+  CAST(contains(card_text, 'gym') AS TINYINT) AS gym,
+  CAST(contains(card_text, 'lift') OR contains(card_text, 'elevator') AS TINYINT) AS lift,
+  CAST(contains(card_text, 'parking') AS TINYINT) AS parking,
+  CAST(contains(card_text, 'vastu') AS TINYINT) AS vastu_compliant
+FROM listing_cards
+"""
+
+LISTING_DEFAULTS_SQL = """
+SELECT DISTINCT ingest_seq, coalesce(title, '') AS title, coalesce(area_raw, '') AS area_raw,
+       CASE WHEN location IS NULL OR location = '' THEN 'Unknown' ELSE location END AS location,
+       fetched_at AS scraped_at
+FROM listing_cards
+"""
+
+_STRIP = r"regexp_replace({x}, '^[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+|[\s\x{{0b}}\x{{1c}}-\x{{1f}}\x{{85}}\p{{Z}}]+$', '', 'g')"
+
+LISTING_FINGERPRINT_SQL = r"""
+WITH c AS (SELECT DISTINCT ingest_seq, title, price_raw, location, area_raw FROM listing_cards),
+pp AS (
+  SELECT ingest_seq, lower(price_raw) AS low, regexp_extract(price_raw, '[0-9.]+') AS num FROM c
+),
+pr AS (
+  SELECT ingest_seq,
+         CASE WHEN regexp_full_match(num, '[0-9]+\.?[0-9]*|\.[0-9]+') THEN TRY_CAST(trunc(CAST(num AS DOUBLE)
+              * CASE WHEN contains(low, 'cr') THEN 1e7 WHEN contains(low, 'l') THEN 1e5 ELSE 1 END) AS BIGINT)
+         END AS price
+  FROM pp
+),
+ar AS (
+  SELECT ingest_seq, lower(area_raw) AS low, regexp_replace(lower(area_raw), '[^0-9.]', '', 'g') AS clean FROM c
+),
+aa AS (
+  SELECT ingest_seq,
+         CASE WHEN regexp_full_match(clean, '[0-9]+\.?[0-9]*|\.[0-9]+') THEN
+              CASE WHEN contains(low, 'sq.m') OR contains(low, 'sqm') THEN CAST(clean AS DOUBLE) * 10.764
+                   ELSE CAST(clean AS DOUBLE) END END AS area
+  FROM ar
+)
+SELECT c.ingest_seq,
+  md5(lower(""" + _STRIP.format(x="coalesce(c.title, '')") + r""") || '|' || CAST(pr.price AS VARCHAR) || '|'
+      || coalesce(CAST(aa.area AS VARCHAR), 'None') || '|'
+      || lower(""" + _STRIP.format(x="CASE WHEN c.location IS NULL OR c.location = '' THEN 'Unknown' ELSE c.location END") + r""")) AS property_hash
+FROM c JOIN pr USING (ingest_seq) JOIN aa USING (ingest_seq)
+WHERE pr.price IS NOT NULL
+"""

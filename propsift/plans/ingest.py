@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propsift.operators.cards import conform_raw
+from propsift.operators.cards import admitted_cards, conform_raw
 from propsift.operators.dedup import first_seen, not_in_history
 from propsift.operators.enrich import enrich_columns
 from propsift.operators.ingest import append_to_raw_zone, ingest_cards, ingest_summary
@@ -33,12 +33,18 @@ def write_ingest_run(card_rows: DataFrame, out_dir: str, with_summary: bool = Fa
     With ``with_summary`` the run's counters are written too; they re-read the
     written raw zone, so the enrichment and rules run on stored rows.
     """
-    frames = ingest_cards(card_rows)
-    paths = {"raw": os.path.join(out_dir, "raw"), "rejected": os.path.join(out_dir, "rejected_cards")}
+    spark = card_rows.sparkSession
+    paths = {
+        "parsed": os.path.join(out_dir, "parsed_cards"),
+        "raw": os.path.join(out_dir, "raw"),
+        "rejected": os.path.join(out_dir, "rejected_cards"),
+    }
+    # Parse once into a staged table; listings and rejects both read it.
+    write_overwrite(admitted_cards(card_rows), paths["parsed"])
+    frames = ingest_cards(None, parsed=spark.read.parquet(paths["parsed"]))
     write_overwrite(frames.raw, paths["raw"], partition_by=["city"])
     write_overwrite(frames.rejected, paths["rejected"])
     if with_summary:
-        spark = card_rows.sparkSession
         stored = read_partitioned(spark, paths["raw"], RAW_LISTINGS)
         paths["ingest_summary"] = os.path.join(out_dir, "ingest_summary")
         summary = ingest_summary(frames, with_failures(enrich_columns(stored)))
