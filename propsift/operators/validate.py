@@ -48,8 +48,11 @@ def with_failures(df: DataFrame, rules: Rules = LISTING_RULES) -> DataFrame:
 
 
 def failure_cases(checked: DataFrame, key: str = "ingest_seq") -> DataFrame:
-    """One row per failed check: key, column, check, failure_value."""
-    return checked.select(key, F.inline("failures"))
+    """One row per failed check of each distinct key: key, column, check, failure_value.
+
+    Repeated identical rows give identical failures, counted once.
+    """
+    return checked.select(key, F.inline("failures")).dropDuplicates([key, "column"])
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

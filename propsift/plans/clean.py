@@ -156,8 +156,7 @@ def rule_min_length_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cases = failure_cases(with_failures(interim(spark, tables_dir)))
-    return cases.dropDuplicates(["ingest_seq", "column"])
+    return failure_cases(with_failures(interim(spark, tables_dir)))
 
 
 def validate_zone(interim_rows: DataFrame, out_dir: str) -> dict[str, str]:
@@ -200,3 +199,208 @@ def raw_to_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["ingest_seq", "title", "city", "price", "area", "society_name", "sector", "locality", "price_per_sqft"]
     return read_declared(spark, table_path(tables_dir, "interim_listings"), INTERIM_LISTINGS, cols)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------
+
+# Whitespace as Python sees it, for RE2, and stripping with it.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"
+_STRIPX = rf"regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')"
+_IN_WORD = rf"(?i){_WS}+in{_WS}+"
+_SEC_LONG = rf"(?i)Sector{_WS}?-?{_WS}?(\p{{Nd}}+[A-Z]?)"
+_SEC_SHORT = rf"(?i)Sec{_WS}?-?{_WS}?(\p{{Nd}}+[A-Z]?)"
+_SEC_URL = r"(?i)Sector-(\p{Nd}+[A-Z]?)-in-"
+_AREAS = [
+    rf"(?i)DLF{_WS}+Phase{_WS}+\p{{Nd}}+",
+    rf"(?i)Golf{_WS}+Course{_WS}+Road",
+    rf"(?i)Noida{_WS}+Extension",
+    rf"(?i)Greater{_WS}+Noida{_WS}+West",
+    rf"(?i)Sohna{_WS}+Road",
+    rf"(?i)MG{_WS}+Road",
+    r"(?i)Dwarka",
+]
+_RATE = rf"₹([0-9]+){_WS}*per sqft"
+_TITLE_AREA = rf"(?i)(\p{{Nd}}{{3,5}}){_WS}*Sq{_WS}*-?{_WS}*ft"
+
+
+def _tokens(expr: str) -> str:
+    return f"list_filter(list_transform(string_split({expr}, ','), lambda x: {_STRIPX}), lambda x: x <> '')"
+
+
+def enrich_cte(source: str) -> str:
+    """CTEs ending in ``enriched``: every source row with address parts and repairs."""
+    known = ", ".join(f"nullif(regexp_extract(address, '{p}', 0), '')" for p in _AREAS)
+    return f"""
+e_a AS (SELECT *, list_extract(regexp_split_to_array(title, '{_IN_WORD}'), -1) AS address FROM {source}),
+e_t AS (SELECT *, {_tokens('address')} AS tokens FROM e_a),
+e_s AS (SELECT *, nullif(regexp_extract(address, '{_SEC_LONG}', 1), '') AS long_id,
+               nullif(regexp_extract(address, '{_SEC_SHORT}', 1), '') AS short_id FROM e_t),
+e_m AS (SELECT *, 'Sector ' || coalesce(long_id, short_id) AS s_title,
+               CASE WHEN long_id IS NOT NULL THEN regexp_extract(address, '{_SEC_LONG}', 0)
+                    WHEN short_id IS NOT NULL THEN regexp_extract(address, '{_SEC_SHORT}', 0) END AS matched,
+               'Sector ' || nullif(regexp_extract(url, '{_SEC_URL}', 1), '') AS s_url,
+               coalesce({known}) AS s_area,
+               CASE WHEN len(tokens) >= 2 THEN list_extract(tokens, -2) END AS cand FROM e_s),
+e_p AS (SELECT *, {_tokens("substr(address, 1, strpos(address, matched) - 1)")} AS ptoks,
+               CASE WHEN length(cand) > 3 AND NOT contains(cand, 'Flat') THEN cand END AS s_tok FROM e_m),
+e_l AS (SELECT *,
+          CASE WHEN matched IS NOT NULL AND length(list_extract(ptoks, -1)) > 2
+                    AND NOT contains(list_extract(ptoks, -1), 'Flat') THEN list_extract(ptoks, -1) END AS soc_title,
+          CASE WHEN s_area IS NOT NULL AND len(tokens) >= 3 THEN tokens[1] END AS soc_area,
+          CASE WHEN s_tok IS NOT NULL AND len(tokens) >= 3 THEN tokens[1] END AS soc_tok FROM e_p),
+e_loc AS (SELECT *, coalesce(s_title, s_url, s_area, s_tok) AS sec0,
+          coalesce(CASE WHEN s_title IS NOT NULL THEN soc_title WHEN s_url IS NOT NULL THEN NULL
+                        WHEN s_area IS NOT NULL THEN soc_area WHEN s_tok IS NOT NULL THEN soc_tok END,
+                   'Independent/Authority') AS soc0 FROM e_l),
+e_res AS (SELECT *,
+          CASE WHEN title IS NULL THEN 'Independent/Authority'
+               WHEN sec0 IS NOT NULL AND soc0 = sec0 THEN 'Independent/Authority' ELSE soc0 END AS r_society,
+          CASE WHEN title IS NULL THEN NULL ELSE sec0 END AS r_sector,
+          CASE WHEN title IS NULL THEN 'NCR' ELSE coalesce(list_extract(tokens, -1), 'NCR') END AS r_locality
+          FROM e_loc),
+e_rp AS (SELECT *, TRY_CAST(nullif(regexp_extract(price_raw, '{_RATE}', 1), '') AS DOUBLE) AS rate,
+                TRY_CAST(nullif(regexp_extract(title, '{_TITLE_AREA}', 1), '') AS DOUBLE) AS t_area FROM e_res),
+e_r1 AS (SELECT *, CASE WHEN (area_sqft IS NULL OR area_sqft < 100) AND t_area IS NOT NULL THEN t_area
+                        ELSE area_sqft END AS a1 FROM e_rp),
+e_r2 AS (SELECT *, CASE WHEN (a1 IS NULL OR a1 = 0) AND price IS NOT NULL AND rate > 0
+                        THEN round_even(price / rate, 0) ELSE a1 END AS a2 FROM e_r1),
+enriched AS (SELECT *, CASE WHEN rate > 100000 AND a2 < 500 THEN a2 * 9 ELSE a2 END AS r_area,
+                       CASE WHEN rate > 100000 AND a2 < 500 THEN rate / 9 ELSE rate END AS r_rate FROM e_r2)
+"""
+
+
+INTERIM_SELECT = """
+SELECT ingest_seq, title, url, city, location, price, price_raw, r_area AS area, area_raw, bedrooms, bathrooms,
+       balcony, prop_type, furnished, facing, floor, pooja_room, servant_room, store_room, pool, gym, lift, parking,
+       vastu_compliant, property_hash, scraped_at, r_society AS society_name, r_sector AS sector,
+       r_locality AS locality, r_rate AS price_per_sqft
+FROM enriched WHERE price IS NOT NULL AND r_area IS NOT NULL
+"""
+
+_RAW_ENRICH = "WITH " + enrich_cte("raw_listings")
+
+ADDRESS_TOKENS_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, address, tokens, r_locality AS locality FROM enriched"
+SECTOR_FROM_TITLE_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, s_title AS sector, matched FROM enriched"
+SOCIETY_FROM_PREFIX_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, soc_title AS society FROM enriched"
+SECTOR_FROM_URL_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, s_url AS sector FROM enriched"
+KNOWN_AREA_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, s_area AS area, soc_area AS society FROM enriched"
+SECTOR_FROM_TOKENS_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, s_tok AS sector, soc_tok AS society FROM enriched"
+LOCATION_RESOLVE_SQL = _RAW_ENRICH + """
+SELECT DISTINCT ingest_seq, r_society AS society_name, r_sector AS sector, r_locality AS locality FROM enriched
+"""
+QUOTED_RATE_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, rate AS price_per_sqft FROM enriched"
+AREA_RATE_REPAIR_SQL = _RAW_ENRICH + "SELECT DISTINCT ingest_seq, r_area AS area, r_rate AS price_per_sqft FROM enriched"
+DROP_INCOMPLETE_SQL = _RAW_ENRICH + """
+SELECT DISTINCT ingest_seq FROM enriched WHERE price IS NOT NULL AND r_area IS NOT NULL
+"""
+RAW_TO_INTERIM_SQL = _RAW_ENRICH + INTERIM_SELECT
+ENRICH_SUMMARY_SQL = _RAW_ENRICH + """
+SELECT count(*) AS rows_in,
+       count(*) FILTER (WHERE price IS NOT NULL AND r_area IS NOT NULL) AS kept,
+       count(*) FILTER (WHERE NOT (price IS NOT NULL AND r_area IS NOT NULL)) AS dropped,
+       count(*) FILTER (WHERE price IS NOT NULL AND r_area IS NOT NULL AND r_sector IS NULL) AS null_sector,
+       CAST(count(*) FILTER (WHERE price IS NOT NULL AND r_area IS NOT NULL AND r_sector IS NULL) AS DOUBLE) * 100
+         / nullif(count(*) FILTER (WHERE price IS NOT NULL AND r_area IS NOT NULL), 0) AS null_sector_pct,
+       count(*) FILTER (WHERE price IS NOT NULL AND r_area IS NOT NULL AND r_sector IS NOT NULL
+                        AND NOT coalesce(contains(lower(title), 'sector'), false)) AS sector_not_in_title
+FROM enriched
+"""
+COLUMN_NAMES_SQL = """
+SELECT ingest_seq, title, url, city, location, price, price_raw, area_sqft AS area, area_raw, bedrooms, bathrooms,
+       balcony, prop_type, furnished, facing, floor, pooja_room, servant_room, store_room, pool, gym, lift, parking,
+       vastu_compliant, property_hash, scraped_at
+FROM raw_listings
+"""
+SOCIETY_RESET_SQL = """
+SELECT DISTINCT ingest_seq,
+       CASE WHEN sector IS NOT NULL AND society_name = sector THEN 'Independent/Authority' ELSE society_name END
+         AS society_name
+FROM interim_listings
+"""
+
+
+def _nan_null(expr: str) -> str:
+    return f"CASE WHEN isnan(CAST({expr} AS DOUBLE)) THEN NULL ELSE CAST({expr} AS DOUBLE) END"
+
+
+def checks_cte(source: str) -> str:
+    """CTEs ``coerced`` (ruled columns in validated types) and ``failures`` over ``source``."""
+    ranges = [("price", 500000, 500000000), ("area", 100, 10000), ("price_per_sqft", 1500, 50000),
+              ("bedrooms", 0, 15), ("bathrooms", 0, 15), ("balcony", 0, 10)]
+    required = ["price", "area", "price_per_sqft", "bedrooms", "bathrooms", "balcony", "society_name", "locality"]
+    lengths = ["society_name", "sector", "locality"]
+    parts = []
+    for c in required:
+        parts.append(f"SELECT ingest_seq, '{c}' AS \"column\", 'not_null' AS \"check\", CAST(NULL AS VARCHAR) "
+                     f"AS failure_value FROM coerced WHERE {c} IS NULL")
+    for c, lo, hi in ranges:
+        parts.append(f"SELECT ingest_seq, '{c}', 'in_range', CAST({c} AS VARCHAR) FROM coerced "
+                     f"WHERE {c} IS NOT NULL AND NOT ({c} BETWEEN {lo} AND {hi})")
+    for c in lengths:
+        parts.append(f"SELECT ingest_seq, '{c}', 'str_length', {c} FROM coerced WHERE length({c}) < 2")
+    return f"""
+coerced AS (
+  SELECT * REPLACE ({_nan_null('price')} AS price, {_nan_null('area')} AS area,
+                    {_nan_null('price_per_sqft')} AS price_per_sqft,
+                    CAST(bedrooms AS BIGINT) AS bedrooms, CAST(bathrooms AS BIGINT) AS bathrooms,
+                    CAST(balcony AS BIGINT) AS balcony, CAST(society_name AS VARCHAR) AS society_name,
+                    CAST(sector AS VARCHAR) AS sector, CAST(locality AS VARCHAR) AS locality)
+  FROM {source}
+),
+failures AS (SELECT DISTINCT * FROM ({" UNION ALL ".join(parts)}))
+"""
+
+
+_INTERIM_CHECKS = "WITH " + checks_cte("interim_listings")
+
+RULE_COERCE_SQL = _INTERIM_CHECKS + """
+SELECT ingest_seq, price, area, price_per_sqft, bedrooms, bathrooms, balcony, society_name, sector, locality
+FROM coerced
+"""
+RULE_RANGE_SQL = _INTERIM_CHECKS + """
+SELECT DISTINCT ingest_seq,
+  coalesce(price BETWEEN 500000 AND 500000000, true) AS price_ok,
+  coalesce(area BETWEEN 100 AND 10000, true) AS area_ok,
+  coalesce(price_per_sqft BETWEEN 1500 AND 50000, true) AS price_per_sqft_ok,
+  coalesce(bedrooms BETWEEN 0 AND 15, true) AS bedrooms_ok,
+  coalesce(bathrooms BETWEEN 0 AND 15, true) AS bathrooms_ok,
+  coalesce(balcony BETWEEN 0 AND 10, true) AS balcony_ok
+FROM coerced
+"""
+RULE_NOT_NULL_SQL = _INTERIM_CHECKS + """
+SELECT DISTINCT ingest_seq, len(nulls) = 0 AS nulls_ok, nulls AS null_columns FROM (
+  SELECT ingest_seq, list_filter([
+    CASE WHEN price IS NULL THEN 'price' END, CASE WHEN area IS NULL THEN 'area' END,
+    CASE WHEN price_per_sqft IS NULL THEN 'price_per_sqft' END, CASE WHEN bedrooms IS NULL THEN 'bedrooms' END,
+    CASE WHEN bathrooms IS NULL THEN 'bathrooms' END, CASE WHEN balcony IS NULL THEN 'balcony' END,
+    CASE WHEN society_name IS NULL THEN 'society_name' END, CASE WHEN locality IS NULL THEN 'locality' END
+  ], lambda x: x IS NOT NULL) AS nulls FROM coerced)
+"""
+RULE_MIN_LENGTH_SQL = """
+SELECT DISTINCT ingest_seq, coalesce(length(society_name) >= 2, true) AS society_name_ok,
+       coalesce(length(sector) >= 2, true) AS sector_ok, coalesce(length(locality) >= 2, true) AS locality_ok
+FROM interim_listings
+"""
+FAILURE_CASES_SQL = _INTERIM_CHECKS + "SELECT * FROM failures"
+INTERIM_TO_PROCESSED_SQL = _INTERIM_CHECKS + """
+SELECT * FROM coerced WHERE ingest_seq NOT IN (SELECT ingest_seq FROM failures)
+"""
+VALIDATION_SUMMARY_SQL = _INTERIM_CHECKS + """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE ingest_seq NOT IN (SELECT ingest_seq FROM failures)) AS valid_rows,
+       count(*) FILTER (WHERE ingest_seq IN (SELECT ingest_seq FROM failures)) AS dropped_rows,
+       CAST(count(*) FILTER (WHERE ingest_seq IN (SELECT ingest_seq FROM failures)) AS DOUBLE) * 100
+         / nullif(count(*), 0) AS pct_dropped
+FROM coerced
+"""
+REJECTION_REASONS_SQL = _INTERIM_CHECKS + """
+SELECT "column", count(*) AS failures, first(failure_value ORDER BY ingest_seq) AS example
+FROM failures GROUP BY "column"
+"""
+RAW_TO_PROCESSED_SQL = (
+    "WITH " + enrich_cte("raw_listings") + ", interim AS (" + INTERIM_SELECT + "), " + checks_cte("interim")
+    + " SELECT * FROM coerced WHERE ingest_seq NOT IN (SELECT ingest_seq FROM failures)"
+)
+ZONE_SCAN_SQL = """
+SELECT ingest_seq, title, city, price, area, society_name, sector, locality, price_per_sqft FROM interim_listings
+"""
