@@ -140,15 +140,15 @@ FROM listing_cards
 
 ROOM_COUNTS_SQL = f"""
 SELECT DISTINCT ingest_seq,
-  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bhk', 1), ''), '0') AS INTEGER) AS bedrooms,
-  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bath', 1), ''), '0') AS INTEGER) AS bathrooms,
-  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*balcon', 1), ''), '0') AS INTEGER) AS balcony
+  TRY_CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bhk', 1), ''), '0') AS INTEGER) AS bedrooms,
+  TRY_CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*bath', 1), ''), '0') AS INTEGER) AS bathrooms,
+  TRY_CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+){_WS}*balcon', 1), ''), '0') AS INTEGER) AS balcony
 FROM listing_cards
 """
 
 FLOOR_PARSE_SQL = f"""
 SELECT DISTINCT ingest_seq,
-  CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+)(?:st|nd|rd|th)?{_WS}*floor', 1), ''), '0') AS INTEGER)
+  TRY_CAST(coalesce(nullif(regexp_extract(card_text, '([0-9]+)(?:st|nd|rd|th)?{_WS}*floor', 1), ''), '0') AS INTEGER)
     AS floor
 FROM listing_cards
 """
@@ -236,3 +236,97 @@ SELECT c.ingest_seq,
 FROM c JOIN pr USING (ingest_seq) JOIN aa USING (ingest_seq)
 WHERE pr.price IS NOT NULL
 """
+
+
+_CITY_SQL = r"""CASE lower(city)
+    WHEN 'gurgaon' THEN 'Gurugram' WHEN 'gurugram' THEN 'Gurugram'
+    WHEN 'noida extension' THEN 'Greater Noida West' WHEN 'greater noida west' THEN 'Greater Noida West'
+    ELSE array_to_string(list_transform(regexp_extract_all(lower(city), '\p{L}+|[^\p{L}]+'),
+         lambda p: CASE WHEN regexp_matches(p, '^\p{L}') THEN upper(p[1]) || p[2:] ELSE p END), '') END"""
+
+CITY_CANONICAL_SQL = f"SELECT DISTINCT ingest_seq, {_CITY_SQL} AS city FROM listing_cards"
+
+
+def _count_sql(pattern: str) -> str:
+    return f"TRY_CAST(coalesce(nullif(regexp_extract(card_text, '{pattern}', 1), ''), '0') AS BIGINT)"
+
+
+def parsed_cards_cte(source: str = "listing_cards") -> str:
+    """CTEs ending in ``pc``: every card parsed, tagged, admitted and fingerprinted."""
+    flags = ",\n".join(
+        "CAST(" + " OR ".join(f"contains(card_text, '{w}')" for w in words) + f" AS TINYINT) AS {name}"
+        for name, words in N.AMENITIES.items()
+    )
+    return rf"""
+pc_a AS (
+  SELECT *, regexp_extract(price_raw, '[0-9.]+') AS p_num, lower(price_raw) AS p_low,
+         lower(area_raw) AS a_low, regexp_replace(lower(area_raw), '[^0-9.]', '', 'g') AS a_clean
+  FROM {source}
+),
+pc_b AS (
+  SELECT *, regexp_full_match(p_num, '[0-9]+\.?[0-9]*|\.[0-9]+') AS p_ok,
+         regexp_full_match(a_clean, '[0-9]+\.?[0-9]*|\.[0-9]+') AS a_ok FROM pc_a
+),
+pc_c AS (
+  SELECT ingest_seq, href, coalesce(title, '') AS title,
+    CASE WHEN starts_with(href, 'http') THEN href ELSE 'https://www.homefinder.example' || href END AS url,
+    {_CITY_SQL} AS city,
+    CASE WHEN location IS NULL OR location = '' THEN 'Unknown' ELSE location END AS location,
+    CASE WHEN p_ok THEN TRY_CAST(trunc(CAST(p_num AS DOUBLE) * CASE WHEN contains(p_low, 'cr') THEN 1e7
+         WHEN contains(p_low, 'l') THEN 1e5 ELSE 1 END) AS BIGINT) END AS price,
+    coalesce(p_num <> '' AND NOT p_ok, false) AS price_malformed,
+    price_raw,
+    CASE WHEN a_ok THEN CASE WHEN contains(a_low, 'sq.m') OR contains(a_low, 'sqm')
+         THEN CAST(a_clean AS DOUBLE) * 10.764 ELSE CAST(a_clean AS DOUBLE) END END AS area_sqft,
+    coalesce(a_clean <> '' AND NOT a_ok, false) AS area_malformed,
+    coalesce(area_raw, '') AS area_raw,
+    {_count_sql(f'([0-9]+){_WS}*bhk')} AS bedrooms,
+    {_count_sql(f'([0-9]+){_WS}*bath')} AS bathrooms,
+    {_count_sql(f'([0-9]+){_WS}*balcon')} AS balcony,
+    CASE WHEN contains(card_text, 'villa') OR contains(card_text, 'house') THEN 'Independent House'
+         WHEN contains(card_text, 'plot') THEN 'Plot'
+         WHEN contains(card_text, 'builder floor') THEN 'Builder Floor' ELSE 'Apartment' END AS prop_type,
+    CASE WHEN contains(card_text, 'semi') AND contains(card_text, 'furnished') THEN 'Semi-Furnished'
+         WHEN contains(card_text, 'fully') AND contains(card_text, 'furnished') THEN 'Fully-Furnished'
+         WHEN contains(card_text, 'unfurnished') THEN 'Unfurnished' ELSE 'Unknown' END AS furnished,
+    CASE {" ".join(f"WHEN contains(card_text, '{d} facing') THEN '{label}'" for d, label in N.FACINGS)}
+         ELSE 'Unknown' END AS facing,
+    {_count_sql(f'([0-9]+)(?:st|nd|rd|th)?{_WS}*floor')} AS floor,
+    {flags},
+    fetched_at AS scraped_at
+  FROM pc_b
+),
+pc AS (
+  SELECT *,
+    CASE WHEN href IS NULL THEN 'no_link' WHEN price_malformed THEN 'price_malformed'
+         WHEN price IS NULL THEN 'no_price' WHEN price = 0 THEN 'zero_price'
+         WHEN area_malformed THEN 'area_malformed'
+         WHEN bedrooms IS NULL OR bedrooms > 127 THEN 'bedrooms_overflow'
+         WHEN bathrooms IS NULL OR bathrooms > 127 THEN 'bathrooms_overflow'
+         WHEN balcony IS NULL OR balcony > 127 THEN 'balcony_overflow'
+         WHEN floor IS NULL OR floor > 32767 THEN 'floor_overflow' END AS reject_reason,
+    md5(lower({_STRIP.format(x="title")}) || '|' || coalesce(CAST(price AS VARCHAR), 'None') || '|'
+        || coalesce(CAST(area_sqft AS VARCHAR), 'None') || '|' || lower({_STRIP.format(x="location")})) AS property_hash
+  FROM pc_c
+)"""
+
+
+FIRST_SEEN_CTE = """
+fs AS (
+  SELECT property_hash, min(ingest_seq) AS ingest_seq, count(DISTINCT ingest_seq) AS copies
+  FROM pc WHERE reject_reason IS NULL GROUP BY property_hash
+),
+cards_raw AS (
+  SELECT DISTINCT pc.ingest_seq, title, url, city, location, price, price_raw, area_sqft, area_raw,
+    TRY_CAST(bedrooms AS TINYINT) AS bedrooms, TRY_CAST(bathrooms AS TINYINT) AS bathrooms,
+    TRY_CAST(balcony AS TINYINT) AS balcony, prop_type, furnished, facing, TRY_CAST(floor AS SMALLINT) AS floor,
+    pooja_room, servant_room, store_room, pool, gym, lift, parking, vastu_compliant, pc.property_hash, scraped_at
+  FROM pc JOIN fs ON pc.ingest_seq = fs.ingest_seq AND pc.property_hash = fs.property_hash
+  WHERE pc.reject_reason IS NULL
+)"""
+
+_CARDS = "WITH " + parsed_cards_cte() + ","
+
+CARD_ADMISSION_SQL = "WITH " + parsed_cards_cte() + """
+SELECT DISTINCT ingest_seq, reject_reason IS NULL AS admitted, reject_reason FROM pc
+"""

@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from propsift.operators.cards import admitted_cards, conform_raw
+from propsift.plans.cards import FIRST_SEEN_CTE, parsed_cards_cte
+from propsift.plans.clean import INTERIM_SELECT, checks_cte, enrich_cte
 from propsift.operators.dedup import first_seen, not_in_history
 from propsift.operators.enrich import enrich_columns
 from propsift.operators.ingest import append_to_raw_zone, ingest_cards, ingest_summary
@@ -85,3 +87,49 @@ def raw_history_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir).withColumnRenamed("area", "area_sqft")
     return conform_raw(p)
+
+
+# ---- reference SQL (DuckDB) -----------------------------------------------------------
+
+_FIRST_SEEN = "WITH " + parsed_cards_cte() + "," + FIRST_SEEN_CTE
+
+DEDUP_FIRST_SEEN_SQL = _FIRST_SEEN + " SELECT property_hash, ingest_seq, copies FROM fs"
+DEDUP_INCREMENTAL_SQL = _FIRST_SEEN + """
+SELECT property_hash, ingest_seq, copies FROM fs
+WHERE property_hash NOT IN (SELECT property_hash FROM raw_listings WHERE property_hash IS NOT NULL)
+"""
+CARDS_TO_RAW_SQL = _FIRST_SEEN + " SELECT * FROM cards_raw"
+RAW_ZONE_APPEND_SQL = _FIRST_SEEN + """
+SELECT * FROM raw_listings
+UNION ALL
+SELECT * FROM cards_raw
+WHERE property_hash NOT IN (SELECT property_hash FROM raw_listings WHERE property_hash IS NOT NULL)
+"""
+_CARDS_TO_CHECKS = (
+    _FIRST_SEEN + "," + enrich_cte("cards_raw") + ", interim AS (" + INTERIM_SELECT + "), " + checks_cte("interim")
+)
+INGEST_SUMMARY_SQL = _CARDS_TO_CHECKS + """
+SELECT (SELECT count(*) FROM cards_raw) AS total,
+       (SELECT count(*) FROM interim WHERE ingest_seq NOT IN (SELECT ingest_seq FROM failures)) AS valid,
+       (SELECT count(*) FROM interim WHERE ingest_seq IN (SELECT ingest_seq FROM failures)) AS rejected,
+       (SELECT count(DISTINCT ingest_seq) FROM pc WHERE reject_reason IS NULL) - (SELECT count(*) FROM cards_raw)
+         AS duplicates
+"""
+RAW_HISTORY_COMPACT_SQL = """
+SELECT property_hash, min(ingest_seq) AS ingest_seq, first(city ORDER BY ingest_seq) AS city,
+       first(title ORDER BY ingest_seq) AS title, first(price ORDER BY ingest_seq) AS price,
+       first(area_sqft ORDER BY ingest_seq) AS area_sqft, first(scraped_at ORDER BY ingest_seq) AS scraped_at,
+       count(DISTINCT ingest_seq) AS copies
+FROM raw_listings WHERE property_hash IS NOT NULL GROUP BY property_hash
+"""
+SCHEMA_CONFORM_SQL = """
+SELECT ingest_seq, title, url, city, location, TRY_CAST(trunc(price) AS BIGINT) AS price, price_raw,
+       area AS area_sqft, area_raw, TRY_CAST(bedrooms AS TINYINT) AS bedrooms,
+       TRY_CAST(bathrooms AS TINYINT) AS bathrooms, TRY_CAST(balcony AS TINYINT) AS balcony, prop_type, furnished,
+       facing, TRY_CAST(floor AS SMALLINT) AS floor, pooja_room, servant_room, store_room, pool, gym, lift, parking,
+       vastu_compliant, property_hash, scraped_at
+FROM processed_listings
+"""
+CARDS_TO_PROCESSED_SQL = _CARDS_TO_CHECKS + """,
+processed AS (SELECT * FROM coerced WHERE ingest_seq NOT IN (SELECT ingest_seq FROM failures))
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from propsift.operators import stats as S
 from propsift.plans.clean import clean_raw_zone
 from propsift.plans.common import cards, processed
+from propsift.plans.ingest import CARDS_TO_PROCESSED_SQL
 from propsift.plans.ingest import write_ingest_run
 from propsift.session import new_work_dir
 from propsift.sources.schemas import PROCESSED_LISTINGS, RAW_LISTINGS
@@ -97,3 +98,66 @@ def cards_city_median_rate_job(spark: SparkSession, tables_dir: str) -> DataFram
     return S.group_median(p, ["city"], "price_per_sqft", count_all=True)
 
 
+
+
+CARDS_CITY_MEDIAN_RATE_SQL = CARDS_TO_PROCESSED_SQL + """
+SELECT city, median(price_per_sqft) AS median_rate, count(*) AS n FROM processed GROUP BY city
+"""
+
+_FILLED = "WITH f AS (" + FEATURE_FILL_SQL + ")"
+
+
+def _corr_sql() -> str:
+    feats = S.FEATURES
+    aggs = [f"stddev_samp({c}) AS sd_{c}" for c in feats]
+    aggs += [f"covar_samp({a}, {b}) AS cov_{a}__{b}" for i, a in enumerate(feats) for b in feats[i + 1:]]
+    rows = []
+    for a in feats:
+        for b in feats:
+            if a == b:
+                v = f"CASE WHEN sd_{a} > 0 THEN 1.0 END"
+            else:
+                x, y = (a, b) if feats.index(a) < feats.index(b) else (b, a)
+                v = (f"CASE WHEN sd_{a} > 0 AND sd_{b} > 0 THEN greatest(-1.0, least(1.0, "
+                     f"cov_{x}__{y} / (sd_{a} * sd_{b}))) END")
+            rows.append(f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, CAST({v} AS DOUBLE) AS corr FROM s")
+    return _FILLED + ", s AS (SELECT " + ", ".join(aggs) + " FROM f) " + " UNION ALL ".join(rows)
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+
+def histogram_sql(values: str, bins: str | None = None) -> str:
+    """Equal-width histogram of the column ``x`` of the relation ``values``."""
+    k = bins or ("CAST(ceil(rng / CASE WHEN q3 = q1 THEN sturges ELSE least(sturges, 2 * (q3 - q1) * pow(n, -1.0 / 3)) END)"
+                 " AS BIGINT)")
+    return f"""
+hv AS ({values}),
+hs AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, max(x) - min(x) AS rng,
+              quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
+              (max(x) - min(x)) / (log2(count(*)) + 1) AS sturges FROM hv),
+hk AS (SELECT *, CASE WHEN rng = 0 THEN 1 ELSE {k} END AS bins FROM hs WHERE n > 0),
+hb AS (SELECT b, CASE WHEN rng = 0 THEN lo - 0.5 ELSE (b - 1) * rng / bins + lo END AS low,
+              CASE WHEN rng = 0 THEN lo + 0.5 ELSE b * rng / bins + lo END AS high, bins, hi
+       FROM hk, range(1, bins + 1) t(b))
+SELECT CAST(b AS INTEGER) AS bin, low, high,
+       (SELECT count(*) FROM hv WHERE hv.x >= hb.low AND (hv.x < hb.high OR (hb.b = hb.bins AND hv.x <= hb.hi))) AS count
+FROM hb
+"""
+
+
+def density_sql(values: str, points: int = 200) -> str:
+    """Gaussian KDE of the column ``x`` of ``values`` on a regular grid."""
+    return f"""
+dv AS ({values}),
+ds AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) * pow(count(*), -0.2) AS h,
+              count(DISTINCT x) AS nd FROM dv),
+dg AS (SELECT j, lo + j * (hi - lo) / {points - 1} AS gx, n, h FROM ds, range({points}) t(j) WHERE nd >= 2)
+SELECT CAST(j AS INTEGER) AS j, gx AS x,
+       sum(exp(-pow((gx - x) / h, 2) / 2)) / (n * h * sqrt(2 * pi())) AS density
+FROM dg, dv GROUP BY j, gx, n, h
+"""
+
+
+PRICE_HISTOGRAM_SQL = "WITH " + histogram_sql("SELECT CAST(price AS DOUBLE) AS x FROM processed_listings WHERE price IS NOT NULL")
+DENSITY_CURVE_SQL = "WITH " + density_sql("SELECT CAST(price AS DOUBLE) AS x FROM processed_listings WHERE price IS NOT NULL")

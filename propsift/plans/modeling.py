@@ -16,6 +16,7 @@ from propsift.operators import features as FE
 from propsift.operators import metrics as ME
 from propsift.operators import models as MO
 from propsift.plans.common import one_per_seq, processed
+from propsift.plans.market import density_sql, histogram_sql
 from propsift.session import new_work_dir
 
 LABEL_ENCODE_SQL = """
@@ -85,6 +86,17 @@ SELECT DISTINCT ingest_seq, price / 1e7 AS actual_cr, predicted / 1e7 AS predict
 FROM scored WHERE predicted IS NOT NULL
 """
 
+HOLDOUT_SPLIT_SQL = """
+SELECT DISTINCT ingest_seq,
+       CAST(('0x' || substr(md5('42:' || CAST(ingest_seq AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.2
+         AS is_test
+FROM processed_listings
+"""
+
+_RESIDUALS = "SELECT price - predicted AS x FROM scored WHERE predicted IS NOT NULL"
+RESIDUAL_HISTOGRAM_SQL = CLOSED_FORM_SQL + ", " + histogram_sql(_RESIDUALS, bins="50")
+RESIDUAL_DENSITY_SQL = CLOSED_FORM_SQL + ", " + density_sql(_RESIDUALS)
+
 MODEL_COLUMNS = [
     "ingest_seq", "price", "city", "sector", "prop_type", "furnished", "area", "bedrooms", "bathrooms",
     "balcony", "floor", "pooja_room", "servant_room", "store_room", "pool", "gym", "price_per_sqft",
