@@ -46,6 +46,9 @@ SELECT DISTINCT fetch_id, crawl_run, city, city_rank, page, url, html, fetched_a
 """
 
 
+EXTRACT_COLUMNS = ["fetch_id", "city", "page", "fetched_at", "html"]
+
+
 def landed_pages_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.landed_pages(pages(spark, tables_dir))
 
@@ -64,17 +67,17 @@ def crawl_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_explode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = P.explode_cards(pages(spark, tables_dir, ["fetch_id", "html"]))
+    cards = P.explode_cards(pages(spark, tables_dir, EXTRACT_COLUMNS))
     return cards.select("fetch_id", "card_pos", "card_class", "fallback")
 
 
 def card_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = P.explode_cards(pages(spark, tables_dir, ["fetch_id", "html"]))
+    cards = P.explode_cards(pages(spark, tables_dir, EXTRACT_COLUMNS))
     return cards.select("fetch_id", "card_pos", "href", "title", "price_raw", "location", "area_raw")
 
 
 def card_text_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cards = P.explode_cards(pages(spark, tables_dir, ["fetch_id", "html"]))
+    cards = P.explode_cards(pages(spark, tables_dir, EXTRACT_COLUMNS))
     return cards.select("fetch_id", "card_pos", "card_text")
 
 
