@@ -8,10 +8,10 @@ the token before the city), and only the winning source may name a society.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propsift.functions.text import WS, col_of, first_group, strip_ws
+from propsift.functions.text import U, WS, col_of, first_group, strip_ws
 
 DEFAULT_SOCIETY = "Independent/Authority"
 DEFAULT_LOCALITY = "NCR"
@@ -45,9 +45,13 @@ def address_part(title: Column | str) -> Column:
 
 
 def comma_tokens(text: Column | str) -> Column:
-    """Comma-separated pieces, stripped, empty ones dropped, order kept."""
-    parts = F.transform(F.split(col_of(text), ",", -1), lambda p: strip_ws(p))
-    return F.filter(parts, lambda p: p != "")
+    """Comma-separated pieces, stripped, empty ones dropped, order kept.
+
+    Splitting the stripped text on a comma with the blanks around it gives
+    the stripped pieces directly, and ``array_remove`` drops the empty ones,
+    so no per-element lambda runs.
+    """
+    return F.array_remove(F.split(strip_ws(col_of(text)), rf"{U}{WS}*,{WS}*", -1), "")
 
 
 def locality_of(tokens: Column | str) -> Column:
@@ -101,23 +105,23 @@ def sector_from_tokens(tokens: Column | str) -> Column:
 
 
 def resolve_location(title: Column | str, url: Column | str) -> Column:
-    """Struct ``(society_name, sector, locality)`` by the ordered fallback.
+    """Struct ``(society_name, sector, locality)`` as one expression.
 
-    A null title gives the defaults without looking at the URL.  A society
-    equal to its sector falls back to the default.
+    Convenient for a handful of rows; over tables use ``with_location``,
+    which stages the same logic so every intermediate is computed once and
+    the generated code stays small.
     """
     ti, u = col_of(title), col_of(url)
     address = address_part(ti)
     tokens = comma_tokens(address)
     sm = sector_match(address)
-    s_title = sm["sector"]
-    soc_title = society_before(address, sm["matched"])
-    s_url = sector_from_url(u)
-    s_area = known_area(address)
+    return _combine(ti, tokens, sm["sector"], society_before(address, sm["matched"]), sector_from_url(u),
+                    known_area(address), sector_from_tokens(tokens))
+
+
+def _combine(ti, tokens, s_title, soc_title, s_url, s_area, s_tok) -> Column:
     soc_area = first_token_society(tokens, s_area.isNotNull())
-    s_tok = sector_from_tokens(tokens)
     soc_tok = first_token_society(tokens, s_tok.isNotNull())
-
     sector = F.coalesce(s_title, s_url, s_area, s_tok)
     society = (
         F.when(s_title.isNotNull(), soc_title)
@@ -125,8 +129,7 @@ def resolve_location(title: Column | str, url: Column | str) -> Column:
         .when(s_area.isNotNull(), soc_area)
         .when(s_tok.isNotNull(), soc_tok)
     )
-    society = F.coalesce(society, F.lit(DEFAULT_SOCIETY))
-    society = society_reset(society, sector)
+    society = society_reset(F.coalesce(society, F.lit(DEFAULT_SOCIETY)), sector)
     return F.when(
         ti.isNull(),
         F.struct(
@@ -139,6 +142,30 @@ def resolve_location(title: Column | str, url: Column | str) -> Column:
     )
 
 
+def with_location(df: DataFrame, title: str = "title", url: str | None = "url", out: str = "location_parts") -> DataFrame:
+    """Add struct column ``out`` = (society_name, sector, locality) from title and URL.
+
+    Built in three projections: the address, then its tokens and the four
+    sector candidates, then the choice.  Each regex runs once per row, and no
+    single generated method has to hold the whole cascade.
+    """
+    u = F.col(url) if url else F.lit(None).cast("string")
+    staged = df.withColumn("_addr", address_part(F.col(title)))
+    staged = staged.withColumns({
+        "_tok": comma_tokens("_addr"),
+        "_sm": sector_match("_addr"),
+        "_s_url": sector_from_url(u),
+        "_s_area": known_area("_addr"),
+    })
+    staged = staged.withColumns({
+        "_soc_title": society_before("_addr", F.col("_sm.matched")),
+        "_s_tok": sector_from_tokens("_tok"),
+    })
+    parts = _combine(F.col(title), F.col("_tok"), F.col("_sm.sector"), F.col("_soc_title"), F.col("_s_url"),
+                     F.col("_s_area"), F.col("_s_tok"))
+    return staged.withColumn(out, parts).drop("_addr", "_tok", "_sm", "_s_url", "_s_area", "_soc_title", "_s_tok")
+
+
 def society_reset(society: Column | str, sector: Column | str) -> Column:
     """Default society when it equals the sector exactly; a null sector leaves it."""
     so, se = col_of(society), col_of(sector)

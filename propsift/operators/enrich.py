@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propsift.functions.address import resolve_location
+from propsift.functions.address import with_location
 from propsift.functions.repair import quoted_rate, repair_area_rate
 
 
@@ -29,10 +29,11 @@ def enrich_columns(df: DataFrame) -> DataFrame:
     not filtered here.
     """
     df = normalize_column_names(df)
-    loc = resolve_location(F.col("title"), _maybe(df, "url"))
     rate = quoted_rate(_maybe(df, "price_raw"))
-    fixed = repair_area_rate(_maybe(df, "area", "double"), F.col("price"), F.col("title"), rate)
-    staged = df.withColumns({"_loc": loc, "_fix": fixed})
+    staged = with_location(df, "title", "url" if "url" in df.columns else None, out="_loc")
+    staged = staged.withColumn("_rate", rate)
+    fixed = repair_area_rate(_maybe(df, "area", "double"), F.col("price"), F.col("title"), F.col("_rate"))
+    staged = staged.withColumn("_fix", fixed)
     base = [F.col("_fix.area").alias("area") if c == "area" else F.col(c) for c in df.columns]
     if "area" not in df.columns:
         base.append(F.col("_fix.area").alias("area"))

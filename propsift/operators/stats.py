@@ -70,7 +70,9 @@ def bootstrap_median_interval(
     u2 = _uniform(F.lit(seed + 1), F.col(key), F.col(value), F.col("_r"), F.lit(-2))
     z = F.sqrt(-2.0 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
     large = F.greatest(F.round(F.col("_c") + F.sqrt(F.col("_c")) * z), F.lit(0)).cast("bigint")
-    w = F.when(F.col("_c") <= 30, small).otherwise(large)
+    one = _poisson1(_uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), F.lit(1))).cast("bigint")
+    two = one + _poisson1(_uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), F.lit(2))).cast("bigint")
+    w = F.when(F.col("_c") == 1, one).when(F.col("_c") == 2, two).when(F.col("_c") <= 30, small).otherwise(large)
     weighted = rep.withColumn("_w", w).where(F.col("_w") > 0)
     meds = weighted.groupBy(key, "_r").agg(F.percentile(F.col(value), F.lit(0.5), F.col("_w")).alias("_m"))
     bounds = meds.groupBy(key).agg(

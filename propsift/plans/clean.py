@@ -76,9 +76,8 @@ def sector_from_tokens_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def location_resolve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _titles(spark, tables_dir, ["url"])
-    loc = A.resolve_location("title", "url")
-    return one_per_seq(t.select("ingest_seq", loc.alias("r")).select("ingest_seq", "r.*"))
+    t = A.with_location(_titles(spark, tables_dir, ["url"]), out="r")
+    return one_per_seq(t.select("ingest_seq", "r.*"))
 
 
 def society_reset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
