@@ -309,10 +309,35 @@ def row_sample(df: DataFrame, seed: int, cols: list[str], key_cols: list[str]) -
 def capped_sample(df: DataFrame, group: str, cap: int, seed: int, cols: list[str], key_cols: list[str]) -> DataFrame:
     """Up to ``cap`` pseudo-random rows per group, without replacement.
 
-    The per-group limit is planned as a window group limit, so each map task
-    keeps at most ``cap`` rows per group before the shuffle.
+    The rows kept are those with the ``cap`` smallest seeded hashes in their
+    group.  Rather than sorting a whole group in one task, each row's hash is
+    mapped to a uniform u in [0, 1) and only rows with u below
+    ``(cap + margin) / n_group`` go on to the per-group ranking; that keeps
+    about cap + margin rows per group whatever its size.  Whenever at least
+    ``cap`` rows of a group pass, the cap smallest among them are the cap
+    smallest overall, so the result is exact; the rare group that falls
+    short is ranked from all its rows.
     """
-    w = Window.partitionBy(group).orderBy(seeded_order(seed, *key_cols), *[F.col(c) for c in key_cols])
-    return df.select(*cols, *[c for c in key_cols if c not in cols], F.row_number().over(w).alias("_rn")).where(
-        F.col("_rn") <= cap
-    ).select(*cols)
+    u = _uniform(F.lit(seed), *[F.col(c) for c in key_cols])
+    margin = 8 * math.sqrt(cap) + 64
+    sized = df.withColumn("_u", u)
+    counts = sized.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    with_n = sized.join(counts, on=group, how="inner")
+    kept = with_n.where(F.col("_u") < F.least(F.lit(1.0), F.lit(cap + margin) / F.col("_n")))
+    order = [F.col("_u")] + [F.col(c) for c in key_cols]
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(group).orderBy(*order)
+        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
+
+    short = (
+        kept.groupBy(group).agg(F.count(F.lit(1)).alias("_k"), F.first("_n").alias("_n"))
+        .where(F.col("_k") < F.least(F.lit(cap), F.col("_n")))
+        .select(group)
+        .collect()
+    )
+    out = ranked(kept)
+    if short:
+        missing = [r[group] for r in short]
+        out = out.where(~F.col(group).isin(missing)).unionByName(ranked(with_n.where(F.col(group).isin(missing))))
+    return out.select(*cols)

@@ -165,3 +165,18 @@ def test_bootstrap_interval_brackets_median(spark):
         assert r.low <= r.median_rate <= r.high
         assert lo_band[0] - 1e-9 <= r.low <= lo_band[1] + 1e-9, (city, r, lo_band)
         assert hi_band[0] - 1e-9 <= r.high <= hi_band[1] + 1e-9, (city, r, hi_band)
+
+
+def test_capped_sample_exact_top_hashes(spark):
+    rows = [("hot", i, float(i)) for i in range(20000)] + [("cold", i, float(i)) for i in range(30)]
+    rows += [("hot", 5, 5.0)]  # a repeated row is a separate candidate
+    df = spark.createDataFrame(rows, "city string, ingest_seq long, area double").repartition(6)
+    got = S.capped_sample(df, "city", 50, 3, ["city", "ingest_seq"], ["ingest_seq"]).collect()
+    ranked = (df.withColumn("u", S._uniform(F.lit(3), F.col("ingest_seq")))
+              .orderBy("city", "u", "ingest_seq").collect())
+    want = {}
+    for r in ranked:
+        want.setdefault(r.city, [])
+        if len(want[r.city]) < 50:
+            want[r.city].append(r.ingest_seq)
+    assert sorted((r.city, r.ingest_seq) for r in got) == sorted((c, s) for c, v in want.items() for s in v)
