@@ -45,36 +45,60 @@ def _poisson1(u: F.Column) -> F.Column:
     return expr.otherwise(F.lit(len(POISSON1_CDF)))
 
 
+def _poisson_weight(count: F.Column, draw) -> F.Column:
+    """Poisson(count) from hash draws: exact sums of Poisson(1) draws up to 30,
+    the rounded normal approximation beyond."""
+    one = _poisson1(draw(F.lit(1))).cast("bigint")
+    two = one + _poisson1(draw(F.lit(2))).cast("bigint")
+    small = F.aggregate(
+        F.sequence(F.lit(1), count.cast("int")),
+        F.lit(0).cast("bigint"),
+        lambda acc, j: acc + _poisson1(draw(j)).cast("bigint"),
+    )
+    u1, u2 = draw(F.lit(-1)), draw(F.lit(-2))
+    z = F.sqrt(-2.0 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
+    large = F.greatest(F.round(count + F.sqrt(count) * z), F.lit(0)).cast("bigint")
+    return F.when(count == 1, one).when(count == 2, two).when(count <= 30, small).otherwise(large)
+
+
 def bootstrap_median_interval(
     df: DataFrame, key: str, value: str, replicates: int = 1000, seed: int = 7,
-    low_q: float = 0.025, high_q: float = 0.975,
+    low_q: float = 0.025, high_q: float = 0.975, spread: float = 8.0,
 ) -> DataFrame:
     """Percentile-bootstrap interval of each group's median (Poisson bootstrap).
 
     Each replicate gives every row an independent Poisson(1) weight, which
     for large groups matches resampling n rows with replacement.  Rows are
-    first collapsed to distinct (key, value, count): a value seen c times gets
-    weight Poisson(c), drawn as the sum of c Poisson(1) draws while c is small
-    and from the normal approximation beyond.  The weighted median of each
-    (group, replicate) is exact; low / high are percentiles over replicates.
-    Work grows with distinct values x replicates, never with a group's rows.
+    collapsed to distinct (key, value, count), and a value seen c times gets
+    weight Poisson(c).  A replicate's median only depends on values ranked
+    near n/2, so values ranked more than ``spread`` x sqrt(n) + 16 away are
+    merged into one value below and one above the band; by Poisson
+    additivity each merged value's weight is a single Poisson(count) draw.
+    Small groups keep every value.  The weighted median of each (group,
+    replicate) is taken with the exact ``percentile`` aggregate (zero weights
+    are skipped by it, so no filter sits on the weight expression); low and
+    high are percentiles over replicates.  Work per group grows with the
+    distinct values inside the band times replicates, not with its rows.
     """
     vals = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    rep = vals.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    small = F.aggregate(
-        F.sequence(F.lit(1), F.col("_c").cast("int")),
-        F.lit(0).cast("bigint"),
-        lambda acc, j: acc + _poisson1(_uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), j)).cast("bigint"),
+    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = vals.withColumn("_cum", F.sum("_c").over(upto)).withColumn(
+        "_n", F.sum("_c").over(Window.partitionBy(key))
     )
-    u1 = _uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), F.lit(-1))
-    u2 = _uniform(F.lit(seed + 1), F.col(key), F.col(value), F.col("_r"), F.lit(-2))
-    z = F.sqrt(-2.0 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
-    large = F.greatest(F.round(F.col("_c") + F.sqrt(F.col("_c")) * z), F.lit(0)).cast("bigint")
-    one = _poisson1(_uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), F.lit(1))).cast("bigint")
-    two = one + _poisson1(_uniform(F.lit(seed), F.col(key), F.col(value), F.col("_r"), F.lit(2))).cast("bigint")
-    w = F.when(F.col("_c") == 1, one).when(F.col("_c") == 2, two).when(F.col("_c") <= 30, small).otherwise(large)
-    weighted = rep.withColumn("_w", w).where(F.col("_w") > 0)
-    meds = weighted.groupBy(key, "_r").agg(F.percentile(F.col(value), F.lit(0.5), F.col("_w")).alias("_m"))
+    reach = F.lit(spread) * F.sqrt(F.col("_n")) + F.lit(16.0)
+    lo_edge, hi_edge = F.col("_n") / 2 - reach, F.col("_n") / 2 + reach
+    side = F.when(F.col("_cum") <= lo_edge, F.lit(-1)).when(F.col("_cum") - F.col("_c") >= hi_edge, F.lit(1)).otherwise(F.lit(0))
+    sided = ranked.withColumn("_side", side)
+    band = sided.where(F.col("_side") == 0).select(key, value, "_c")
+    tails = sided.where(F.col("_side") != 0).groupBy(key, "_side").agg(
+        F.sum("_c").alias("_c"),
+        F.max(F.col(value)).alias("_vmax"),
+        F.min(F.col(value)).alias("_vmin"),
+    ).select(key, F.when(F.col("_side") < 0, F.col("_vmax")).otherwise(F.col("_vmin")).alias(value), "_c")
+    kept = band.unionByName(tails).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key), F.col(value)))
+    rep = kept.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    w = _poisson_weight(F.col("_c"), lambda j: _uniform(F.col("_h"), F.col("_r"), j))
+    meds = rep.groupBy(key, "_r").agg(F.percentile(F.col(value), F.lit(0.5), w).alias("_m"))
     bounds = meds.groupBy(key).agg(
         F.percentile("_m", F.lit(low_q)).alias("low"), F.percentile("_m", F.lit(high_q)).alias("high")
     )

@@ -153,7 +153,8 @@ def test_correlation_laws(spark, mid_dir):
 
 def test_bootstrap_interval_brackets_median(spark):
     rng = np.random.default_rng(11)
-    rates = {"a": rng.integers(3000, 9000, 400), "b": rng.integers(8000, 20000, 40), "c": np.array([7000])}
+    rates = {"a": rng.integers(3000, 9000, 400), "b": rng.integers(8000, 20000, 40), "c": np.array([7000]),
+             "big": rng.normal(10000, 2000, 30000).round(0)}
     rows = [(c, float(v)) for c, vs in rates.items() for v in vs]
     df = spark.createDataFrame(rows, "city string, r double")
     got = {r.city: r for r in S.bootstrap_median_interval(df, "city", "r", replicates=400).collect()}
