@@ -178,13 +178,14 @@ def _contains_any(text: Column, words) -> Column:
     return cond
 
 
-def property_type(card_text: Column | str) -> Column:
+def property_type(card_text: Column | str, rules=PROPERTY_TYPES, default: str = DEFAULT_PROPERTY_TYPE) -> Column:
+    """First rule whose substrings occur wins; ``rules`` is [(substrings, label)]."""
     t = col_of(card_text)
     out = None
-    for words, label in PROPERTY_TYPES:
+    for words, label in rules:
         cond = _contains_any(t, words)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out.otherwise(F.lit(DEFAULT_PROPERTY_TYPE))
+    return out.otherwise(F.lit(default))
 
 
 def furnishing(card_text: Column | str) -> Column:
@@ -197,21 +198,22 @@ def furnishing(card_text: Column | str) -> Column:
     )
 
 
-def facing(card_text: Column | str) -> Column:
+def facing(card_text: Column | str, directions=FACINGS) -> Column:
+    """First direction in priority order whose ``<direction> facing`` occurs."""
     t = col_of(card_text)
     out = None
-    for direction, label in FACINGS:
+    for direction, label in directions:
         cond = t.contains(f"{direction} facing")
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out.otherwise(F.lit(UNKNOWN))
 
 
-def amenity_flags(card_text: Column | str) -> list[Column]:
-    """Eight tinyint 0/1 columns, named after the amenities."""
+def amenity_flags(card_text: Column | str, amenities: dict = AMENITIES) -> list[Column]:
+    """One tinyint 0/1 column per amenity, set when any of its substrings occurs."""
     t = col_of(card_text)
     return [
         F.coalesce(_contains_any(t, words), F.lit(False)).cast("tinyint").alias(name)
-        for name, words in AMENITIES.items()
+        for name, words in amenities.items()
     ]
 
 
