@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propsift.functions.address import with_location
+from propsift.operators.combine import side_by_side
 from propsift.functions.repair import quoted_rate, repair_area_rate
 
 
@@ -80,3 +81,27 @@ def enrich_summary(enriched: DataFrame) -> DataFrame:
         F.try_divide(F.col("null_sector") * 100.0, F.col("kept")).alias("null_sector_pct"),
         "sector_not_in_title",
     )
+
+
+def enrich_summary_of(rows_in: DataFrame, interim: DataFrame) -> DataFrame:
+    """The enrichment summary from the input rows and the written interim rows.
+
+    Reads only a row count of the input and three columns of the interim
+    table, so the enrichment cascade is not run a second time.
+    """
+    n_in = rows_in.agg(F.count(F.lit(1)).alias("rows_in"))
+    no_word = ~F.coalesce(F.lower(F.col("title")).contains("sector"), F.lit(False))
+    kept = interim.agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count_if(F.col("sector").isNull()).alias("null_sector"),
+        F.count_if(F.col("sector").isNotNull() & no_word).alias("sector_not_in_title"),
+    )
+    both = side_by_side(n_in, kept)
+    return both.select(
+        "rows_in",
+        "kept",
+        (F.col("rows_in") - F.col("kept")).alias("dropped"),
+        "null_sector",
+        F.try_divide(F.col("null_sector") * 100.0, F.col("kept")).alias("null_sector_pct"),
+        "sector_not_in_title",
+    )

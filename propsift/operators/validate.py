@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propsift.functions.quality import LISTING_RULES, Rules, coerce, failures, in_range, long_enough
+from propsift.operators.combine import side_by_side
 
 
 class MissingRuledColumn(ValueError):
@@ -85,3 +86,17 @@ def rejection_reasons(cases: DataFrame, key: str = "ingest_seq") -> DataFrame:
         F.count(F.lit(1)).alias("failures"),
         F.min_by("failure_value", F.col(key)).alias("example"),
     )
+
+
+def validation_summary_of(processed: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The validation summary from the written processed and quarantine tables."""
+    v = processed.agg(F.count(F.lit(1)).alias("valid_rows"))
+    d = quarantined.agg(F.count(F.lit(1)).alias("dropped_rows"))
+    both = side_by_side(v, d)
+    total = F.col("valid_rows") + F.col("dropped_rows")
+    return both.select(
+        total.alias("total_rows"),
+        "valid_rows",
+        "dropped_rows",
+        F.try_divide(F.col("dropped_rows") * 100.0, total).alias("pct_dropped"),
+    )

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from propsift.functions import address as A
 from propsift.functions.repair import quoted_rate, repair_area_rate
-from propsift.operators.enrich import drop_incomplete, enrich_columns, enrich_summary, normalize_column_names
+from propsift.operators.enrich import (
+    drop_incomplete, enrich_columns, enrich_summary, enrich_summary_of, normalize_column_names,
+)
 from propsift.operators.validate import (
     coerce_ruled, failure_cases, length_flags, not_null_outcome, range_flags, rejection_reasons,
-    split_valid, validation_summary, with_failures,
+    split_valid, validation_summary, validation_summary_of, with_failures,
 )
 from propsift.plans.common import interim, one_per_seq, raw
 from propsift.session import new_work_dir
@@ -115,9 +117,10 @@ def column_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_zone(raw_rows: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the interim zone (overwrite) and the enrichment summary."""
     paths = {"interim": os.path.join(out_dir, "interim"), "enrich_summary": os.path.join(out_dir, "enrich_summary")}
-    enriched = enrich_columns(raw_rows)
-    write_overwrite(drop_incomplete(enriched), paths["interim"])
-    write_overwrite(enrich_summary(enriched), paths["enrich_summary"])
+    spark = raw_rows.sparkSession
+    write_overwrite(drop_incomplete(enrich_columns(raw_rows)), paths["interim"])
+    written = read_declared(spark, paths["interim"], INTERIM_LISTINGS)
+    write_overwrite(enrich_summary_of(raw_rows, written), paths["enrich_summary"])
     return paths
 
 
@@ -161,12 +164,13 @@ def failure_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_zone(interim_rows: DataFrame, out_dir: str) -> dict[str, str]:
     """Write processed rows, quarantined rows with failures, and the two reports."""
     paths = {k: os.path.join(out_dir, k) for k in ("processed", "quarantine", "validation_summary", "rejection_reasons")}
-    checked = with_failures(interim_rows)
-    ok, bad = split_valid(checked)
+    spark = interim_rows.sparkSession
+    ok, bad = split_valid(with_failures(interim_rows))
     write_overwrite(ok, paths["processed"])
     write_overwrite(bad, paths["quarantine"])
-    write_overwrite(validation_summary(checked), paths["validation_summary"])
-    write_overwrite(rejection_reasons(failure_cases(bad)), paths["rejection_reasons"])
+    processed_rows, quarantined = spark.read.parquet(paths["processed"]), spark.read.parquet(paths["quarantine"])
+    write_overwrite(validation_summary_of(processed_rows, quarantined), paths["validation_summary"])
+    write_overwrite(rejection_reasons(failure_cases(quarantined)), paths["rejection_reasons"])
     return paths
 
 

@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from propsift.sources.zones import read_zone
 
 
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one file with one row group scans as a single
+    task; the per-row parsers that follow are CPU-bound, so such an input is
+    spread first.  Large inputs already scan as many splits and pass as they are.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def cards(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_zone(spark, tables_dir, "listing_cards", columns)
+    return spread(read_zone(spark, tables_dir, "listing_cards", columns))
 
 
 def pages(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_zone(spark, tables_dir, "listing_pages", columns)
+    return spread(read_zone(spark, tables_dir, "listing_pages", columns))
 
 
 def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,7 +31,7 @@ def targets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return read_zone(spark, tables_dir, "raw_listings", columns)
+    return spread(read_zone(spark, tables_dir, "raw_listings", columns))
 
 
 def interim(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:

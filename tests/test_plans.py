@@ -7,7 +7,7 @@ from propsift.operators.enrich import raw_to_interim
 from propsift.operators.validate import split_valid, with_failures
 from propsift.plans import cards as card_jobs
 from propsift.plans import crawl, market
-from propsift.plans.common import interim, raw
+from propsift.plans.common import interim
 
 
 def plan(df):
@@ -15,7 +15,8 @@ def plan(df):
 
 
 def test_cleaning_stage_has_no_exchange_or_python(spark, mid_dir):
-    p = plan(raw_to_interim(raw(spark, mid_dir)))
+    stored = spark.read.parquet(os.path.join(mid_dir, "raw_listings.parquet"))
+    p = plan(raw_to_interim(stored))
     assert "Exchange" not in p and "Python" not in p and "ArrowEval" not in p
     ok, bad = split_valid(with_failures(interim(spark, mid_dir)))
     for df in (ok, bad):

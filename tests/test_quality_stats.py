@@ -181,3 +181,21 @@ def test_capped_sample_exact_top_hashes(spark):
         if len(want[r.city]) < 50:
             want[r.city].append(r.ingest_seq)
     assert sorted((r.city, r.ingest_seq) for r in got) == sorted((c, s) for c, v in want.items() for s in v)
+
+
+def test_written_zone_reports_match_one_pass_reports(spark, mid_dir):
+    import tempfile
+
+    from propsift.operators.enrich import enrich_columns, enrich_summary
+    from propsift.plans.clean import clean_raw_zone
+    from propsift.plans.common import raw
+
+    out = tempfile.mkdtemp(prefix="propsift-test-")
+    r = raw(spark, mid_dir)
+    paths = clean_raw_zone(spark, r, out)
+    assert spark.read.parquet(paths["enrich_summary"]).collect() == enrich_summary(enrich_columns(r)).collect()
+    interim_rows = spark.read.parquet(paths["interim"])
+    assert (spark.read.parquet(paths["validation_summary"]).collect()
+            == validation_summary(with_failures(interim_rows)).collect())
+    direct = {tuple(x) for x in rejection_reasons(failure_cases(with_failures(interim_rows))).collect()}
+    assert {tuple(x) for x in spark.read.parquet(paths["rejection_reasons"]).collect()} == direct
