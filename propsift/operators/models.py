@@ -93,7 +93,7 @@ def importances(spark: SparkSession, model: PipelineModel, features: list[str])
 
 @dataclass
 class SavedModel:
-    """A fitted model with the lookups it needs, stored under one folder."""
+    """A fitted model with the lookups it needs, stored under one new folder."""
 
     path: str
 
@@ -110,10 +110,10 @@ class SavedModel:
         return os.path.join(self.path, "sector_rates")
 
     def save(self, model: PipelineModel, dictionary: DataFrame, rates: DataFrame | None = None) -> None:
-        model.write().overwrite().save(self.model_path)
-        dictionary.write.mode("overwrite").parquet(self.dictionary_path)
+        model.write().save(self.model_path)
+        dictionary.write.parquet(self.dictionary_path)
         if rates is not None:
-            rates.write.mode("overwrite").parquet(self.rates_path)
+            rates.write.parquet(self.rates_path)
 
     def load(self, spark: SparkSession, with_rates: bool = False):
         model = PipelineModel.load(self.model_path)

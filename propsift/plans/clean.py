@@ -25,7 +25,7 @@ from propsift.operators.validate import (
 from propsift.plans.common import interim, one_per_seq, raw
 from propsift.session import new_work_dir
 from propsift.sources.schemas import INTERIM_LISTINGS
-from propsift.sources.zones import read_declared, table_path, write_overwrite
+from propsift.sources.zones import read_declared, table_path, write_new
 
 
 # ---- address parts over the raw zone -------------------------------------------------
@@ -118,9 +118,9 @@ def enrich_zone(raw_rows: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the interim zone (overwrite) and the enrichment summary."""
     paths = {"interim": os.path.join(out_dir, "interim"), "enrich_summary": os.path.join(out_dir, "enrich_summary")}
     spark = raw_rows.sparkSession
-    write_overwrite(drop_incomplete(enrich_columns(raw_rows)), paths["interim"])
+    write_new(drop_incomplete(enrich_columns(raw_rows)), paths["interim"])
     written = read_declared(spark, paths["interim"], INTERIM_LISTINGS)
-    write_overwrite(enrich_summary_of(raw_rows, written), paths["enrich_summary"])
+    write_new(enrich_summary_of(raw_rows, written), paths["enrich_summary"])
     return paths
 
 
@@ -166,11 +166,11 @@ def validate_zone(interim_rows: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {k: os.path.join(out_dir, k) for k in ("processed", "quarantine", "validation_summary", "rejection_reasons")}
     spark = interim_rows.sparkSession
     ok, bad = split_valid(with_failures(interim_rows))
-    write_overwrite(ok, paths["processed"])
-    write_overwrite(bad, paths["quarantine"])
+    write_new(ok, paths["processed"])
+    write_new(bad, paths["quarantine"])
     processed_rows, quarantined = spark.read.parquet(paths["processed"]), spark.read.parquet(paths["quarantine"])
-    write_overwrite(validation_summary_of(processed_rows, quarantined), paths["validation_summary"])
-    write_overwrite(rejection_reasons(failure_cases(quarantined)), paths["rejection_reasons"])
+    write_new(validation_summary_of(processed_rows, quarantined), paths["validation_summary"])
+    write_new(rejection_reasons(failure_cases(quarantined)), paths["rejection_reasons"])
     return paths
 
 

@@ -16,7 +16,7 @@ from propsift.operators.validate import with_failures
 from propsift.plans.common import cards, processed, raw
 from propsift.session import new_work_dir
 from propsift.sources.schemas import RAW_LISTINGS
-from propsift.sources.zones import read_partitioned, write_overwrite
+from propsift.sources.zones import read_partitioned, write_new
 
 
 def dedup_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,15 +42,15 @@ def write_ingest_run(card_rows: DataFrame, out_dir: str, with_summary: bool = Fa
         "rejected": os.path.join(out_dir, "rejected_cards"),
     }
     # Parse once into a staged table; listings and rejects both read it.
-    write_overwrite(admitted_cards(card_rows), paths["parsed"])
+    write_new(admitted_cards(card_rows), paths["parsed"])
     frames = ingest_cards(None, parsed=spark.read.parquet(paths["parsed"]))
-    write_overwrite(frames.raw, paths["raw"], partition_by=["city"])
-    write_overwrite(frames.rejected, paths["rejected"])
+    write_new(frames.raw, paths["raw"], partition_by=["city"])
+    write_new(frames.rejected, paths["rejected"])
     if with_summary:
         stored = read_partitioned(spark, paths["raw"], RAW_LISTINGS)
         paths["ingest_summary"] = os.path.join(out_dir, "ingest_summary")
         summary = ingest_summary(frames, with_failures(enrich_columns(stored)))
-        write_overwrite(summary, paths["ingest_summary"])
+        write_new(summary, paths["ingest_summary"])
     return paths
 
 
@@ -61,7 +61,7 @@ def cards_to_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seed_raw_zone(spark: SparkSession, tables_dir: str, zone_path: str) -> None:
     """Start a writable raw zone holding the stored raw listings as they are."""
-    write_overwrite(raw(spark, tables_dir), zone_path, partition_by=["city"])
+    write_new(raw(spark, tables_dir), zone_path, partition_by=["city"])
 
 
 def raw_zone_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:

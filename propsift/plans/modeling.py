@@ -259,11 +259,11 @@ def train_and_evaluate_job(spark: SparkSession, tables_dir: str, trees: int = MO
     preds = base_pred.select("ingest_seq", "price", F.col("predicted").alias("baseline_predicted")).join(
         rescored.select("ingest_seq", F.col("predicted").alias("engineered_predicted")), "ingest_seq"
     )
-    preds.write.mode("overwrite").parquet(os.path.join(run.out_dir, "test_predictions"))
+    preds.write.parquet(os.path.join(run.out_dir, "test_predictions"))
     top = top_features_ranked(MO.importances(spark, base_model, MO.BASELINE_FEATURES))
-    top.write.mode("overwrite").parquet(os.path.join(run.out_dir, "top_features"))
+    top.write.parquet(os.path.join(run.out_dir, "top_features"))
     report = comparison(base_pred, eng_pred)
-    report.write.mode("overwrite").parquet(os.path.join(run.out_dir, "comparison"))
+    report.write.parquet(os.path.join(run.out_dir, "comparison"))
     return spark.read.parquet(os.path.join(run.out_dir, "comparison"))
 
 

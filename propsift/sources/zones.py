@@ -56,9 +56,13 @@ def read_zone(spark: SparkSession, tables_dir: str, name: str, columns: list[str
     return read_declared(spark, table_path(tables_dir, name), ZONE_SCHEMAS[name], columns)
 
 
-def write_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path``."""
-    w = df.write.mode("overwrite")
+def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a table into a new folder; an existing table at ``path`` is an error.
+
+    Jobs write each stage into a fresh folder of their run, so a rerun yields
+    new tables beside the old ones and nothing a caller points at is replaced.
+    """
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
