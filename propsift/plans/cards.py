@@ -87,6 +87,15 @@ def listing_fingerprint_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_seq(out.where(F.col("_price").isNotNull()).drop("_price"))
 
 
+def rejected_cards_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards refused at admission per reason and canonical city, with the earliest one as example."""
+    parsed = admitted_cards(cards(spark, tables_dir))
+    refused = one_per_seq(parsed.select("ingest_seq", "city", "reject_reason", "admitted"))
+    return refused.where(~F.col("admitted")).groupBy("reject_reason", "city").agg(
+        F.count(F.lit(1)).alias("cards"), F.min("ingest_seq").alias("example_seq")
+    )
+
+
 def card_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = admitted_cards(cards(spark, tables_dir))
     return one_per_seq(parsed.select("ingest_seq", "admitted", "reject_reason"))
@@ -330,3 +339,8 @@ _CARDS = "WITH " + parsed_cards_cte() + ","
 CARD_ADMISSION_SQL = "WITH " + parsed_cards_cte() + """
 SELECT DISTINCT ingest_seq, reject_reason IS NULL AS admitted, reject_reason FROM pc
 """
+
+REJECTED_CARDS_REPORT_SQL = "WITH " + parsed_cards_cte() + """
+, r AS (SELECT DISTINCT ingest_seq, city, reject_reason FROM pc WHERE reject_reason IS NOT NULL)
+SELECT reject_reason, city, count(*) AS cards, min(ingest_seq) AS example_seq FROM r GROUP BY reject_reason, city
+"""

@@ -187,6 +187,30 @@ def rejection_reasons_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejection_reasons(failure_cases(with_failures(interim(spark, tables_dir))))
 
 
+def quarantine_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: interim rows, rows quarantined by the rules and their share, and
+    failure cases of each rule kind (counted once per listing and column)."""
+    checked = with_failures(interim(spark, tables_dir))
+    rows = checked.groupBy("city").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.size("failures") > 0).alias("quarantined"),
+    )
+    cases = failure_cases(checked.select("ingest_seq", "failures")).join(
+        one_per_seq(checked.select("ingest_seq", "city")), "ingest_seq"
+    )
+    kinds = cases.groupBy("city").agg(
+        F.count_if(F.col("check") == "not_null").alias("not_null_failures"),
+        F.count_if(F.col("check") == "in_range").alias("range_failures"),
+        F.count_if(F.col("check") == "str_length").alias("length_failures"),
+    )
+    out = rows.join(kinds, "city", "left")
+    return out.select(
+        "city", "rows", "quarantined",
+        F.try_divide(F.col("quarantined") * 100.0, F.col("rows")).alias("pct_quarantined"),
+        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("not_null_failures", "range_failures", "length_failures")],
+    )
+
+
 def clean_raw_zone(spark: SparkSession, raw_rows: DataFrame, out_dir: str) -> dict[str, str]:
     """raw -> interim -> processed; every table and report written under ``out_dir``."""
     paths = enrich_zone(raw_rows, out_dir)
@@ -407,3 +431,19 @@ RAW_TO_PROCESSED_SQL = (
 ZONE_SCAN_SQL = """
 SELECT ingest_seq, title, city, price, area, society_name, sector, locality, price_per_sqft FROM interim_listings
 """
+
+QUARANTINE_BY_CITY_SQL = _INTERIM_CHECKS + """
+, seq_city AS (SELECT DISTINCT ingest_seq, city FROM coerced),
+kinds AS (
+  SELECT s.city, count(*) FILTER (WHERE "check" = 'not_null') AS nn, count(*) FILTER (WHERE "check" = 'in_range') AS rg,
+         count(*) FILTER (WHERE "check" = 'str_length') AS ln
+  FROM failures f JOIN seq_city s USING (ingest_seq) GROUP BY s.city
+),
+rows_ AS (
+  SELECT city, count(*) AS n, count(*) FILTER (WHERE ingest_seq IN (SELECT ingest_seq FROM failures)) AS q
+  FROM coerced GROUP BY city
+)
+SELECT r.city, r.n AS rows, r.q AS quarantined, CAST(r.q AS DOUBLE) * 100 / nullif(r.n, 0) AS pct_quarantined,
+       coalesce(k.nn, 0) AS not_null_failures, coalesce(k.rg, 0) AS range_failures, coalesce(k.ln, 0) AS length_failures
+FROM rows_ r LEFT JOIN kinds k ON k.city = r.city
+"""

@@ -90,6 +90,38 @@ def empty_run_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.empty_run_cutoff(pg, hashed)
 
 
+def crawl_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return crawl_run_summary(pages(spark, tables_dir))
+
+
+def crawl_run_summary(pg: DataFrame) -> DataFrame:
+    """Health of each crawl run per city: fetches, failed fetches, pages with
+    cards, cards, admitted cards and distinct admitted fingerprints of the run and city."""
+    fetches = P.landed_pages(pg.select("fetch_id", "crawl_run", "city", F.col("html").isNull().alias("failed")))
+    cards = admitted_cards(P.cards_from_pages(pg)).select(
+        F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"),
+        "ingest_seq", "admitted", F.when(F.col("admitted"), F.col("property_hash")).alias("hash"),
+    )
+    per_fetch = cards.groupBy("fetch_id").agg(
+        F.count(F.lit(1)).alias("cards"), F.count_if("admitted").alias("admitted")
+    )
+    runs = fetches.join(per_fetch, "fetch_id", "left").groupBy("crawl_run", "city").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.count_if("failed").alias("failed_fetches"),
+        F.count_if(F.col("cards") > 0).alias("pages_with_cards"),
+        F.coalesce(F.sum("cards"), F.lit(0)).cast("bigint").alias("cards"),
+        F.coalesce(F.sum("admitted"), F.lit(0)).cast("bigint").alias("admitted"),
+    )
+    new = cards.join(fetches.select("fetch_id", "crawl_run", "city"), "fetch_id").groupBy("crawl_run", "city").agg(
+        F.count_distinct("hash").alias("new_fingerprints")
+    )
+    out = runs.join(new, ["crawl_run", "city"], "left")
+    return out.select(
+        "crawl_run", "city", "fetches", "failed_fetches", "pages_with_cards", "cards", "admitted",
+        F.coalesce(F.col("new_fingerprints"), F.lit(0)).alias("new_fingerprints"),
+    )
+
+
 def pages_to_raw_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cards = P.cards_from_pages(pages(spark, tables_dir))
     paths = write_ingest_run(cards, new_work_dir(spark, "pages-to-raw"), with_summary=True)

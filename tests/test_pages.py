@@ -138,3 +138,19 @@ def test_manifest_and_pending(spark):
                             (3, 0, "noida", 2, "<p>")])
     pending = P.pending_pages(P.crawl_manifest(targets, city="noida "), landed)
     assert sorted(r.page for r in pending.collect()) == [3]
+
+
+def test_crawl_run_summary(spark):
+    from propsift.plans.crawl import crawl_run_summary
+
+    good = CARD.format(k=1, t="2 BHK Flat in Sector 5, Noida")
+    no_link = '<div class="mb-srp__card"><h2>No link</h2><span class="price">1 Cr</span></div>'
+    pg = _pages(spark, [(1, 0, "noida", 1, good + no_link), (2, 0, "noida", 2, None), (3, 0, "noida", 3, good),
+                        (3, 0, "noida", 3, good)])
+    r = crawl_run_summary(pg).collect()
+    assert len(r) == 1
+    row = r[0]
+    nested = len(list(extract_cards(good)))
+    assert (row.fetches, row.failed_fetches, row.pages_with_cards) == (3, 1, 2)
+    assert row.cards == 2 * nested + 1
+    assert (row.admitted, row.new_fingerprints) == (2, 1)
