@@ -84,6 +84,33 @@ def scatter_points_job(spark: SparkSession, tables_dir: str, cap: int = 2000, se
     return S.capped_sample(p, "city", cap, seed, ["city", "area", "price"], ["ingest_seq"])
 
 
+def sector_rate_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median rate and rows per sector and calendar month of the scrape time."""
+    p = processed(spark, tables_dir, ["sector", "price_per_sqft", "scraped_at"]).where(F.col("sector").isNotNull())
+    p = p.withColumn("month", F.date_trunc("month", F.col("scraped_at")).cast("date"))
+    return S.group_median(p, ["sector", "month"], "price_per_sqft", count_all=True)
+
+
+def price_outliers_job(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
+    """Listings whose rate lies outside k x IQR of their sector's rates.
+
+    Sector quartiles are exact interpolated percentiles per sector; the per
+    sector table holds one row per sector and is joined back (broadcast at
+    run time when small).
+    """
+    p = processed(spark, tables_dir, ["ingest_seq", "sector", "price_per_sqft"]).where(F.col("sector").isNotNull())
+    quart = p.groupBy("sector").agg(
+        F.percentile("price_per_sqft", F.lit(0.25)).alias("q1"),
+        F.percentile("price_per_sqft", F.lit(0.5)).alias("sector_median"),
+        F.percentile("price_per_sqft", F.lit(0.75)).alias("q3"),
+    )
+    iqr = F.col("q3") - F.col("q1")
+    flagged = p.dropDuplicates(["ingest_seq"]).join(quart, "sector").where(
+        (F.col("price_per_sqft") < F.col("q1") - k * iqr) | (F.col("price_per_sqft") > F.col("q3") + k * iqr)
+    )
+    return flagged.select("ingest_seq", "sector", "price_per_sqft", "sector_median")
+
+
 def cards_to_processed(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Cards -> raw zone (by city) -> interim -> processed, every stage written."""
     paths = write_ingest_run(cards(spark, tables_dir), out_dir)
@@ -161,3 +188,20 @@ FROM dg, dv GROUP BY j, gx, n, h
 
 PRICE_HISTOGRAM_SQL = "WITH " + histogram_sql("SELECT CAST(price AS DOUBLE) AS x FROM processed_listings WHERE price IS NOT NULL")
 DENSITY_CURVE_SQL = "WITH " + density_sql("SELECT CAST(price AS DOUBLE) AS x FROM processed_listings WHERE price IS NOT NULL")
+
+SECTOR_RATE_TREND_SQL = """
+SELECT sector, CAST(date_trunc('month', scraped_at) AS DATE) AS month, median(price_per_sqft) AS median_rate,
+       count(*) AS n
+FROM processed_listings WHERE sector IS NOT NULL GROUP BY ALL
+"""
+
+PRICE_OUTLIERS_SQL = """
+WITH q AS (
+  SELECT sector, quantile_cont(price_per_sqft, 0.25) AS q1, median(price_per_sqft) AS sector_median,
+         quantile_cont(price_per_sqft, 0.75) AS q3
+  FROM processed_listings WHERE sector IS NOT NULL GROUP BY sector
+)
+SELECT DISTINCT p.ingest_seq, p.sector, p.price_per_sqft, q.sector_median
+FROM processed_listings p JOIN q ON p.sector = q.sector
+WHERE p.price_per_sqft < q.q1 - 1.5 * (q.q3 - q.q1) OR p.price_per_sqft > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
