@@ -72,7 +72,7 @@ def fit(train: DataFrame, features: list[str], params: BoostingParams) -> Pipeli
         featuresCol="features", labelCol="label", predictionCol="log_prediction",
         maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
         subsamplingRate=params.row_sampling, featureSubsetStrategy=params.feature_sampling,
-        lossType="squared", maxBins=64, checkpointInterval=10,
+        lossType="squared", maxBins=64, cacheNodeIds=True, checkpointInterval=10,
     )
     if params.seed is not None:
         gbt = gbt.setSeed(params.seed)
