@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propsift.operators import stats as S
@@ -91,6 +91,18 @@ def sector_rate_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.group_median(p, ["sector", "month"], "price_per_sqft", count_all=True)
 
 
+def city_rate_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median rate per city and month, and its ratio to the city's first month.
+
+    The window runs over the monthly medians, one row per city and month.
+    """
+    p = processed(spark, tables_dir, ["city", "price_per_sqft", "scraped_at"])
+    p = p.withColumn("month", F.date_trunc("month", F.col("scraped_at")).cast("date"))
+    monthly = S.group_median(p, ["city", "month"], "price_per_sqft", count_all=True)
+    first = F.first("median_rate").over(Window.partitionBy("city").orderBy("month"))
+    return monthly.select("city", "month", "median_rate", "n", F.try_divide(F.col("median_rate"), first).alias("rate_index"))
+
+
 def price_outliers_job(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
     """Listings whose rate lies outside k x IQR of their sector's rates.
 
@@ -205,3 +217,14 @@ SELECT DISTINCT p.ingest_seq, p.sector, p.price_per_sqft, q.sector_median
 FROM processed_listings p JOIN q ON p.sector = q.sector
 WHERE p.price_per_sqft < q.q1 - 1.5 * (q.q3 - q.q1) OR p.price_per_sqft > q.q3 + 1.5 * (q.q3 - q.q1)
 """
+
+CITY_RATE_INDEX_SQL = """
+WITH m AS (
+  SELECT city, CAST(date_trunc('month', scraped_at) AS DATE) AS month, median(price_per_sqft) AS median_rate,
+         count(*) AS n
+  FROM processed_listings GROUP BY ALL
+)
+SELECT city, month, median_rate, n,
+       median_rate / nullif(first(median_rate) OVER (PARTITION BY city ORDER BY month), 0) AS rate_index
+FROM m
+"""
