@@ -36,6 +36,8 @@ def test_anti_join_on_documents(spark, small_dir):
     docs = table(spark, small_dir, "documents").select(F.md5("text").alias("key"), "doc_id")
     history = docs.where(F.col("doc_id") % 2 == 0)
     fresh = not_in_history(docs, history, key="key").collect()
+    probed = not_in_history(docs.cache(), history, key="key", probe=True).collect()
+    assert sorted(tuple(r) for r in probed) == sorted(tuple(r) for r in fresh)
     seen = {r.key for r in history.collect()}
     assert all(r.key not in seen for r in fresh)
     assert len(fresh) == sum(1 for r in docs.collect() if r.key not in seen)
