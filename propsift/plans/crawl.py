@@ -84,8 +84,9 @@ def card_text_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def empty_run_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pg = pages(spark, tables_dir)
     cards = P.cards_from_pages(pg)
-    hashed = admitted_cards(cards).where(F.col("admitted")).select(
-        F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"), "property_hash"
+    hashed = admitted_cards(cards).select(
+        F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"),
+        F.when(F.col("admitted"), F.col("property_hash")).alias("property_hash"),
     )
     return P.empty_run_cutoff(pg, hashed)
 
