@@ -140,7 +140,7 @@ def correlation_matrix(filled: DataFrame, features: list[str] = FEATURES) -> Dat
 
 
 def gram_matrix(spark: SparkSession, filled: DataFrame, features: list[str] = FEATURES) -> np.ndarray:
-    """XᵀX of the features from one aggregate; only the k x k result reaches the driver."""
+    """XᵀX of the features from one aggregate; only the k x k result reaches the Spark driver."""
     k = len(features)
     aggs = [F.sum(F.col(features[i]) * F.col(features[j])).alias(f"g_{i}_{j}") for i in range(k) for j in range(i, k)]
     row = filled.agg(*aggs).first()
@@ -192,7 +192,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions:
     """Linearly interpolated exact quantiles of a column, without one task holding it.
 
     Values are range-partitioned and sorted; each partition's row count goes
-    to the driver (one number per partition), which locates the wanted ranks,
+    to the Spark driver (one number per partition), which locates the wanted ranks,
     and only the rows at those ranks are fetched.
     """
     spark = df.sparkSession

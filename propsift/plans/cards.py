@@ -101,7 +101,7 @@ def card_admission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_seq(parsed.select("ingest_seq", "admitted", "reject_reason"))
 
 
-# ---- reference SQL of the per-card jobs (DuckDB) ------------------------------------
+# ---- DuckDB statements of the per-card results, used by the tests ---------------------
 
 # Whitespace as Python sees it, for RE2.
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"

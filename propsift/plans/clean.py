@@ -228,7 +228,7 @@ def zone_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_declared(spark, table_path(tables_dir, "interim_listings"), INTERIM_LISTINGS, cols)
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- DuckDB statements of the same results, used by the tests -------------------------
 
 # Whitespace as Python sees it, for RE2, and stripping with it.
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]"

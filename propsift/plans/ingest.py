@@ -89,7 +89,7 @@ def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_raw(p)
 
 
-# ---- reference SQL (DuckDB) -----------------------------------------------------------
+# ---- DuckDB statements of the same results, used by the tests -------------------------
 
 _FIRST_SEEN = "WITH " + parsed_cards_cte() + "," + FIRST_SEEN_CTE
 
