@@ -103,6 +103,23 @@ def city_rate_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.select("city", "month", "median_rate", "n", F.try_divide(F.col("median_rate"), first).alias("rate_index"))
 
 
+def society_rate_spread_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sector: societies, rows, and the lowest, highest and spread of society median rates.
+
+    Medians are taken per (sector, society) first, so a crowded sector is
+    split across its societies before the per-sector step.
+    """
+    p = processed(spark, tables_dir, ["sector", "society_name", "price_per_sqft"]).where(F.col("sector").isNotNull())
+    per_society = S.group_median(p, ["sector", "society_name"], "price_per_sqft", count_all=True)
+    return per_society.groupBy("sector").agg(
+        F.count(F.lit(1)).alias("societies"),
+        F.sum("n").alias("rows"),
+        F.min("median_rate").alias("lowest_median"),
+        F.max("median_rate").alias("highest_median"),
+        (F.max("median_rate") - F.min("median_rate")).alias("spread"),
+    )
+
+
 def price_outliers_job(spark: SparkSession, tables_dir: str, k: float = 1.5) -> DataFrame:
     """Listings whose rate lies outside k x IQR of their sector's rates.
 
@@ -228,3 +245,13 @@ SELECT city, month, median_rate, n,
        median_rate / nullif(first(median_rate) OVER (PARTITION BY city ORDER BY month), 0) AS rate_index
 FROM m
 """
+
+SOCIETY_RATE_SPREAD_SQL = """
+WITH s AS (
+  SELECT sector, society_name, median(price_per_sqft) AS m, count(*) AS n
+  FROM processed_listings WHERE sector IS NOT NULL GROUP BY sector, society_name
+)
+SELECT sector, count(*) AS societies, sum(n) AS "rows", min(m) AS lowest_median, max(m) AS highest_median,
+       max(m) - min(m) AS spread
+FROM s GROUP BY sector
+"""
