@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from propsift.operators.features import (
     CATEGORICAL, UNSEEN_RATE, area_per_room, attach_sector_rate, encode, from_log, log_label, luxury_score,
-    sector_rates,
 )
 
 
@@ -120,9 +119,3 @@ class SavedModel:
         dictionary = spark.read.parquet(self.dictionary_path)
         rates = spark.read.parquet(self.rates_path) if with_rates else None
         return model, dictionary, rates
-
-
-__all__ = [
-    "BoostingParams", "BASELINE", "ENGINEERED", "QUICK_TREES", "BASELINE_FEATURES", "ENGINEERED_FEATURES",
-    "baseline_frame", "engineered_frame", "fit", "predict", "importances", "SavedModel", "sector_rates",
-]

@@ -1,7 +1,4 @@
-import pytest
-from pyspark.sql import functions as F
-
-from propsift.functions.address import resolve_location
+from propsift.functions.address import resolve_location, with_location
 from propsift.functions.repair import quoted_rate, repair_area_rate
 
 D = "Independent/Authority"
@@ -33,6 +30,13 @@ def test_resolve_location(spark):
         assert (row.society_name, row.sector, row.locality) == (so, se, lo), t
 
 
+def test_staged_and_single_expression_agree(spark):
+    df = spark.createDataFrame([(t, u) for t, u, *_ in ADDRESS_CASES], "title string, url string")
+    one = [tuple(r) for r in df.select(resolve_location("title", "url").alias("r")).select("r.*").collect()]
+    staged = [tuple(r) for r in with_location(df, out="r").select("r.*").collect()]
+    assert one == staged
+
+
 REPAIR_CASES = [
     (9000000, "₹6000 per sqft", "Flat", None, 6000, 1500),
     (9000000, "₹6000 per sqft", "1400 Sq-ft Flat", 50, 6000, 1400),
