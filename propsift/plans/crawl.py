@@ -97,29 +97,30 @@ def crawl_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_run_summary(pg: DataFrame) -> DataFrame:
     """Health of each crawl run per city: fetches, failed fetches, pages with
-    cards, cards, admitted cards and distinct admitted fingerprints of the run and city."""
+    cards, cards, admitted cards and distinct admitted fingerprints of the run and city.
+
+    Cards are extracted once and aggregated in one pass; the distinct counts
+    shuffle on (run, city, value) first, so a large city-run is spread out.
+    """
     fetches = P.landed_pages(pg.select("fetch_id", "crawl_run", "city", F.col("html").isNull().alias("failed")))
     cards = admitted_cards(P.cards_from_pages(pg)).select(
         F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"),
-        "ingest_seq", "admitted", F.when(F.col("admitted"), F.col("property_hash")).alias("hash"),
-    )
-    per_fetch = cards.groupBy("fetch_id").agg(
-        F.count(F.lit(1)).alias("cards"), F.count_if("admitted").alias("admitted")
+        "admitted", F.when(F.col("admitted"), F.col("property_hash")).alias("hash"),
     )
-    runs = fetches.join(per_fetch, "fetch_id", "left").groupBy("crawl_run", "city").agg(
-        F.count(F.lit(1)).alias("fetches"),
-        F.count_if("failed").alias("failed_fetches"),
-        F.count_if(F.col("cards") > 0).alias("pages_with_cards"),
-        F.coalesce(F.sum("cards"), F.lit(0)).cast("bigint").alias("cards"),
-        F.coalesce(F.sum("admitted"), F.lit(0)).cast("bigint").alias("admitted"),
+    card_stats = cards.join(fetches.select("fetch_id", "crawl_run", "city"), "fetch_id").groupBy("crawl_run", "city").agg(
+        F.count(F.lit(1)).alias("cards"),
+        F.count_if("admitted").alias("admitted"),
+        F.count_distinct("hash").alias("new_fingerprints"),
+        F.count_distinct("fetch_id").alias("pages_with_cards"),
     )
-    new = cards.join(fetches.select("fetch_id", "crawl_run", "city"), "fetch_id").groupBy("crawl_run", "city").agg(
-        F.count_distinct("hash").alias("new_fingerprints")
+    fetch_stats = fetches.groupBy("crawl_run", "city").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if("failed").alias("failed_fetches")
     )
-    out = runs.join(new, ["crawl_run", "city"], "left")
+    out = fetch_stats.join(card_stats, ["crawl_run", "city"], "left")
     return out.select(
-        "crawl_run", "city", "fetches", "failed_fetches", "pages_with_cards", "cards", "admitted",
-        F.coalesce(F.col("new_fingerprints"), F.lit(0)).alias("new_fingerprints"),
+        "crawl_run", "city", "fetches", "failed_fetches",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("pages_with_cards", "cards", "admitted", "new_fingerprints")],
     )
 
 
