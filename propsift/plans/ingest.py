@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propsift.operators.cards import admitted_cards, conform_raw
 from propsift.plans.cards import FIRST_SEEN_CTE, parsed_cards_cte
@@ -16,7 +17,7 @@ from propsift.operators.validate import with_failures
 from propsift.plans.common import cards, processed, raw
 from propsift.session import new_work_dir
 from propsift.sources.schemas import RAW_LISTINGS
-from propsift.sources.zones import read_partitioned, write_new
+from propsift.sources.zones import read_partitioned, read_zone, write_new
 
 
 def dedup_first_seen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,6 +85,37 @@ def raw_history_compact_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def listing_relist_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints seen in more than one ingest of the raw zone, and how long they stayed up.
+
+    Each crawl run deduplicates only within itself, so a listing that stays
+    on the site is stored again by every run that meets it.  Per fingerprint
+    the report gives the sightings (distinct ``ingest_seq``), the first and
+    last scrape time and the calendar days between them.  Repeated copies of
+    one ingest are folded first on (fingerprint, ``ingest_seq``), which
+    spreads a hot fingerprint over many tasks; the per-fingerprint step then
+    combines map-side, so even a listing holding a large share of the rows
+    reaches the final shuffle as one partial row per task.  There is no
+    per-row parsing here, so the scan is not spread before the first shuffle.
+    """
+    r = read_zone(spark, tables_dir, "raw_listings", ["ingest_seq", "property_hash", "scraped_at"])
+    per_ingest = r.where(F.col("property_hash").isNotNull()).groupBy("property_hash", "ingest_seq").agg(
+        F.min("scraped_at").alias("first_at"), F.max("scraped_at").alias("last_at")
+    )
+    per_hash = per_ingest.groupBy("property_hash").agg(
+        F.count(F.lit(1)).alias("sightings"),
+        F.min("first_at").alias("first_seen"),
+        F.max("last_at").alias("last_seen"),
+    )
+    return per_hash.where(F.col("sightings") > 1).select(
+        "property_hash",
+        "sightings",
+        "first_seen",
+        "last_seen",
+        F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).alias("days_listed"),
+    )
+
+
 def schema_conform_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir).withColumnRenamed("area", "area_sqft")
     return conform_raw(p)
@@ -122,6 +154,13 @@ SELECT property_hash, min(ingest_seq) AS ingest_seq, first(city ORDER BY ingest_
        count(DISTINCT ingest_seq) AS copies
 FROM raw_listings WHERE property_hash IS NOT NULL GROUP BY property_hash
 """
+LISTING_RELIST_GAPS_SQL = """
+SELECT property_hash, count(DISTINCT ingest_seq) AS sightings, min(scraped_at) AS first_seen,
+       max(scraped_at) AS last_seen,
+       date_diff('day', CAST(min(scraped_at) AS DATE), CAST(max(scraped_at) AS DATE)) AS days_listed
+FROM raw_listings WHERE property_hash IS NOT NULL
+GROUP BY property_hash HAVING count(DISTINCT ingest_seq) > 1
+"""
 SCHEMA_CONFORM_SQL = """
 SELECT ingest_seq, title, url, city, location, TRY_CAST(trunc(price) AS BIGINT) AS price, price_raw,
        area AS area_sqft, area_raw, TRY_CAST(bedrooms AS TINYINT) AS bedrooms,
