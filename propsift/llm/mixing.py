@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from propsift.llm.tables import read_table, stored
 
-SHARD_ROWS = 50_000
+SHARD_ROWS = 2_000
 
 
 def word_count(text: Column) -> Column:
@@ -119,10 +119,16 @@ def mixing_plan(sized: DataFrame, seed: int, block_words: int, most_repeats: int
     )
 
 
-def with_slot(docs: DataFrame, slots: int, seed: int) -> DataFrame:
-    """Deal rows (doc_id, source, size) to ``slots`` shards by a seeded hash."""
-    key = F.xxhash64("doc_id", F.lit(seed))
-    return docs.withColumn("slot_order", key).withColumn("slot", F.pmod(key, F.lit(slots)).cast("long"))
+def with_slot(docs: DataFrame, slot_rows: int, seed: int) -> DataFrame:
+    """Deal each source's rows (doc_id, source, size) to shards of about ``slot_rows``."""
+    key = F.xxhash64("doc_id", "size", F.lit(seed))
+    slots = docs.groupBy(F.col("source").alias("_source")).agg(F.ceil(F.count("*") / slot_rows).alias("_slots"))
+    return (
+        docs.join(slots, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("slot_order", key)
+        .withColumn("slot", F.pmod(key, F.col("_slots")))
+        .drop("_source", "_slots")
+    )
 
 
 def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 32, most_repeats: int = 3) -> DataFrame:
@@ -132,8 +138,7 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 32, most_rep
     Returns doc_id, source, size, source_size, target and taken per row.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    rows = sized.count()
-    sized = with_slot(sized, max(1, -(-rows // SHARD_ROWS)), seed)
+    sized = with_slot(sized, SHARD_ROWS, seed)
     plan = stored(mixing_plan(sized, seed, block_words, most_repeats), "mix-plan")
     plan = plan.withColumnRenamed("source", "_source").withColumnRenamed("slot", "_slot")
     laid = sized.withColumn(
