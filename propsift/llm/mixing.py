@@ -131,13 +131,17 @@ def with_slot(docs: DataFrame, slot_rows: int, seed: int) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 32, most_repeats: int = 3) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, seed: int = 17, block_words: int = 32, most_repeats: int = 3, whole_rows: bool = False
+) -> DataFrame:
     """Decide how many words the mix takes from every document.
 
-    ``docs`` has doc_id, source and text; other columns are not touched.
-    Returns doc_id, source, size, source_size, target and taken per row.
+    ``docs`` has doc_id, source and text.  Returns doc_id, source, size,
+    source_size, target and taken per row, and with ``whole_rows`` also ``row``,
+    a struct of all columns of ``docs``.
     """
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
+    rows = [F.struct("*").alias("row")] if whole_rows else []
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *rows), "mix-sizes")
     sized = with_slot(sized, SHARD_ROWS, seed)
     plan = stored(mixing_plan(sized, seed, block_words, most_repeats), "mix-plan")
     plan = plan.withColumnRenamed("source", "_source").withColumnRenamed("slot", "_slot")
@@ -149,7 +153,8 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 32, most_rep
         ),
     ).join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slot") == F.col("_slot")))
     return laid.select(
-        "doc_id", "source", "size", "source_size", "target", taken_words(block_words).alias("taken")
+        "doc_id", "source", "size", "source_size", "target", taken_words(block_words).alias("taken"),
+        *(["row"] if whole_rows else []),
     )
 
 
