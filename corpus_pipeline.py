@@ -52,7 +52,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     """Documents without the passages of earlier ones; emptied ones go."""
     found = remove_repeats(docs, REPEATED_BYTES).where("n_bytes = 0 or octet_length(kept) > 0")
     # A cut inside a character leaves bytes that are no text; they go as well.
-    rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    rest = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     text = F.when(F.size("spans") > 0, rest).otherwise(F.col("kept").cast("string"))
     found = found.select("doc_id", "text_hash", "n_bytes", text.alias("left"))
     narrow = docs.withColumn("_hash", F.xxhash64("text")).select(
