@@ -1,17 +1,17 @@
 """Group near-duplicate texts: MinHash signatures joined by Hamming distance.
 
 A text is the set of its word shingles.  Equal sets form one class, and only
-classes are compared.  A class has a signature of 72 MinHash values of 16 bits,
-split into 12 chunks of 6.  By the pigeonhole principle two signatures that
-differ in at most 23 values differ in at most one value of some chunk, so a join
+classes are compared.  A class has a signature of 98 MinHash values of 16 bits,
+split into 14 chunks of 7.  By the pigeonhole principle two signatures that
+differ in at most 27 values differ in at most one value of some chunk, so a join
 on the chunks with each value left out in turn meets every such pair.  (At a
-similarity of 0.8, 14 values differ on average; pairs beyond 23 are still met
-unless all chunks have two errors, a chance of 3 in a million.)
+similarity of 0.8, 20 values differ on average; pairs beyond 27 are still met
+unless all chunks have two errors, a chance of 6 in a million.)
 
 Pairs are confirmed on the full sets.  To spare the pairs inside a group of
-copies, every member of a key is first compared with the key's smallest member
-only; when components are known, what remains are pairs of a key whose members
-lie in different components, and those are all compared.
+copies, every class is first compared with one leader of its keys in each of a
+few rounds.  When these components are known, what remains are pairs of a key
+whose members lie in different components, and those are all compared.
 
 Defined results for odd rows: null and empty texts, and texts without words,
 have an empty set and are linked with nothing; repeated rows are one class;
@@ -32,10 +32,11 @@ from propsift.llm.bytetext import SPACES, U64, find_words, in_slices, mix, read_
 from propsift.llm.graph import components
 from propsift.llm.tables import read_table, stored
 
-CHUNKS, CHUNK_VALUES = 12, 6
+CHUNKS, CHUNK_VALUES = 14, 7
 VALUES = CHUNKS * CHUNK_VALUES
 #: Signatures of sets this similar or more practically never differ in more values.
-MOST_DIFFERENT = 38
+MOST_DIFFERENT = 44
+LEADER_ROUNDS = 2
 
 _SALT = np.random.default_rng(7).integers(1, 1 << 63, (2, VALUES), dtype=np.uint64) | U64(1)
 _WORDS = word_table(SPACES)
@@ -177,6 +178,18 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     )
 
 
+def with_roots(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
+    """Add ``root``, the component of the column ``node``; its own one if unlinked."""
+    return rows.join(roots.withColumnRenamed("node", node), node, "left").withColumn("root", F.coalesce("root", node))
+
+
+def grown(roots: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after adding links to those known."""
+    if roots is not None:
+        links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    return components(links)
+
+
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts of ``docs`` (doc_id, text) and name each one's component.
 
@@ -190,20 +203,24 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     keys = stored(chunk_keys(classes), "near-keys")
     shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z"), "near-shared")
     members = stored(keys.join(shared.select("key", "a"), "key"), "near-members")
-    stars = members.where("node <> a").select("a", F.col("node").alias("b")).distinct()
-    links = stored(confirmed(stored(plausible(stars, classes), "near-stars"), classes, docs, width, percent), "near-links")
-    roots = components(links)
-
-    # Pairs of one key that no chain of links joins yet; its smallest member is done.
-    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    open_keys = placed.where("node <> a").groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s")
-    rest = placed.where("node <> a").join(open_keys.select("key"), "key").select("key", "node", "root")
-    left, right = rest.toDF("key", "a", "root_a"), rest.toDF("key", "b", "root_b")
-    pairs = left.join(right, "key").where("root_a < root_b").select("a", "b").distinct()
-    more = stored(plausible(pairs, classes), "near-rest")
+    roots = None
+    for turn in range(LEADER_ROUNDS):
+        apart = members.where("node <> a")
+        if roots is not None:
+            apart = with_roots(apart, roots, "node").withColumnRenamed("root", "own")
+            apart = with_roots(apart, roots, "a").where("own <> root")
+        # Another order of the leaders in each round, so that one bad choice is not repeated.
+        pick = F.struct(F.xxhash64("a", F.lit(turn)).alias("h"), "a") if turn else F.struct(F.col("a").alias("h"), "a")
+        pairs = apart.groupBy("node").agg(F.min(pick)["a"].alias("a")).select("a", F.col("node").alias("b"))
+        roots = grown(roots, confirmed(stored(plausible(pairs, classes), "near-leaders"), classes, docs, width, percent))
+
+    placed = with_roots(members.select("key", "node"), roots, "node")
+    split = placed.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
+    rest = placed.join(split, "key")
+    pairs = rest.toDF("key", "a", "root_a").join(rest.toDF("key", "b", "root_b"), "key").where("root_a < root_b")
+    more = stored(plausible(pairs.select("a", "b").distinct(), classes), "near-rest")
     if not more.isEmpty():
-        more = confirmed(more, classes, docs, width, percent)
-        roots = components(more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        roots = grown(roots, confirmed(more, classes, docs, width, percent))
 
     named = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
