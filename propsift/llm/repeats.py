@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsift.llm.bytetext import U64, Texts, read_texts, window_hash
+from propsift.llm.bytetext import U64, Texts, read_texts, span_hash
 from propsift.llm.tables import read_table, release_shuffles, stored
 
 PERIOD = 31
@@ -95,66 +95,79 @@ class Pack:
         self.texts = Texts(blob("data", np.uint8), np.append(0, blob("ends", np.int64)))
         self.sums = self.texts.sums()
 
-    def fitting(self, places: np.ndarray, width: int) -> np.ndarray:
-        """The places from which ``width`` bytes lie in one text."""
-        doc = np.searchsorted(self.texts.offsets, places, "right") - 1
-        return places[places + width <= self.texts.offsets[doc + 1]]
-
     def sample(self) -> tuple[np.ndarray, np.ndarray]:
         """Places of the difference cover and hashes of the stretches there."""
-        offsets = self.texts.offsets
-        within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
         short = self.width - PERIOD + 1
-        places = self.fitting(np.flatnonzero(np.isin(np.arange(PERIOD), COVER)[within % PERIOD]), short)
-        return places, window_hash(self.sums, short)[places]
+        lengths = np.maximum(self.texts.lengths - short + 1, 0)
+        pattern = (np.arange(0, lengths.max(initial=0) + PERIOD, PERIOD)[:, None] + COVER).ravel()
+        counts = np.searchsorted(pattern, lengths)
+        places = np.concatenate([pattern[:n] + at for n, at in zip(counts, self.texts.offsets[:-1], strict=True)])
+        return places, span_hash(self.sums, places, places + short)
 
-    def unsettled(self, ranked: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    def unsettled(self, ranked: bytes | None, dropped: int) -> tuple[np.ndarray, np.ndarray]:
         """Suffixes through a sampled stretch that occurs again, and their hashes."""
         places, hashes = self.sample()
-        keys, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = places[((times > 1) | read_bits(ranked, len(keys)))[which]]
+        order = np.argsort(hashes)
+        keys = hashes[order] >> U64(dropped)
+        fresh = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        which = np.cumsum(fresh) - 1
+        again = read_bits(ranked, int(fresh.sum())) | (np.bincount(which) > 1) if len(keys) else np.zeros(0, bool)
+        shared = places[order[again[which]]]
         reach = np.zeros(self.texts.offsets[-1] + 1, np.int32)
-        np.add.at(reach, np.maximum(again - PERIOD + 1, 0), 1)
-        np.add.at(reach, again + 1, -1)
-        suffixes = self.fitting(np.flatnonzero(np.cumsum(reach)[:-1] > 0), self.width)
-        return suffixes, window_hash(self.sums, self.width)[suffixes]
-
-    def removed(self, ranked: bytes | None, earlier: bytes | None) -> np.ndarray:
+        reach += np.bincount(np.maximum(shared - PERIOD + 1, 0), minlength=len(reach)).astype(np.int32)
+        reach -= np.bincount(shared + 1, minlength=len(reach)).astype(np.int32)
+        inside = np.cumsum(reach)[:-1] > 0
+        for end, length in zip(self.texts.offsets[1:], self.texts.lengths, strict=True):
+            inside[end - min(length, self.width - 1) : end] = False
+        suffixes = np.flatnonzero(inside)
+        return suffixes, span_hash(self.sums, suffixes, suffixes + self.width)
+
+    def removed(self, ranked: bytes | None, earlier: bytes | None, dropped: int) -> np.ndarray:
         """Which bytes lie in a stretch that a smaller id's text also holds."""
-        suffixes, hashes = self.unsettled(ranked)
+        suffixes, hashes = self.unsettled(ranked, dropped)
         keys, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         id_of = self.ids[np.searchsorted(self.texts.offsets, suffixes, "right") - 1]
         hit = suffixes[read_bits(earlier, len(keys))[which] | (id_of > id_of[first][which])] if len(keys) else suffixes
         reach = np.zeros(self.texts.offsets[-1] + 1, np.int32)
-        np.add.at(reach, hit, 1)
-        np.add.at(reach, hit + self.width, -1)
+        reach[hit] += 1
+        reach[hit + self.width] -= 1
         return np.cumsum(reach)[:-1] > 0
 
 
+def squeeze(keys: np.ndarray) -> bytes:
+    """Sorted keys as steps, the steps' bytes plane by plane, which compress well."""
+    return np.diff(keys, prepend=U64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unsqueeze(blob: pa.Scalar) -> np.ndarray:
+    planes = np.frombuffer(blob.as_buffer(), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(U64)[:, 0], dtype=U64)
+
+
 def read_bits(bits: bytes | None, n: int) -> np.ndarray:
     return np.unpackbits(np.frombuffer(bits or b"", np.uint8), count=n).astype(bool) if n else np.zeros(0, bool)
 
 
-def ask(packs: DataFrame, keys_of: Callable, buckets: int, rounds: int, earlier_only: bool) -> DataFrame:
+def ask(packs: DataFrame, keys_of: Callable, buckets: int, rounds: int, earlier_only: bool, dropped: int = 0) -> DataFrame:
     """Rank the packs' keys bucket by bucket.
 
     A bucket is a range of hashes.  In each round only every ``rounds``-th bucket
     is sent and sorted, and its files are given up before the next, which bounds
     the disk in use.  Returns pack and ``answers``: in order of the buckets, one
     bit per distinct key of the pack, whether another pack (an earlier one, if
-    ``earlier_only``) has the key too.
+    ``earlier_only``) has the key too.  Keys come without their last ``dropped`` bits.
     """
-    width = -(-(1 << 64) // buckets)
+    width = -(-(1 << 64 - dropped) // buckets)
 
     def send_round(turn: int) -> Callable:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    keys = np.unique(keys_of(batch, row))
+                    keys = np.unique(keys_of(batch, row) >> U64(dropped))
                     home = keys // U64(width) if buckets > 1 else np.zeros(len(keys), U64)
                     used, first = np.unique(home.astype(np.int64), return_index=True)
                     ends = [*first[1:], len(keys)]
-                    own = [(int(b), keys[i:j].tobytes()) for b, i, j in zip(used, first, ends, strict=False) if b % rounds == turn]
+                    own = [(int(b), squeeze(keys[i:j] - U64(int(b) * width))) for b, i, j in zip(used, first, ends, strict=False) if b % rounds == turn]
                     pack = batch.column("pack")[row].as_py()
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([b for b, _ in own], pa.int64()), pa.array([pack] * len(own), pa.int64()), pa.array([k for _, k in own], pa.binary())],
@@ -165,7 +178,7 @@ def ask(packs: DataFrame, keys_of: Callable, buckets: int, rounds: int, earlier_
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("pack")
-        blobs = [np.frombuffer(k.as_buffer(), U64) for k in table["keys"]]
+        blobs = [unsqueeze(k) for k in table["keys"]]
         keys = np.concatenate(blobs)
         order = np.argsort(keys, kind="stable")
         ranked = keys[order]
@@ -206,13 +219,16 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     size = packs.select(F.sum(F.octet_length("data").cast("long"))).first()[0] or 0
     buckets = max(1, -(-size // BUCKET_BYTES))
 
+    # For the sample a false match only costs time, so its keys need few bits more than there are places.
+    dropped = max(0, 64 - 12 - int(size).bit_length())
+
     def sampled(batch: pa.RecordBatch, row: int) -> np.ndarray:
         return Pack(batch, row, width).sample()[1]
 
     def unsettled(batch: pa.RecordBatch, row: int) -> np.ndarray:
-        return Pack(batch, row, width).unsettled(joined_bits(batch.column("ranked")[row]))[1]
+        return Pack(batch, row, width).unsettled(joined_bits(batch.column("ranked")[row]), dropped)[1]
 
-    ranks = ask(packs, sampled, buckets, ROUNDS, earlier_only=False).withColumnRenamed("answers", "ranked")
+    ranks = ask(packs, sampled, buckets, 1, earlier_only=False, dropped=dropped).withColumnRenamed("answers", "ranked")
     known = packs.join(ranks, "pack", "left")
     suffixes = ask(known, unsettled, buckets, ROUNDS, earlier_only=True)
 
@@ -220,7 +236,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         for batch in batches:
             for row in range(batch.num_rows):
                 pack = Pack(batch, row, width)
-                gone = pack.removed(joined_bits(batch.column("ranked")[row]), joined_bits(batch.column("answers")[row]))
+                gone = pack.removed(joined_bits(batch.column("ranked")[row]), joined_bits(batch.column("answers")[row]), dropped)
                 yield cut_rows(pack, gone)
 
     schema = "id long, text_hash long, n_bytes long, spans array<struct<a:long,b:long>>, kept binary"
