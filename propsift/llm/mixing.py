@@ -112,9 +112,10 @@ def mixing_plan(sized: DataFrame, seed: int, block_words: int, most_repeats: int
     cells = cells.withColumn("slot_share", F.col("slot_size").cast("double"))
     cells = apportion(cells, ["source"], [F.col("slot")], "slot_share", "source_quota", "quota")
     blocks = F.greatest(F.lit(1), F.ceil(F.col("slot_size") / block_words))
+    # A shard's last block is short; its quota counts blocks of its own mean length.
+    own = F.coalesce(F.round(F.try_divide(F.col("quota") * block_words * blocks, "slot_size")), F.lit(0)).cast("long")
     return cells.select(
-        "source", "slot", "source_size", "target", blocks.alias("blocks"),
-        F.least("quota", blocks * most_repeats).alias("quota"),
+        "source", "slot", "source_size", "target", blocks.alias("blocks"), F.least(own, blocks * most_repeats).alias("quota"),
         F.pmod(F.xxhash64("source", "slot", F.lit(seed)), blocks).alias("start"),
     )
 
@@ -132,7 +133,7 @@ def with_slot(docs: DataFrame, slot_rows: int, seed: int) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, seed: int = 17, block_words: int = 32, most_repeats: int = 3, whole_rows: bool = False
+    docs: DataFrame, seed: int = 17, block_words: int = 8, most_repeats: int = 3, whole_rows: bool = False
 ) -> DataFrame:
     """Decide how many words the mix takes from every document.
 

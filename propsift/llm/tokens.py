@@ -86,8 +86,10 @@ def encode_long(tokenizer: Tokenizer, text: str, chunk: int = CHUNK_CHARS, overl
             left = encode_chunk(tokenizer, part)
             continue
         pieces.append(left[0][: joint[0]])
-        start, part = following, right_text
-        left = right[0][joint[1] :], right[1][joint[1] :]
+        # The next chunk counts from the boundary, so it can be encoded anew from there.
+        cut = int(right[1][joint[1]])
+        start, part = following + cut, right_text[cut:]
+        left = right[0][joint[1] :], right[1][joint[1] :] - cut
     return [*pieces, left[0]]
 
 
