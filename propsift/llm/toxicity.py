@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsift.llm.bytetext import find_words, in_slices, read_texts, span_hash, word_table
-from propsift.llm.tables import read_table
+from propsift.llm.tables import read_table, stored
 
 CATEGORIES = ["low_quality", "toxic"]
 MOST_LABELLED = 20_000
@@ -168,20 +168,35 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
     chosen = labels.dropna(subset=["doc_id", *categories]).orderBy(key, "doc_id").limit(most_labelled)
     joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *categories)
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 2 << 20):
-            row, word = word_hits(batch.column("text"))
-            ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(ends), pa.array(word.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([words, *[batch.column(c).cast(pa.float64()) for c in categories]], ["words", *categories])
-
-    schema = "words array<long>, " + ", ".join(f"{c} double" for c in categories)
-    table = joined.mapInArrow(hashed, schema).toArrow().combine_chunks()
+    def word_lists(vocabulary: np.ndarray | None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, "text", 2 << 20):
+                row, word = word_hits(batch.column("text"), vocabulary)
+                ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(ends), pa.array(word.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([words, *[batch.column(c).cast(pa.float64()) for c in categories]], ["words", *categories])
+
+        return joined.mapInArrow(run, "words array<long>, " + ", ".join(f"{c} double" for c in categories))
+
+    # Words that tell nothing are left behind before rows come to the driver.
+    sums = [F.sum(c).alias(c) for c in categories]
+    counts = word_lists(None).select(F.explode("words").alias("word"), *categories).groupBy("word").agg(F.count("*").alias("n"), *sums)
+    counts = stored(counts.where("n >= 3"), "toxicity-words")
+    shares = joined.select(*[F.avg(c).alias(c) for c in categories]).first()
+    vocabulary: set[int] = set()
+    for category in categories:
+        share = min(max(shares[category] or 0.0, 1e-6), 1 - 1e-6)
+        score = F.pow(F.col(category) - F.col("n") * share, 2) / F.col("n")
+        vocabulary.update(r.word for r in counts.orderBy(score.desc(), "word").limit(MOST_WORDS).collect())
+    names = np.sort(np.array(list(vocabulary), np.int64).view(np.uint64))
+
+    table = word_lists(names).toArrow().combine_chunks()
     if not table.num_rows:
         raise ValueError("no labelled texts to learn from")
     lists = table["words"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
-    word = lists.flatten().to_numpy().view(np.uint64)
+    place = lists.flatten().to_numpy()
+    word = names[place] if len(names) else place.view(np.uint64)
     row = np.repeat(np.arange(table.num_rows), np.diff(lists.offsets.to_numpy()))
     fold = np.random.default_rng(seed).integers(0, folds, table.num_rows)
     models, earlier = [], np.zeros((table.num_rows, 0))
