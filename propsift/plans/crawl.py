@@ -85,7 +85,7 @@ def empty_run_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pg = pages(spark, tables_dir)
     cards = P.cards_from_pages(pg)
     hashed = admitted_cards(cards).select(
-        F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"),
+        F.expr(f"ingest_seq div {P.SEQ_PER_FETCH}").alias("fetch_id"),
         F.when(F.col("admitted"), F.col("property_hash")).alias("property_hash"),
     )
     return P.empty_run_cutoff(pg, hashed)
@@ -104,7 +104,7 @@ def crawl_run_summary(pg: DataFrame) -> DataFrame:
     """
     fetches = P.landed_pages(pg.select("fetch_id", "crawl_run", "city", F.col("html").isNull().alias("failed")))
     cards = admitted_cards(P.cards_from_pages(pg)).select(
-        F.floor(F.col("ingest_seq") / P.SEQ_PER_FETCH).cast("bigint").alias("fetch_id"),
+        F.expr(f"ingest_seq div {P.SEQ_PER_FETCH}").alias("fetch_id"),
         "admitted", F.when(F.col("admitted"), F.col("property_hash")).alias("hash"),
     )
     card_stats = cards.join(fetches.select("fetch_id", "crawl_run", "city"), "fetch_id").groupBy("crawl_run", "city").agg(

@@ -41,7 +41,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, columns:
     wanted = columns or schema.fieldNames()
     declared = {f.name: f.dataType for f in schema.fields}
     problems = []
-    for name in wanted:
+    for name in dict.fromkeys([*declared, *wanted]):
         if name not in stored:
             problems.append(f"missing column {name}")
         elif stored[name] != declared[name]:

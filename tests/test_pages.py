@@ -154,3 +154,10 @@ def test_crawl_run_summary(spark):
     assert (row.fetches, row.failed_fetches, row.pages_with_cards) == (3, 1, 2)
     assert row.cards == 2 * nested + 1
     assert (row.admitted, row.new_fingerprints) == (2, 1)
+
+
+def test_bare_less_than_keeps_its_blanks():
+    from propsift.functions.html_cards import extract_cards
+
+    page = '<div class="mb-srp__card"><h2> Price < 1 Cr <b> flat </b></h2></div>'
+    assert [c["title"] for c in extract_cards(page)] == ["Price < 1 Crflat"]
