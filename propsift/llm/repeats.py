@@ -35,7 +35,7 @@ PERIOD = 31
 COVER = np.array([1, 5, 11, 24, 25, 27])
 PACK_BYTES = 2 << 20
 BUCKET_BYTES = 32 << 20
-ROUNDS = 3
+ROUNDS = 2
 LAST = 2**63 - 1
 
 PACK = "pack long, ids binary, hashes binary, ends binary, data binary"
@@ -163,7 +163,8 @@ def ask(packs: DataFrame, keys_of: Callable, buckets: int, rounds: int, earlier_
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
-                    keys = np.unique(keys_of(batch, row) >> U64(dropped))
+                    keys = np.sort(keys_of(batch, row) >> U64(dropped))
+                    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
                     home = keys // U64(width) if buckets > 1 else np.zeros(len(keys), U64)
                     used, first = np.unique(home.astype(np.int64), return_index=True)
                     ends = [*first[1:], len(keys)]

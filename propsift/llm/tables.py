@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +31,10 @@ def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete shuffle files of finished steps before the next one.
 
     Spark removes them once the driver no longer refers to their plans, which
-    it only notices when memory is collected.
+    it only notices when memory is collected.  The first pass frees what Python
+    holds, the second what that held in turn.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
