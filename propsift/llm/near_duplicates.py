@@ -9,9 +9,12 @@ similarity of 0.8, 20 values differ on average; pairs beyond 27 are still met
 unless all chunks have two errors, a chance of 6 in a million.)
 
 Pairs are confirmed on the full sets.  To spare the pairs inside a group of
-copies, every class is first compared with one leader of its keys in each of a
-few rounds.  When these components are known, what remains are pairs of a key
-whose members lie in different components, and those are all compared.
+copies, every class is first compared with one hub only: of the leaders of its
+keys the one that shares most keys with others, which is the text closest to what
+the copies were made from.  Classes of a hub that are not linked with it are then
+compared with all others of that hub, block by block, and a block returns no more
+links than it has rows.  What remains are pairs of a key with different hubs and
+in different components, and those are all compared.
 
 Defined results for odd rows: null and empty texts, and texts without words,
 have an empty set and are linked with nothing; repeated rows are one class;
@@ -36,7 +39,8 @@ CHUNKS, CHUNK_VALUES = 14, 7
 VALUES = CHUNKS * CHUNK_VALUES
 #: Signatures of sets this similar or more practically never differ in more values.
 MOST_DIFFERENT = 44
-LEADER_ROUNDS = 2
+#: Shingles on one side of a block.
+BLOCK_SHINGLES = 1 << 19
 
 _SALT = np.random.default_rng(7).integers(1, 1 << 63, (2, VALUES), dtype=np.uint64) | U64(1)
 _WORDS = word_table(SPACES)
@@ -141,11 +145,8 @@ def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets share at least ``percent`` % of their union.
-
-    A pair's texts meet in one row; the smaller side of each join is the pairs.
-    """
+def full_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Rows (node, shingles): the full sets of all classes in ``pairs`` (a, b)."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     where = classes.join(needed, "node").select("node", F.col("at.doc_id").alias("_id"), F.col("at.text_hash").alias("_hash"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
@@ -158,7 +159,11 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
             packed = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], ["node", "shingles"])
 
-    full = stored(texts.select("node", "text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+    return stored(texts.select("node", "text").mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), "shingle-sets")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full sets share at least ``percent`` % of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,11 +178,64 @@ def confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
             yield batch.select(["a", "b"]).filter(pa.array(linked))
 
     return (
-        pairs.join(full.toDF("a", "left"), "a").join(full.toDF("b", "right"), "b")
+        pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
         .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
     )
 
 
+def block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links that connect the block's visitors with all its residents they are similar to.
+
+    A resident already connected through another one gets no link of its own.
+    """
+    visits = table["visits"].to_numpy()
+    nodes, roots = table["node"].to_numpy(), table["root"].to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), U64) for s in table["shingles"]]
+    home = np.flatnonzero(~visits)
+    found = []
+    if len(home):
+        labels, sizes = roots[home].copy(), np.array([len(sets[i]) for i in home])
+        every = np.concatenate([sets[i] for i in home])
+        first = np.append(0, np.cumsum(sizes)[:-1])
+        for i in np.flatnonzero(visits):
+            own = sets[i]
+            at = np.minimum(np.searchsorted(own, every), len(own) - 1)
+            shared = np.add.reduceat((own[at] == every).astype(np.int64), first)
+            near = np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared))
+            met, one = np.unique(labels[near], return_index=True)
+            found += [(nodes[i], nodes[home[near[k]]]) for k in one]
+            if len(met) > 1:
+                labels[np.isin(labels, met)] = met[0]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_within_hubs(near: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between classes of one hub, given pairs ``near`` (hub a, class b).
+
+    Classes connected with their hub are connected with each other.  The others
+    visit every block of their hub's classes.
+    """
+    sized = sets.select("node", F.expr("octet_length(shingles) div 8").alias("n"))
+    placed = with_roots(near.select(F.col("a").alias("hub"), F.col("b").alias("node")), roots, "node").join(sized, "node")
+    placed = with_roots(placed.withColumnRenamed("root", "own"), roots, "hub")
+    placed = placed.select("hub", "node", "n", F.col("own").alias("root"), (F.col("own") != F.col("root")).alias("apart"))
+
+    def blocks(size: F.Column) -> F.Column:
+        return F.ceil(F.sum(size) / BLOCK_SHINGLES).cast("int")
+
+    split = placed.groupBy("hub").agg(blocks(F.col("n")).alias("resident"), blocks(F.when(F.col("apart"), F.col("n"))).alias("visitor"))
+    placed = placed.join(split.where("visitor > 0"), "hub")
+
+    def spread(rows: DataFrame, own: str, other: str, visits: bool) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(own)).cast("int").alias(f"{own}_block")
+        every = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(f"{other}_block")
+        return rows.select("hub", "node", "root", F.lit(visits).alias("visits"), mine, every)
+
+    dealt = spread(placed, "resident", "visitor", False).unionByName(spread(placed.where("apart"), "visitor", "resident", True))
+    blocks_of_hubs = dealt.join(sets, "node").groupBy("hub", "resident_block", "visitor_block")
+    return blocks_of_hubs.applyInArrow(lambda t: block_links(t, percent), "a long, b long")
+
+
 def with_roots(rows: DataFrame, roots: DataFrame, node: str) -> DataFrame:
     """Add ``root``, the component of the column ``node``; its own one if unlinked."""
     return rows.join(roots.withColumnRenamed("node", node), node, "left").withColumn("root", F.coalesce("root", node))
@@ -201,26 +259,33 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     classes = stored(classes, "near-classes")
     keys = stored(chunk_keys(classes), "near-keys")
-    shared = stored(keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a < z"), "near-shared")
-    members = stored(keys.join(shared.select("key", "a"), "key"), "near-members")
-    roots = None
-    for turn in range(LEADER_ROUNDS):
-        apart = members.where("node <> a")
-        if roots is not None:
-            apart = with_roots(apart, roots, "node").withColumnRenamed("root", "own")
-            apart = with_roots(apart, roots, "a").where("own <> root")
-        # Another order of the leaders in each round, so that one bad choice is not repeated.
-        pick = F.struct(F.xxhash64("a", F.lit(turn)).alias("h"), "a") if turn else F.struct(F.col("a").alias("h"), "a")
-        pairs = apart.groupBy("node").agg(F.min(pick)["a"].alias("a")).select("a", F.col("node").alias("b"))
-        roots = grown(roots, confirmed(stored(plausible(pairs, classes), "near-leaders"), classes, docs, width, percent))
-
-    placed = with_roots(members.select("key", "node"), roots, "node")
-    split = placed.groupBy("key").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r < s").select("key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(keys.join(shared, "key"), "near-members")
+    crowds = members.groupBy("node").agg(F.sum("n").alias("crowd"))
+    leaders = members.join(crowds, "node").groupBy("key").agg(F.max(F.struct("crowd", "node")).alias("leader"))
+    hubs = stored(members.join(leaders, "key").groupBy("node").agg(F.max("leader").alias("hub")), "near-hubs")
+
+    near = hubs.where("hub.node <> node").select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
+    near = stored(plausible(near, classes), "near-hub-pairs")
+    sets = full_sets(near, classes, docs, width)
+    roots = grown(None, confirmed(near, sets, percent))
+    roots = grown(roots, links_within_hubs(near, roots, sets, percent))
+
+    # Classes unlike their hub stand for themselves, behind all hubs.
+    own = hubs.join(near.select(F.col("b").alias("node"), F.lit(True).alias("similar")), "node", "left").select(
+        "node", F.when(F.col("similar"), F.col("hub")).otherwise(F.struct(F.lit(0).cast("long").alias("crowd"), "node")).alias("hub")
+    )
+    placed = with_roots(members.select("key", "node").join(own, "node"), roots, "node")
+    split = placed.groupBy("key").agg(
+        F.min("root").alias("r"), F.max("root").alias("s"), F.min("hub").alias("g"), F.max("hub").alias("main")
+    ).where("r < s and g < main").select("key", "main")
     rest = placed.join(split, "key")
-    pairs = rest.toDF("key", "a", "root_a").join(rest.toDF("key", "b", "root_b"), "key").where("root_a < root_b")
-    more = stored(plausible(pairs.select("a", "b").distinct(), classes), "near-rest")
+    strays = rest.where("hub <> main").select("key", F.col("node").alias("x"), F.col("root").alias("root_x"), F.col("hub").alias("hub_x"))
+    pairs = strays.join(rest, "key").where("root <> root_x and hub <> hub_x")
+    pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    more = stored(plausible(pairs, classes), "near-rest")
     if not more.isEmpty():
-        roots = grown(roots, confirmed(more, classes, docs, width, percent))
+        roots = grown(roots, confirmed(more, full_sets(more, classes, docs, width), percent))
 
     named = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))

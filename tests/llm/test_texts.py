@@ -36,20 +36,46 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, DOCS).repartition(3)
 
 
-def test_near_duplicates_equal_pairwise_comparison(docs, rows):
+def compare_all_pairs(rows):
+    """doc_id, set size and component of every row, from comparing all pairs."""
+
     def shingles(text):
         own = re.findall("[^\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         return frozenset(zip(own, own[1:], strict=False)) if len(own) > 1 else frozenset(own)
 
     sets = [shingles(r[1]) for r in rows]
-    name = [r[0] for r in rows]
-    for _ in rows:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets):
-                if a and b and 100 * len(a & b) >= 80 * len(a | b):
-                    name[i] = name[j] = min(name[i], name[j])
-    expected = sorted(zip([r[0] for r in rows], map(len, sets), name, strict=True))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if a and b and 100 * len(a & b) >= 80 * len(a | b)]
+    name, before = [r[0] for r in rows], None
+    while name != before:
+        before = list(name)
+        for i, j in links:
+            name[i] = name[j] = min(name[i], name[j])
+    return sorted(zip([r[0] for r in rows], map(len, sets), name, strict=True))
+
+
+def test_near_duplicates_equal_pairwise_comparison(docs, rows):
     found = near_duplicates.group_near_duplicates(docs, width=2).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == compare_all_pairs(rows)
+
+
+def test_near_duplicates_in_a_group_of_uneven_copies(spark, monkeypatch):
+    """Copies made up for the test: some too far from the original, but linked with each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 900)
+    rng = random.Random(11)
+    base = words(rng, 150).split()
+
+    def changed(text, n):
+        text = list(text)
+        for at in rng.sample(range(len(text)), n):
+            text[at] = f"new{rng.random()}"
+        return text
+
+    far = changed(base, 24)
+    copies = [changed(base, rng.choice([1, 3, 6, 12, 20, 26])) for _ in range(60)] + [changed(far, rng.choice([1, 4, 9])) for _ in range(12)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(copies)]
+    expected = compare_all_pairs(rows)
+    assert len({c for _, _, c in expected}) > 2
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
