@@ -39,6 +39,8 @@ CHUNKS, CHUNK_VALUES = 14, 7
 VALUES = CHUNKS * CHUNK_VALUES
 #: Signatures of sets this similar or more practically never differ in more values.
 MOST_DIFFERENT = 44
+#: Of two signatures' lowest bits no more differ than values do, and half as many on average.
+MOST_DIFFERENT_BITS = 27
 #: Shingles on one side of a block.
 BLOCK_SHINGLES = 1 << 19
 
@@ -77,6 +79,13 @@ def signatures(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def lowest_bits(signed: np.ndarray) -> np.ndarray:
+    """The lowest bit of every value of the signatures, packed in two long integers a row."""
+    bits = np.zeros((len(signed), 128), np.uint8)
+    bits[:, :VALUES] = signed & 1
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def describe(docs: DataFrame, width: int) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): set size, id of the set (null if empty), signature."""
 
@@ -127,6 +136,18 @@ def chunk_keys(classes: DataFrame) -> DataFrame:
     return classes.select("node", "signature").mapInArrow(run, "key long, node long")
 
 
+def with_lowest_bits(classes: DataFrame) -> DataFrame:
+    """Rows (node, low, high): each signature's lowest bits, for tests inside a join."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
+            low, high = lowest_bits(signed).T
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(low), pa.array(high)], ["node", "low", "high"])
+
+    return classes.select("node", "signature").mapInArrow(run, "node long, low long, high long")
+
+
 def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """Pairs (a, b) whose signatures differ in few enough values."""
 
@@ -279,10 +300,11 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     split = placed.groupBy("key").agg(
         F.min("root").alias("r"), F.max("root").alias("s"), F.min("hub").alias("g"), F.max("hub").alias("main")
     ).where("r < s and g < main").select("key", "main")
-    rest = placed.join(split, "key")
-    strays = rest.where("hub <> main").select("key", F.col("node").alias("x"), F.col("root").alias("root_x"), F.col("hub").alias("hub_x"))
-    pairs = strays.join(rest, "key").where("root <> root_x and hub <> hub_x")
-    pairs = pairs.select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
+    rest = placed.join(split, "key").join(with_lowest_bits(classes), "node")
+    strays = rest.where("hub <> main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "hub", "low", "high")])
+    differing = F.bit_count(F.col("low").bitwiseXOR(F.col("low_x"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_x")))
+    pairs = strays.join(rest, "key").where("root <> root_x and hub <> hub_x").where(differing <= MOST_DIFFERENT_BITS)
+    pairs = pairs.select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b")).distinct()
     more = stored(plausible(pairs, classes), "near-rest")
     if not more.isEmpty():
         roots = grown(roots, confirmed(more, full_sets(more, classes, docs, width), percent))
