@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsift.llm.bytetext import SPACES, U64, find_words, in_slices, mix, read_texts, span_hash, word_table
@@ -115,7 +115,10 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
 
 
 def chunk_keys(classes: DataFrame) -> DataFrame:
-    """Rows (key, node): every chunk of a signature with each value left out in turn."""
+    """Rows (key, node): every chunk of a signature with each value left out in turn.
+
+    The last seven bits of a key say which chunk and which value.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +131,8 @@ def chunk_keys(classes: DataFrame) -> DataFrame:
                 key = np.broadcast_to(key, (n, CHUNKS))
                 for value in range(CHUNK_VALUES - 1):
                     key = mix(key * _ODD + kept[:, :, value])
-                keys.append(key)
+                slot = np.arange(CHUNKS, dtype=U64) * U64(CHUNK_VALUES) + U64(left_out)
+                keys.append(key & ~U64(127) | slot)
             every = np.stack(keys, axis=2).reshape(-1)
             node = np.repeat(batch.column("node").to_numpy(), CHUNKS * CHUNK_VALUES)
             yield pa.RecordBatch.from_arrays([pa.array(every.view(np.int64)), pa.array(node)], ["key", "node"])
@@ -137,15 +141,30 @@ def chunk_keys(classes: DataFrame) -> DataFrame:
 
 
 def with_lowest_bits(classes: DataFrame) -> DataFrame:
-    """Rows (node, low, high): each signature's lowest bits, for tests inside a join."""
+    """Rows (node, signature, low, high): signatures and their lowest bits, for tests inside a join."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, VALUES)
             low, high = lowest_bits(signed).T
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(low), pa.array(high)], ["node", "low", "high"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(low), pa.array(high)], ["node", "signature", "low", "high"])
+
+    return classes.select("node", "signature").mapInArrow(run, "node long, signature binary, low long, high long")
 
-    return classes.select("node", "signature").mapInArrow(run, "node long, low long, high long")
+
+def first_meeting(key: Column, left: Column, right: Column) -> Column:
+    """Whether two signatures that share ``key`` meet here first.
+
+    Those with equal chunks share every key of these chunks and count at the first
+    of them.  Others share one key of each chunk with a single error.
+    """
+    size = 2 * CHUNK_VALUES
+    equal = [
+        F.when(F.substring(left, 1 + size * c, size) == F.substring(right, 1 + size * c, size), F.lit(c * CHUNK_VALUES))
+        for c in range(CHUNKS)
+    ]
+    here = key.bitwiseAND(F.lit(127))
+    return F.coalesce(*equal, here) == here
 
 
 def plausible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -301,9 +320,10 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         F.min("root").alias("r"), F.max("root").alias("s"), F.min("hub").alias("g"), F.max("hub").alias("main")
     ).where("r < s and g < main").select("key", "main")
     rest = placed.join(split, "key").join(with_lowest_bits(classes), "node")
-    strays = rest.where("hub <> main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "hub", "low", "high")])
+    strays = rest.where("hub <> main").select("key", *[F.col(c).alias(f"{c}_x") for c in ("node", "root", "hub", "signature", "low", "high")])
     differing = F.bit_count(F.col("low").bitwiseXOR(F.col("low_x"))) + F.bit_count(F.col("high").bitwiseXOR(F.col("high_x")))
-    pairs = strays.join(rest, "key").where("root <> root_x and hub <> hub_x").where(differing <= MOST_DIFFERENT_BITS)
+    pairs = strays.join(rest, "key").where("root <> root_x and hub <> hub_x and (hub = main or node_x < node)").where(differing <= MOST_DIFFERENT_BITS)
+    pairs = pairs.where(first_meeting(F.col("key"), F.col("signature"), F.col("signature_x")))
     pairs = pairs.select(F.least("node_x", "node").alias("a"), F.greatest("node_x", "node").alias("b")).distinct()
     more = stored(plausible(pairs, classes), "near-rest")
     if not more.isEmpty():
