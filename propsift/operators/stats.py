@@ -296,10 +296,10 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
     st = vals.agg(
         F.count(F.lit(1)).alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"),
-        F.stddev_samp("x").alias("sd"), F.count_distinct("x").alias("nd"),
+        F.stddev_samp("x").alias("sd"),
     ).first()
     schema = "j int, x double, density double"
-    if not st.n or st.nd < 2:
+    if not st.n or st.lo == st.hi:
         return spark.createDataFrame([], schema)
     n, lo, hi, sd = st.n, st.lo, st.hi, st.sd
     h = sd * n ** (-0.2)
@@ -340,28 +340,17 @@ def capped_sample(df: DataFrame, group: str, cap: int, seed: int, cols: list[str
     about cap + margin rows per group whatever its size.  Whenever at least
     ``cap`` rows of a group pass, the cap smallest among them are the cap
     smallest overall, so the result is exact; the rare group that falls
-    short is ranked from all its rows.
+    short is ranked from all its rows.  Rows without a group form one of their own.
     """
     u = _uniform(F.lit(seed), *[F.col(c) for c in key_cols])
     margin = 8 * math.sqrt(cap) + 64
     sized = df.withColumn("_u", u)
-    counts = sized.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    with_n = sized.join(counts, on=group, how="inner")
-    kept = with_n.where(F.col("_u") < F.least(F.lit(1.0), F.lit(cap + margin) / F.col("_n")))
-    order = [F.col("_u")] + [F.col(c) for c in key_cols]
-
-    def ranked(rows: DataFrame) -> DataFrame:
-        w = Window.partitionBy(group).orderBy(*order)
-        return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap)
-
-    short = (
-        kept.groupBy(group).agg(F.count(F.lit(1)).alias("_k"), F.first("_n").alias("_n"))
-        .where(F.col("_k") < F.least(F.lit(cap), F.col("_n")))
-        .select(group)
-        .collect()
-    )
-    out = ranked(kept)
-    if short:
-        missing = [r[group] for r in short]
-        out = out.where(~F.col(group).isin(missing)).unionByName(ranked(with_n.where(F.col(group).isin(missing))))
-    return out.select(*cols)
+    sizes = sized.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
+    share = F.least(F.lit(1.0), F.lit(cap + margin) / F.col("_n"))
+    same = F.col(group).eqNullSafe(F.col("_g"))
+    passing = sized.join(sizes, same).groupBy("_g").agg(F.first("_n").alias("_n"), F.count_if(F.col("_u") < share).alias("_k"))
+    enough = F.col("_k") >= F.least(F.lit(cap), F.col("_n"))
+    limits = passing.select("_g", F.when(enough, share).otherwise(F.lit(1.0)).alias("_limit"))
+    kept = sized.join(limits, same).where(F.col("_u") < F.col("_limit"))
+    w = Window.partitionBy(group).orderBy("_u", *key_cols)
+    return kept.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).select(*cols)

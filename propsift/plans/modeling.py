@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from propsift.operators import features as FE
 from propsift.operators import metrics as ME
 from propsift.operators import models as MO
-from propsift.plans.common import one_per_seq, processed
+from propsift.plans.common import one_per_seq, processed, stored_lookup
 from propsift.plans.market import density_sql, histogram_sql
 from propsift.session import new_work_dir
 
@@ -136,7 +136,7 @@ def holdout_split_job(spark: SparkSession, tables_dir: str, seed: int = 42, test
 
 def target_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = processed(spark, tables_dir, ["ingest_seq", "sector", "price_per_sqft"])
-    rates = FE.sector_rates(p)
+    rates = stored_lookup(FE.sector_rates(p), "sector-rates")
     return one_per_seq(FE.attach_sector_rate(p.select("ingest_seq", "sector"), rates)).select(
         "ingest_seq", "sector", "sector_avg_rate"
     )
@@ -147,7 +147,7 @@ def target_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_form_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """price and area x sector median rate (rates fitted on all rows)."""
     p = processed(spark, tables_dir, ["ingest_seq", "price", "area", "sector", "price_per_sqft"])
-    rated = FE.attach_sector_rate(p, FE.sector_rates(p))
+    rated = FE.attach_sector_rate(p, stored_lookup(FE.sector_rates(p), "sector-rates"))
     return rated.select("ingest_seq", "price", (F.col("area") * F.col("sector_avg_rate")).alias("predicted"))
 
 
@@ -199,7 +199,7 @@ class ModelRun:
 
     def engineered(self):
         params = MO.ENGINEERED.with_trees(self.trees)
-        rates = FE.sector_rates(self.train).persist()
+        rates = stored_lookup(FE.sector_rates(self.train), "sector-rates")
         model = MO.fit(MO.engineered_frame(self.train, self.dictionary, rates), MO.ENGINEERED_FEATURES, params)
         MO.SavedModel(os.path.join(self.out_dir, "engineered")).save(model, self.dictionary, rates)
         return model, MO.predict(model, MO.engineered_frame(self.test, self.dictionary, rates))

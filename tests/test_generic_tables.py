@@ -32,6 +32,14 @@ def test_first_seen_on_documents(spark, small_dir):
     assert {r.key: r.doc_id for r in again.collect()} == {k: v[0] for k, v in got.items()}
 
 
+def test_first_seen_without_counts_takes_one_shuffle(spark):
+    rows = [("a", 3, "x"), ("a", 1, "y"), ("a", 1, "y"), (None, 0, "z"), ("b", 2, None)]
+    df = spark.createDataFrame(rows, "key string, seq int, v string")
+    got = first_seen(df, key="key", order="seq", count_copies=False)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(tuple(r) for r in got.collect()) == [("a", 1, "y"), ("b", 2, None)]
+
+
 def test_anti_join_on_documents(spark, small_dir):
     docs = table(spark, small_dir, "documents").select(F.md5("text").alias("key"), "doc_id")
     history = docs.where(F.col("doc_id") % 2 == 0)

@@ -171,6 +171,7 @@ def test_bootstrap_interval_brackets_median(spark):
 def test_capped_sample_exact_top_hashes(spark):
     rows = [("hot", i, float(i)) for i in range(20000)] + [("cold", i, float(i)) for i in range(30)]
     rows += [("hot", 5, 5.0)]  # a repeated row is a separate candidate
+    rows += [(None, i, float(i)) for i in range(60)]
     df = spark.createDataFrame(rows, "city string, ingest_seq long, area double").repartition(6)
     got = S.capped_sample(df, "city", 50, 3, ["city", "ingest_seq"], ["ingest_seq"]).collect()
     ranked = (df.withColumn("u", S._uniform(F.lit(3), F.col("ingest_seq")))
@@ -180,7 +181,7 @@ def test_capped_sample_exact_top_hashes(spark):
         want.setdefault(r.city, [])
         if len(want[r.city]) < 50:
             want[r.city].append(r.ingest_seq)
-    assert sorted((r.city, r.ingest_seq) for r in got) == sorted((c, s) for c, v in want.items() for s in v)
+    assert sorted((r.city or "", r.ingest_seq) for r in got) == sorted((c or "", s) for c, v in want.items() for s in v)
 
 
 def test_written_zone_reports_match_one_pass_reports(spark, mid_dir):
