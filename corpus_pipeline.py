@@ -43,7 +43,7 @@ def matched(docs: DataFrame, found: DataFrame) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates."""
     found = stored(group_near_duplicates(docs), "copies")
-    grouped = found.where("n_shingles > 0").groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
+    grouped = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
     alone = found.where("n_shingles = 0").select("doc_id", "text_hash")
     return matched(docs, grouped.select("one.*").unionByName(alone)).select("row.*")
 

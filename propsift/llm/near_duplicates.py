@@ -291,7 +291,9 @@ def grown(roots: DataFrame | None, links: DataFrame) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Link texts of ``docs`` (doc_id, text) and name each one's component.
 
-    Returns doc_id, text_hash, n_shingles and component_id per row.
+    Returns doc_id, text_hash, n_shingles, component_id and component per row.
+    ``component_id`` is the smallest id of a component, so components share it where
+    ids are null or repeated; ``component`` is its own for each, null for empty sets.
     """
     described = stored(describe(docs, width), "near-described")
     classes = described.where("node is not null").groupBy("node").agg(
@@ -331,9 +333,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     named = classes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = described.join(named.join(names, "root").select("node", "component_id"), "node", "left")
+    found = described.join(named.join(names, "root").select("node", "component_id", F.col("root").alias("component")), "node", "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), "component")
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

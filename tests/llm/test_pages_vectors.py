@@ -90,3 +90,13 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, tmp_path):
     ids = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     clean = {i for i in range(200) if i % 4}
     assert len(ids) == len(set(ids)) and set(ids) <= clean and len(ids) > 0.9 * len(clean)
+
+
+def test_one_copy_of_every_text_stays_under_null_and_equal_ids(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(8)
+    texts = [" ".join("".join(rng.choice("abcdefg") for _ in range(5)) for _ in range(40)) for _ in range(12)]
+    rows = [(None if i < 6 else 7, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows + [(None, texts[0]), (9, texts[8] + " more")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)
