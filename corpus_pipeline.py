@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsift.llm.contamination import find_contamination
-from propsift.llm.mixing import mix_sources
+from propsift.llm.mixing import mix_sources, text_of_spans
 from propsift.llm.near_duplicates import group_near_duplicates
 from propsift.llm.repeats import remove_repeats
 from propsift.llm.tables import read_table, stored
@@ -73,9 +73,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents of the mix, with the words taken from each in ``taken``."""
+    """Documents of the mix with the text it takes from each, ``taken`` words, repeats included."""
     mixed = mix_sources(docs, whole_rows=True).where("taken > 0")
-    return mixed.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "taken"], "taken")
+    mixed = mixed.select("row", "taken", text_of_spans(F.col("row.text"), F.col("size"), F.col("spans")).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "taken"], "taken")
 
 
 STAGES = [

@@ -9,6 +9,9 @@ stream that is cut into blocks of ``block_words`` words, and highest quotients
 its shards contributes.  Every block is repeated equally often, and a seeded
 even spread picks the blocks taken once more.
 
+The blocks of a document only say how many words it gives.  To keep its text
+readable they are taken as whole copies and one connected passage, ``spans``.
+
 All steps are DataFrame expressions.  Defined results for odd rows: a null or
 empty text has size 0 and takes 0; a null source is a source of its own, ranked
 last; equal rows are mixed like different ones; an empty table gives no rows.
@@ -138,8 +141,8 @@ def mix_sources(
     """Decide how many words the mix takes from every document.
 
     ``docs`` has doc_id, source and text.  Returns doc_id, source, size,
-    source_size, target and taken per row, and with ``whole_rows`` also ``row``,
-    a struct of all columns of ``docs``.
+    source_size, target, taken and spans (see ``chosen_spans``) per row, and with
+    ``whole_rows`` also ``row``, a struct of all columns of ``docs``.
     """
     rows = [F.struct("*").alias("row")] if whole_rows else []
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *rows), "mix-sizes")
@@ -155,8 +158,8 @@ def mix_sources(
     ).join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slot") == F.col("_slot")))
     return laid.select(
         "doc_id", "source", "size", "source_size", "target", taken_words(block_words).alias("taken"),
-        *(["row"] if whole_rows else []),
-    )
+        "slot_order", *(["row"] if whole_rows else []),
+    ).withColumn("spans", chosen_spans()).drop("slot_order")
 
 
 def taken_words(block_words: int) -> Column:
@@ -177,6 +180,33 @@ def taken_words(block_words: int) -> Column:
     return repeats * F.col("size") + F.aggregate(touched, F.lit(0).cast("long"), add)
 
 
+def chosen_spans() -> Column:
+    """Word spans (first, last, times) that make up ``taken``; ``last`` is not included.
+
+    The whole document as often as it fits, then a passage with a seeded start.
+    """
+    times = F.floor(F.try_divide(F.col("taken"), F.col("size")))
+    rest = F.col("taken") - times * F.col("size")
+    first = F.pmod(F.xxhash64("slot_order"), F.col("size") - rest + 1)
+
+    def span(start: Column, stop: Column, repeats: Column) -> Column:
+        return F.struct(start.cast("long").alias("first"), stop.cast("long").alias("last"), repeats.cast("long").alias("times"))
+
+    both = F.array(span(F.lit(0), F.col("size"), times), span(first, first + rest, F.when(rest > 0, 1).otherwise(0)))
+    return F.filter(both, lambda s: s["times"] > 0)
+
+
+def text_of_spans(text: Column, size: Column, spans: Column) -> Column:
+    """The text of ``spans``, repeats included, with an empty line between two of them."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+
+    def written(span: Column) -> Column:
+        passage = F.trim(F.array_join(F.slice(pieces, (span["first"] + 1).cast("int"), (span["last"] - span["first"]).cast("int")), ""), F.lit(" \t\n\r\x0b\f"))
+        return F.when(span["last"] - span["first"] == size, F.array_repeat(text, span["times"].cast("int"))).otherwise(F.array(passage))
+
+    return F.array_join(F.flatten(F.transform(spans, written)), "\n\n")
+
+
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words the mix takes from every document of the corpus."""
     docs = read_table(spark, tables_dir, "documents", "doc_id", "source", "text")

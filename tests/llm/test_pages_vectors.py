@@ -100,3 +100,22 @@ def test_one_copy_of_every_text_stays_under_null_and_equal_ids(spark, tmp_path):
     docs = spark.createDataFrame(rows + [(None, texts[0]), (9, texts[8] + " more")], "doc_id long, text string")
     kept = corpus_pipeline.keep_one_copy(spark, docs, str(tmp_path)).collect()
     assert sorted(r.text for r in kept) == sorted(texts)
+
+
+def test_text_of_the_mix_meets_the_targets(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    rng = random.Random(9)
+    texts = {i: "".join(f"{i}w{k}" + rng.choice([" ", "\n", "  "]) for k in range(rng.randint(1, 300))) for i in range(300)}
+    docs = spark.createDataFrame([(i, t, "abc"[max(0, i % 10 - 7)], len(t)) for i, t in texts.items()], "doc_id long, text string, source string, n_chars long")
+    found = corpus_pipeline.mix(spark, docs, str(tmp_path)).collect()
+    words = dict.fromkeys("abc", 0)
+    for r in found:
+        own, given = texts[r.doc_id].split(), r.text.split()
+        words[r.source] += len(given)
+        copies = len(given) // len(own)
+        passage = given[copies * len(own) :]
+        start = own.index(passage[0]) if passage else 0
+        assert given == own * copies + own[start : start + len(passage)]
+        assert len(given) == r.taken and r.n_chars == len(r.text)
+    targets = {r.source: r.target for r in corpus_pipeline.mix_sources(docs).collect()}
+    assert all(abs(words[s] - targets[s]) <= 40 for s in words), (words, targets)
