@@ -10,9 +10,11 @@ articles even where a single page has more advert than article.
 
 Every task aligns its own pages first and sends one wrapper per host on, so a
 host with a third of all pages moves no more rows than others.  Wrappers that
-grow beyond ``MOST_SLOTS`` slots lose their rarest optional ones; text is never
-lost by that, since pages that do not fit a wrapper give all text outside menus,
-adverts and the like.  Defined results for odd rows: a null or empty page has an
+grow beyond ``MOST_SLOTS`` slots lose their rarest optional ones.
+
+Menus, footers and the like are left out.  Forms, and elements whose class or id
+only sounds like an advert or a sidebar, are left out unless they hold most of the
+host's text: then they are the layout around the articles.  Defined results for odd rows: a null or empty page has an
 empty text; pages without a host share one wrapper; repeated rows are extracted
 alike; an empty table gives no rows.
 """
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
 import pyarrow as pa
@@ -53,7 +55,7 @@ INLINE = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next block starts, closed or not.
 LOOSE = frozenset("p li dt dd tr td th option h1 h2 h3 h4 h5 h6".split())
-SIDE_ELEMENTS = frozenset("nav footer aside form button menu dialog head".split())
+SIDE_ELEMENTS = frozenset("nav footer aside button menu dialog head".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog form menu menubar".split())
 #: Words in a class or id that mark an element as no part of the article.
 SIDE_WORDS = frozenset(
@@ -62,11 +64,20 @@ SIDE_WORDS = frozenset(
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 MAIN_ELEMENTS = frozenset(["article", "main"])
+#: Elements that no class or id puts beside the article.
+NEVER_SIDE = MAIN_ELEMENTS | {"html", "body", "h1"}
+#: Words that name a part of the article itself when inside it.
+HEADING_WORDS = frozenset(["header", "masthead"])
 
 
 def element_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, bool]:
-    """Name of an element in slot paths, and whether it is beside the article."""
+    """Name of an element in slot paths, and whether it may be beside the article.
+
+    Names of elements that are beside it start with ``!``, of those that only seem so with ``~``.
+    """
     named, side = "", tag in SIDE_ELEMENTS or (tag == "header" and not inside_main)
+    seems = "." if tag == "form" else ""
+    listed = SIDE_WORDS - HEADING_WORDS if inside_main else SIDE_WORDS
     for kind, *values in NAMED.findall(attributes) if attributes else ():
         value = "".join(values).lower()
         words = re.split(r"[^a-z0-9]+", value)
@@ -76,11 +87,22 @@ def element_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, boo
         elif kind == "role":
             side |= value in SIDE_ROLES
         else:
-            side |= tag not in ("html", "body") and not SIDE_WORDS.isdisjoint(words)
+            if tag not in NEVER_SIDE and not listed.isdisjoint(words):
+                # Words with digits are often numbers of a single page or element.
+                seems = "." + "-".join(w for w in words if w.isalpha())
             named = named or "." + re.sub(r"[0-9]+|[\s/]+", "-", value)
+    if seems and not side:
+        return "~" + tag + seems, True
     return ("!" if side else "") + tag + named, side
 
 
+def is_text(slot: str, around: Collection[str] = ()) -> bool:
+    """Whether a slot is no part of a menu, advert or the like; ``around`` has elements that only seem so."""
+    path, block = slot.split(" ")
+    marked = [n for n in path.split("/") if n[:1] in ("!", "~")]
+    return all(n[0] == "~" and (block == "h1" or n in around) for n in marked)
+
+
 def text_slots(page: str) -> list[tuple[str, str]]:
     """The page's texts in order, one per block: (path of elements, text)."""
     slots: list[tuple[str, str]] = []
@@ -176,9 +198,33 @@ class Wrapper:
         """Readable form: ``path+`` repeats, ``path?`` is optional."""
         return " ; ".join(p + "+" * many + "?" * (pages < self.pages) for p, many, pages, _ in self.slots)
 
+    def around(self) -> list[str]:
+        """Elements that seem to be beside the articles but hold most of the host's text.
+
+        Where articles stand outside such an element, long comments could be most
+        of the text too, so it has to hold nearly all.
+        """
+        held: dict[str, int] = {}
+        encloses: set[str] = set()
+        total, outside = 0, False
+        for slot, _, _, characters in self.slots:
+            path, block = slot.split(" ")
+            names = path.split("/")
+            if any(n.startswith("!") for n in names):
+                continue
+            total += characters
+            seeming = [i for i, n in enumerate(names) if n.startswith("~")]
+            main = [i for i, n in enumerate(names) if n.split(".")[0] in MAIN_ELEMENTS]
+            outside |= bool(main) and not seeming
+            for name in {names[i] for i in seeming}:
+                held[name] = held.get(name, 0) + characters
+            encloses |= {names[i] for i in seeming if block == "h1" or (main and main[-1] > i)}
+        return sorted(n for n, c in held.items() if c > (0.5 if n in encloses or not outside else 0.9) * total)
+
     def main_element(self) -> str:
         """Path of the element that holds the articles; empty for the whole page."""
-        texts = [(s[0].split(" ")[0].split("/"), s[3]) for s in self.slots if "!" not in s[0]]
+        around = self.around()
+        texts = [(s[0].split(" ")[0].split("/"), s[3]) for s in self.slots if is_text(s[0], around)]
         chosen: list[str] = []
         while True:
             depth, inner = len(chosen), {}
@@ -259,20 +305,21 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def main_elements(wrappers: DataFrame) -> DataFrame:
-    """host, main (path of the element with the articles) and the expression."""
+    """host, main (path of the element with the articles), the expression and around."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [Wrapper([[s[n] for n in SLOT.names] for s in r["slots"]], r["pages"]) for r in batch.to_pylist()]
             texts = [pa.array([f(w) for w in own], pa.string()) for f in (Wrapper.main_element, Wrapper.expression)]
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *texts], ["host", "main", "expression"])
+            around = pa.array([w.around() for w in own], pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *texts, around], ["host", "main", "expression", "around"])
 
-    return wrappers.mapInArrow(run, "host string, main string, expression string")
+    return wrappers.mapInArrow(run, "host string, main string, expression string, around array<string>")
 
 
-def article_text(page: str, main: str) -> str:
+def article_text(page: str, main: str, around: Collection[str] = ()) -> str:
     """Texts of the page inside ``main`` and outside menus, adverts and the like."""
-    own = [(path.split(" ")[0], text) for path, text in text_slots(page) if "!" not in path]
+    own = [(path.split(" ")[0], text) for path, text in text_slots(page) if is_text(path, around)]
     inside = [text for path, text in own if not main or path == main or path.startswith(main + "/")]
     return " ".join(inside or [text for _, text in own])
 
@@ -280,16 +327,16 @@ def article_text(page: str, main: str) -> str:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (page_id, url, html): page_id, url and text."""
     pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    found = stored(main_elements(infer_wrappers(pages)), "page-wrappers").select(F.col("host").alias("_host"), "main")
+    found = stored(main_elements(infer_wrappers(pages)), "page-wrappers").select(F.col("host").alias("_host"), "main", "around")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "html", 8 << 20):
-            rows = zip(batch.column("html"), batch.column("main").to_pylist(), strict=True)
-            texts = [article_text(page.as_py() or "", main or "") for page, main in rows]
+            rows = zip(batch.column("html"), batch.column("main").to_pylist(), batch.column("around").to_pylist(), strict=True)
+            texts = [article_text(page.as_py() or "", main or "", around or ()) for page, main, around in rows]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    fitted = pages.join(found, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "main")
+    fitted = pages.join(found, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "main", "around")
     return fitted.mapInArrow(run, f"page_id {kind}, url string, text string")
 
 

@@ -119,3 +119,22 @@ def test_text_of_the_mix_meets_the_targets(spark, tmp_path):
         assert len(given) == r.taken and r.n_chars == len(r.text)
     targets = {r.source: r.target for r in corpus_pipeline.mix_sources(docs).collect()}
     assert all(abs(words[s] - targets[s]) <= 40 for s in words), (words, targets)
+
+
+def article_texts(pages):
+    known = wrappers.Wrapper.of_page(wrappers.text_slots(pages[0]))
+    for page in pages[1:]:
+        known.align(wrappers.Wrapper.of_page(wrappers.text_slots(page)))
+    return [wrappers.article_text(p, known.main_element(), known.around()) for p in pages]
+
+
+@pytest.mark.parametrize("layout", ["div class='content no-sidebar'", "div class='elementor-widget'", "form id=aspnetForm"])
+def test_layout_around_the_article_is_no_sidebar(layout):
+    page = "<body><nav>Home</nav><{}><h1>Title {}</h1><p>{}</p><div class=sidebar>Other</div></{}></body>"
+    pages = [page.format(layout, i, "text " * 20, layout.split()[0]) for i in range(3)]
+    assert article_texts(pages) == [f"Title {i} " + ("text " * 20).strip() for i in range(3)]
+
+
+def test_comments_longer_than_the_article_stay_out():
+    page = f"<body><article><header class=article-header><h1>T</h1></header><p>{'Text ' * 5}</article><div class=comments>{'Nice. ' * 9}</div></body>"
+    assert article_texts([page, page]) == ["T Text Text Text Text Text"] * 2
