@@ -9,8 +9,9 @@ their text on the way, so the finished wrapper tells which element holds a host'
 articles even where a single page has more advert than article.
 
 Every task aligns its own pages first and sends one wrapper per host on, so a
-host with a third of all pages moves no more rows than others.  Wrappers that
-grow beyond ``MOST_SLOTS`` slots lose their rarest optional ones.
+host with a third of all pages moves no more rows than others.  In wrappers that
+grow beyond ``MOST_SLOTS`` slots the rarest ones are folded into the elements
+around them, so every text of a host still counts.
 
 Menus, footers and the like are left out.  Forms, and elements whose class or id
 only sounds like an advert or a sidebar, are left out unless they hold most of the
@@ -68,6 +69,8 @@ MAIN_ELEMENTS = frozenset(["article", "main"])
 NEVER_SIDE = MAIN_ELEMENTS | {"html", "body", "h1"}
 #: Words that name a part of the article itself when inside it.
 HEADING_WORDS = frozenset(["header", "masthead"])
+#: Block of slots that stand for several rare ones.
+FOLDED = "*"
 
 
 def element_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, bool]:
@@ -190,8 +193,7 @@ class Wrapper:
                 else:
                     merged += part
         if len(merged) > MOST_SLOTS:
-            least = sorted((s[2] for s in merged), reverse=True)[MOST_SLOTS // 2]
-            merged = [s for s in merged if s[2] > least] or merged[:MOST_SLOTS]
+            merged = folded(merged, self.pages)
         self.slots = merged
 
     def expression(self) -> str:
@@ -246,6 +248,29 @@ def joined(a: list, b: list) -> list:
     return [a[0], a[1] or b[1], a[2] + b[2], a[3] + b[3]]
 
 
+def folded(slots: list[list], pages: int) -> list[list]:
+    """The most common slots; the others add up in the nearest element that holds one of these."""
+    least = sorted((s[2] for s in slots), reverse=True)[MOST_SLOTS // 2]
+    common = [s[2] > least and not s[0].endswith(FOLDED) for s in slots]
+    if not any(common):
+        common = [i < MOST_SLOTS // 2 and not s[0].endswith(FOLDED) for i, s in enumerate(slots)]
+    kept = [s for s, c in zip(slots, common, strict=True) if c]
+    known = {()}
+    for path in {s[0].split(" ")[0] for s in kept}:
+        names = path.split("/")
+        known |= {tuple(names[:n]) for n in range(1, len(names) + 1)}
+    rest: dict[str, list] = {}
+    for (path, _), (_, _, own, characters) in ((s[0].split(" "), s) for s, c in zip(slots, common, strict=True) if not c):
+        names = path.split("/")
+        depth = next(n for n in range(len(names), -1, -1) if tuple(names[:n]) in known)
+        # A text beside the article stays so.
+        mark = next((n for n in names[depth:] if n[:1] in ("!", "~")), None)
+        parent = "/".join(names[:depth] + ([mark] if mark else []))
+        one = rest.setdefault(parent, [f"{parent} {FOLDED}", True, 0, 0])
+        one[2], one[3] = min(pages, one[2] + own), one[3] + characters
+    return kept + [rest[p] for p in sorted(rest)]
+
+
 def fold_tail(slots: list[list]) -> None:
     """Where the last slots repeat those before them, keep one repeated group."""
     for size in range(1, min(LONGEST_GROUP, len(slots) // 2) + 1):

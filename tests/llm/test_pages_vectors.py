@@ -128,6 +128,13 @@ def article_texts(pages):
     return [wrappers.article_text(p, known.main_element(), known.around()) for p in pages]
 
 
+def test_articles_in_elements_of_their_own_outweigh_a_shared_line(monkeypatch):
+    monkeypatch.setattr(wrappers, "MOST_SLOTS", 20)
+    name = lambda i: chr(97 + i // 26) + chr(97 + i % 26)
+    pages = [f"<body><div class=by>By us</div><article id={name(i)}><h2>T{i}</h2><p>{'long text ' * 9}{i}</article></body>" for i in range(60)]
+    assert all(f"long text {i}" in text for i, text in enumerate(article_texts(pages)))
+
+
 @pytest.mark.parametrize("layout", ["div class='content no-sidebar'", "div class='elementor-widget'", "form id=aspnetForm"])
 def test_layout_around_the_article_is_no_sidebar(layout):
     page = "<body><nav>Home</nav><{}><h1>Title {}</h1><p>{}</p><div class=sidebar>Other</div></{}></body>"
