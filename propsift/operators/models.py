@@ -33,7 +33,7 @@ class BoostingParams:
 # Presets of the two price models.
 BASELINE = BoostingParams(trees=1000, depth=7, learning_rate=0.05, seed=42)
 ENGINEERED = BoostingParams(trees=1000, depth=6, learning_rate=0.03, seed=42)
-# Tree count of the quick variants used by the registered jobs.
+# Tree count of the quick comparison.
 QUICK_TREES = 40
 
 BASELINE_FEATURES = [

@@ -178,9 +178,12 @@ def residual_density_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- trained models ---------------------------------------------------------------
 
 class ModelRun:
-    """One modelling run: shared codes and split, both models, saved under a folder."""
+    """One modelling run: shared codes and split, both models, saved under a folder.
 
-    def __init__(self, spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES, out_dir: str | None = None,
+    Models have their preset's number of trees unless ``trees`` is given.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, trees: int | None = None, out_dir: str | None = None,
                  seed: int = 42, test_fraction: float = 0.2):
         self.spark = spark
         self.out_dir = out_dir or new_work_dir(spark, "models")
@@ -192,13 +195,13 @@ class ModelRun:
         self.trees = trees
 
     def baseline(self):
-        params = MO.BASELINE.with_trees(self.trees)
+        params = MO.BASELINE if self.trees is None else MO.BASELINE.with_trees(self.trees)
         model = MO.fit(MO.baseline_frame(self.train, self.dictionary), MO.BASELINE_FEATURES, params)
         MO.SavedModel(os.path.join(self.out_dir, "baseline")).save(model, self.dictionary)
         return model, MO.predict(model, MO.baseline_frame(self.test, self.dictionary))
 
     def engineered(self):
-        params = MO.ENGINEERED.with_trees(self.trees)
+        params = MO.ENGINEERED if self.trees is None else MO.ENGINEERED.with_trees(self.trees)
         rates = stored_lookup(FE.sector_rates(self.train), "sector-rates")
         model = MO.fit(MO.engineered_frame(self.train, self.dictionary, rates), MO.ENGINEERED_FEATURES, params)
         MO.SavedModel(os.path.join(self.out_dir, "engineered")).save(model, self.dictionary, rates)
@@ -214,15 +217,15 @@ class ModelRun:
         return MO.predict(model, frame).select("ingest_seq", "predicted")
 
 
-def model_baseline_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def model_baseline_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     return ModelRun(spark, tables_dir, trees).baseline()[1]
 
 
-def model_engineered_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def model_engineered_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     return ModelRun(spark, tables_dir, trees).engineered()[1]
 
 
-def model_score_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def model_score_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     run = ModelRun(spark, tables_dir, trees)
     run.engineered()
     return run.score_saved("engineered")
@@ -233,7 +236,7 @@ def top_features_ranked(imp: DataFrame, k: int = 10) -> DataFrame:
     return imp.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank")).where(F.col("rank") <= k)
 
 
-def top_features_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def top_features_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     model, _ = ModelRun(spark, tables_dir, trees).baseline()
     return top_features_ranked(MO.importances(spark, model, MO.BASELINE_FEATURES))
 
@@ -244,12 +247,17 @@ def comparison(baseline_pred: DataFrame, engineered_pred: DataFrame) -> DataFram
     return b.unionByName(e)
 
 
-def model_comparison_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def model_comparison_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     run = ModelRun(spark, tables_dir, trees)
     return comparison(run.baseline()[1], run.engineered()[1])
 
 
-def train_and_evaluate_job(spark: SparkSession, tables_dir: str, trees: int = MO.QUICK_TREES) -> DataFrame:
+def quick_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The comparison with ``QUICK_TREES`` trees a model, for a first look."""
+    return model_comparison_job(spark, tables_dir, MO.QUICK_TREES)
+
+
+def train_and_evaluate_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     """Both models on one split, saved with lookups; test predictions from the
     saved engineered model, baseline top features and the comparison written."""
     run = ModelRun(spark, tables_dir, trees)

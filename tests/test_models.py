@@ -52,3 +52,17 @@ def test_engineered_rates_fitted_on_training_rows_only(spark, run):
     if test_only.count():
         frame = MO.engineered_frame(test_only, run.dictionary, rates)
         assert {r.sector_avg_rate for r in frame.select("sector_avg_rate").collect()} == {-1.0}
+
+
+def test_jobs_train_the_whole_preset(spark, small_dir, monkeypatch):
+    class Asked(Exception):
+        pass
+
+    def fit(frame, features, params):
+        raise Asked(params)
+
+    monkeypatch.setattr(modeling.MO, "fit", fit)
+    for job, preset in ((modeling.model_baseline_job, modeling.MO.BASELINE), (modeling.model_engineered_job, modeling.MO.ENGINEERED)):
+        with pytest.raises(Asked) as asked:
+            job(spark, small_dir)
+        assert asked.value.args[0] == preset and preset.trees == 1000
