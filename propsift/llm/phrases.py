@@ -9,8 +9,8 @@ too; further passes count those until nothing new turns up.  Results are therefo
 exact whatever the sample holds; a good sample only saves passes.
 
 Tasks receive the known phrases as a bit table of fixed size.  A wrong hit in it costs
-one more counted phrase and never changes a count.  Counts are summed per task and then
-by phrase, so a very common phrase is one row per task.
+one more counted phrase and never changes a count.  Counts are summed per task before they
+are shuffled, so a very common phrase is one row per task.
 
 Defined results for odd rows: null and empty texts hold no words; a null language is
 ``und``; repeated rows count as often as they occur; an empty table gives no rows.
@@ -19,6 +19,7 @@ Defined results for odd rows: null and empty texts hold no words; a null languag
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,17 +32,19 @@ from propsift.llm.bytetext import U64, find_words, in_slices, mix, read_texts, s
 from propsift.llm.tables import read_table, stored
 
 LONGEST = 5
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 FILTER_BITS = 26
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
+COUNTED = "lang string, words int, phrase string, n long"
+
 _WORDS = word_table(b" \t" + PIECE_ENDS)
 _ENDS = ~word_table(PIECE_ENDS)
 _STEP = U64(0x9E3779B97F4A7C15)
 
 
 class PhraseSlice:
-    """Words of some rows (lang, text) as numbers, with hashes of all phrases."""
+    """Words of some rows (lang, text), with hashes of the phrases that start at them."""
 
     def __init__(self, batch: pa.RecordBatch):
         texts = read_texts(batch.column("text")).lowered()
@@ -49,14 +52,18 @@ class PhraseSlice:
         row = np.repeat(np.arange(batch.num_rows), words.counts)
         langs = batch.column("lang").dictionary_encode()
         self.langs, self.lang = langs.dictionary, langs.indices.to_numpy()[row]
-        ends = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
-        letters = np.ascontiguousarray(texts.data[_WORDS[texts.data]])
-        coded = pa.LargeStringArray.from_buffers(len(row), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
-        self.names, self.word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+        self.texts, self.lengths, self.first = texts, words.ends - words.starts, words.first
         # Rows and ends of pieces both only grow along the text, so their sum tells pieces apart.
         self.piece = row + np.searchsorted(np.flatnonzero(_ENDS[texts.data]), words.starts)
-        self.word_hash = hashes(self.names)[self.word]
-        self.first = words.first
+        self.word_hash = span_hash(texts.sums(), words.starts, words.ends)
+
+    @cached_property
+    def numbered(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, and the number of each word among them."""
+        ends = np.concatenate([[0], np.cumsum(self.lengths)])
+        letters = np.ascontiguousarray(self.texts.data[_WORDS[self.texts.data]])
+        coded = pa.LargeStringArray.from_buffers(len(self.lengths), pa.py_buffer(ends), pa.py_buffer(letters)).dictionary_encode()
+        return coded.dictionary, coded.indices.to_numpy().astype(np.int64)
 
     def start_hash(self) -> np.ndarray:
         return mix(self.word_hash ^ mix(hashes(self.langs) + _STEP)[self.lang])
@@ -65,15 +72,32 @@ class PhraseSlice:
         """Hashes of phrases of ``words`` words from those of their first words."""
         return mix(shorter * _STEP + self.word_hash[at + words - 1])
 
+    def made_of(self, known: np.ndarray, fresh: np.ndarray | None, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Number of words, first words and hashes of the phrases that are to be counted."""
+        at, shorter = np.arange(len(self.word_hash)), self.start_hash()
+        for words in range(2, longest + 1):
+            # ``at`` holds where phrases one word shorter start that may be known.
+            hit = holds(known, shorter)
+            at, shorter = at[hit], shorter[hit]
+            new = None if fresh is None else holds(fresh, shorter)
+            pair = np.flatnonzero(np.diff(at) == 1)
+            pair = pair[at[pair] + words - 1 < len(self.piece)]
+            pair = pair[self.piece[at[pair]] == self.piece[at[pair] + words - 1]]
+            wanted = slice(None) if new is None else new[pair] | new[pair + 1]
+            at = at[pair]
+            shorter = self.longer_hash(shorter[pair], at, words)
+            yield words, at[wanted], shorter[wanted]
+
     def rows(self, at: np.ndarray, words: int) -> pa.RecordBatch:
         """How often each of the phrases that start at the words ``at`` does so."""
+        names, word = self.numbered
         code = self.lang[at].astype(np.int64)
         for j in range(words):
-            code, different = pd.factorize(code * len(self.names) + self.word[at + j])
+            code, different = pd.factorize(code * len(names) + word[at + j])
         times = np.bincount(code, minlength=len(different))
         one = np.zeros(len(different), np.int64)
         one[code] = at
-        parts = [self.names.take(pa.array(self.word[one + j])) for j in range(words)]
+        parts = [names.take(pa.array(word[one + j])) for j in range(words)]
         phrase = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
         return counted_rows(self.langs.take(pa.array(self.lang[one])), words, phrase, times)
 
@@ -94,41 +118,53 @@ def counted_rows(lang: pa.Array, words: int, phrase: pa.Array, times: np.ndarray
     )
 
 
-def count_phrases(texts: DataFrame, known: bytes | None, fresh: bytes | None, longest: int, words_too: bool) -> DataFrame:
-    """Exact counts (lang, words, phrase, n) of phrases made of known ones.
+def count_words(texts: DataFrame) -> DataFrame:
+    """Exact counts (lang, words, phrase, n) of single words, and of all words as the phrase of none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            part = PhraseSlice(batch)
+            yield part.totals()
+            yield part.rows(np.arange(len(part.piece)), 1)
+
+    return summed(texts.mapInArrow(run, COUNTED))
+
 
-    A phrase of two words or more is counted if the phrases without its last and
-    without its first word are both in the bit table ``known`` and, where given, one
-    of them in ``fresh``.  ``words_too`` also counts every single word and their total.
+def count_phrases(texts: DataFrame, least: int, known: bytes, fresh: bytes | None, longest: int) -> DataFrame:
+    """Exact counts (lang, words, phrase, n) of the frequent phrases made of known ones.
+
+    A phrase is made of known ones if the phrases without its last and without its first
+    word are both in the bit table ``known`` and, where given, one of them in ``fresh``.
+    Most such phrases are rare.  Their hashes are summed first, and only phrases whose hash
+    reaches ``least`` are then counted by their words.
     """
-    tables = texts.sparkSession.sparkContext.broadcast((known, fresh))
+    context = texts.sparkSession.sparkContext
+    tables = context.broadcast((known, fresh))
+
+    def opened(blobs: tuple) -> list:
+        return [None if b is None else np.frombuffer(b, np.uint8) for b in blobs]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, "text", SLICE_BYTES):
+            for _, _, key in PhraseSlice(batch).made_of(*opened(tables.value), longest):
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
+
+    promising = texts.mapInArrow(add_up, "key long").groupBy("key").count().where(F.col("count") >= least)
+    likely = context.broadcast((bit_table(promising.select("key")),))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, fresh = (None if t is None else np.frombuffer(t, np.uint8) for t in tables.value)
         for batch in in_slices(batches, "text", SLICE_BYTES):
             part = PhraseSlice(batch)
-            if words_too:
-                yield part.totals()
-                yield part.rows(np.arange(len(part.word)), 1)
-            if known is None:
-                continue
-            at, shorter = np.arange(len(part.word)), part.start_hash()
-            for words in range(2, longest + 1):
-                # ``at`` holds where phrases one word shorter start that may be known.
-                hit = holds(known, shorter)
-                at, shorter = at[hit], shorter[hit]
-                new = None if fresh is None else holds(fresh, shorter)
-                pair = np.flatnonzero(np.diff(at) == 1)
-                pair = pair[at[pair] + words - 1 < len(part.word)]
-                pair = pair[part.piece[at[pair]] == part.piece[at[pair] + words - 1]]
-                wanted = at[pair] if new is None else at[pair[new[pair] | new[pair + 1]]]
-                if len(wanted):
-                    yield part.rows(wanted, words)
-                at = at[pair]
-                shorter = part.longer_hash(shorter[pair], at, words)
-
-    found = texts.mapInArrow(run, "lang string, words int, phrase string, n long")
-    return found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+            for words, at, key in part.made_of(*opened(tables.value), longest):
+                at = at[holds(opened(likely.value)[0], key)]
+                if len(at):
+                    yield part.rows(at, words)
+
+    return summed(texts.mapInArrow(run, COUNTED))
+
+
+def summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
 
 
 def holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -137,11 +173,8 @@ def holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (table[place >> U64(3)] >> (place & U64(7)).astype(np.uint8)) & 1 == 1
 
 
-def bit_table(phrases: DataFrame, bits: int = FILTER_BITS) -> bytes:
-    """A table of 2^bits bits in which those of ``phrases`` (lang, phrase) are set.
-
-    At most one row per 64 bits reaches the driver, however many phrases there are.
-    """
+def phrase_keys(phrases: DataFrame) -> DataFrame:
+    """The hash ``key`` of each of ``phrases`` (lang, phrase)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,11 +185,19 @@ def bit_table(phrases: DataFrame, bits: int = FILTER_BITS) -> bytes:
             for words in range(2, int((last - at).max(initial=0)) + 1):
                 more = last - at >= words
                 key[more] = part.longer_hash(key[more], at[more], words)
-            place = (key & U64((1 << bits) - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(place >> 6), pa.array(np.int64(1) << (place & 63))], ["cell", "bits"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
+
+    return phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(run, "key long")
+
 
-    cells = phrases.select("lang", F.col("phrase").alias("text")).mapInArrow(run, "cell long, bits long")
-    rows = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+def bit_table(keys: DataFrame, bits: int = FILTER_BITS) -> bytes:
+    """A table of 2^bits bits in which those of ``keys`` are set.
+
+    At most one row per 64 bits reaches the driver, however many keys there are.
+    """
+    place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
+    cells = keys.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits"))
+    rows = cells.toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
     table[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy()
     return table.astype("<i8").tobytes()
@@ -166,23 +207,23 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, propo
     """Every phrase that occurs ``least`` times or more in ``texts`` (lang, text), with its count.
 
     Rows (lang, words, phrase, n); the phrase of no words holds the total of a language.
-    Passes go on until no new frequent phrase can be part of a longer one.
+    Without ``proposed`` phrases the first pass knows single words only.  Passes go on
+    until no new frequent phrase can be part of a longer one.
     """
-    frequent, fresh = None, None
-    known = None if proposed is None else bit_table(proposed)
+    frequent = stored(count_words(texts).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
+    known = frequent.where("words = 1").select("lang", "phrase")
+    if proposed is not None:
+        known = known.unionByName(proposed)
+    fresh = None
     while True:
-        enough = (F.col("n") >= least) | (F.col("words") == 0)
-        new = stored(count_phrases(texts, known, fresh, longest, frequent is None).where(enough), "phrases")
-        if frequent is None:
-            frequent = new
-            new = new if proposed is None else new.join(proposed, ["lang", "phrase"], "left_anti")
-        else:
-            new = new.join(frequent, ["lang", "phrase"], "left_anti")
-            frequent = stored(frequent.unionByName(new.select(frequent.columns)), "phrases")
-        new = new.where(F.col("words").between(1, longest - 1))
-        if new.isEmpty():
+        tables = bit_table(phrase_keys(known)), None if fresh is None else bit_table(phrase_keys(fresh))
+        counted = stored(count_phrases(texts, least, *tables, longest).where(F.col("n") >= least), "phrases")
+        added = counted.join(frequent, ["lang", "phrase"], "left_anti").select(frequent.columns)
+        fresh = added.join(known, ["lang", "phrase"], "left_anti").where(F.col("words") < longest)
+        frequent = stored(frequent.unionByName(added), "phrases")
+        if fresh.isEmpty():
             return frequent
-        known, fresh = bit_table(frequent.where("words > 0")), bit_table(new)
+        known = frequent.where("words > 0")
 
 
 def sampled_phrases(texts: DataFrame, least: int, longest: int = LONGEST, share: float = 0.2, seed: int = 5) -> DataFrame:
@@ -195,7 +236,7 @@ def sampled_phrases(texts: DataFrame, least: int, longest: int = LONGEST, share:
     expected = least * share
     sample = stored(texts.where(drawn).select("lang", "text"), "phrase-sample")
     proposed = frequent_phrases(sample, max(2, int(expected - 2 * expected**0.5)), longest)
-    return frequent_phrases(texts.select("lang", "text"), least, longest, proposed.where("words > 0").select("lang", "phrase"))
+    return frequent_phrases(texts.select("lang", "text"), least, longest, proposed.where("words > 1").select("lang", "phrase"))
 
 
 def part(phrase: Column, first: Column, words: Column) -> Column:
