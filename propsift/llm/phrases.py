@@ -191,15 +191,18 @@ def phrase_keys(phrases: DataFrame) -> DataFrame:
 
 
 def bit_table(keys: DataFrame, bits: int = FILTER_BITS) -> bytes:
-    """A table of 2^bits bits in which those of ``keys`` are set.
+    """A table of at most 2^bits bits in which those of ``keys`` are set.
 
-    At most one row per 64 bits reaches the driver, however many keys there are.
+    At most one row per 64 bits reaches the driver, however many keys there are.  A sparse
+    table is folded in half until one bit in 64 is set, so few keys make a small table.
     """
     place = F.col("key").bitwiseAND(F.lit((1 << bits) - 1))
     cells = keys.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))").alias("bits"))
     rows = cells.toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
     table[rows.column("cell").to_numpy()] = rows.column("bits").to_numpy()
+    while len(table) > 1024 and np.bitwise_count(table).sum() < len(table) / 2:
+        table = table[: len(table) // 2] | table[len(table) // 2 :]
     return table.astype("<i8").tobytes()
 
 
