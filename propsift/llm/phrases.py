@@ -32,7 +32,7 @@ from propsift.llm.bytetext import U64, find_words, in_slices, mix, read_texts, s
 from propsift.llm.tables import read_table, stored
 
 LONGEST = 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 FILTER_BITS = 26
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 
