@@ -34,7 +34,7 @@ PERIOD = 31
 #: A perfect difference set: the differences of its members take every value modulo 31.
 COVER = np.array([1, 5, 11, 24, 25, 27])
 PACK_BYTES = 2 << 20
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 12 << 20
 ROUNDS = 2
 LAST = 2**63 - 1
 
@@ -179,16 +179,18 @@ def ask(packs: DataFrame, keys_of: Callable, buckets: int, rounds: int, earlier_
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         table = table.sort_by("pack")
-        blobs = [unsqueeze(k) for k in table["keys"]]
-        keys = np.concatenate(blobs)
+        sizes = np.array([len(k.as_buffer()) // 8 for k in table["keys"]])
+        keys = np.empty(sizes.sum(), U64)
+        for k, end, size in zip(table["keys"], np.cumsum(sizes), sizes, strict=True):
+            keys[end - size : end] = unsqueeze(k)
         order = np.argsort(keys, kind="stable")
-        ranked = keys[order]
-        same = np.append(False, ranked[1:] == ranked[:-1])
+        keys = keys[order]
+        same = np.append(False, keys[1:] == keys[:-1])
+        del keys
         if not earlier_only:
             same |= np.append(same[1:], False)
-        found = np.empty(len(keys), bool)
+        found = np.empty(len(order), bool)
         found[order] = same
-        sizes = np.array([len(b) for b in blobs])
         bits = [np.packbits(part).tobytes() for part in np.split(found, np.cumsum(sizes)[:-1])]
         return pa.table({"pack": table["pack"], "bucket": table["bucket"], "n": pa.array(sizes), "bits": pa.array(bits, pa.binary())})
 
