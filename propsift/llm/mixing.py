@@ -68,7 +68,9 @@ def apportion(cells: DataFrame, group: list[str], order: list[Column], share: st
 
     Seat k of a row has the quotient share / (2k - 1).  Rounding each row's
     exact share gives every seat above a common quotient; the few seats that
-    are then missing or too many are the next highest or the lowest ones.
+    are then missing or too many are the next highest or the lowest ones.  The
+    right common quotient differs by at most half a seat per row in total, which
+    bounds the seats a row can still win or lose; only those are compared.
     """
     whole = Window.partitionBy(*group)
     exact = F.when(F.sum(share).over(whole) > 0, F.col(share) / F.sum(share).over(whole) * F.col(seats)).otherwise(F.lit(0.0))
@@ -77,7 +79,9 @@ def apportion(cells: DataFrame, group: list[str], order: list[Column], share: st
         "_gap", F.when(F.sum(share).over(whole) > 0, F.col(seats) - F.sum("_base").over(whole)).otherwise(F.lit(0))
     )
     rounded = rounded.withColumn("_cell", F.row_number().over(whole.orderBy(*order)))
-    steps = F.when(F.col("_gap") != 0, F.sequence(F.lit(1).cast("long"), F.abs("_gap").cast("long")))
+    reach = F.floor(exact * F.count("*").over(whole) / (2 * F.col(seats))) + 2
+    rounded = rounded.withColumn("_reach", F.least(F.abs("_gap"), F.coalesce(reach, F.lit(2))).cast("long"))
+    steps = F.when(F.col("_gap") != 0, F.sequence(F.lit(1).cast("long"), F.col("_reach")))
     seat = F.when(F.col("_gap") > 0, F.col("_base") + F.col("_step")).otherwise(F.col("_base") - F.col("_step") + 1)
     quotient = F.col(share) / (2 * F.col("_seat") - 1) * F.when(F.col("_gap") > 0, F.lit(-1)).otherwise(F.lit(1))
     moved = (
@@ -95,7 +99,7 @@ def apportion(cells: DataFrame, group: list[str], order: list[Column], share: st
     return (
         rounded.join(moved, same, "left")
         .withColumn(out, F.col("_base") + F.coalesce("_moved", F.lit(0)))
-        .drop("_base", "_gap", "_cell", "_moved_cell", "_moved", *[f"_{c}" for c in group])
+        .drop("_base", "_gap", "_reach", "_cell", "_moved_cell", "_moved", *[f"_{c}" for c in group])
     )
 
 
@@ -135,17 +139,14 @@ def with_slot(docs: DataFrame, slot_rows: int, seed: int) -> DataFrame:
     )
 
 
-def mix_sources(
-    docs: DataFrame, seed: int = 17, block_words: int = 8, most_repeats: int = 3, whole_rows: bool = False
-) -> DataFrame:
+def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 8, most_repeats: int = 3) -> DataFrame:
     """Decide how many words the mix takes from every document.
 
-    ``docs`` has doc_id, source and text.  Returns doc_id, source, size,
-    source_size, target, taken and spans (see ``chosen_spans``) per row, and with
-    ``whole_rows`` also ``row``, a struct of all columns of ``docs``.
+    ``docs`` has doc_id, source and text.  Returns doc_id, text_hash, source, size,
+    source_size, target, taken and spans (see ``chosen_spans``) per row.
     """
-    rows = [F.struct("*").alias("row")] if whole_rows else []
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *rows), "mix-sizes")
+    text_hash = F.xxhash64("text").alias("text_hash")
+    sized = stored(docs.select("doc_id", text_hash, "source", word_count(F.col("text")).alias("size")), "mix-sizes")
     sized = with_slot(sized, SHARD_ROWS, seed)
     plan = stored(mixing_plan(sized, seed, block_words, most_repeats), "mix-plan")
     plan = plan.withColumnRenamed("source", "_source").withColumnRenamed("slot", "_slot")
@@ -157,8 +158,7 @@ def mix_sources(
         ),
     ).join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("slot") == F.col("_slot")))
     return laid.select(
-        "doc_id", "source", "size", "source_size", "target", taken_words(block_words).alias("taken"),
-        "slot_order", *(["row"] if whole_rows else []),
+        "doc_id", "text_hash", "source", "size", "source_size", "target", taken_words(block_words).alias("taken"), "slot_order",
     ).withColumn("spans", chosen_spans()).drop("slot_order")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,33 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
+    for made in _on_the_way:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: For each ``finished`` that is running, the folders written since it began.
+_on_the_way: list[list[str]] = []
+
+
+def finished(make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """The stored result of ``make``, without the tables it stored on the way."""
+    made: list[str] = []
+    _on_the_way.append(made)
+    try:
+        result = make()
+        spent = list(made)
+        result = stored(result, label)
+    finally:
+        _on_the_way.pop()
+    spark = result.sparkSession
+    for path in spent:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    release_shuffles(spark)
+    return result
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete shuffle files of finished steps before the next one.
 
