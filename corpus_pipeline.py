@@ -19,7 +19,7 @@ from propsift.llm.contamination import find_contamination
 from propsift.llm.mixing import mix_sources, text_of_spans
 from propsift.llm.near_duplicates import group_near_duplicates
 from propsift.llm.repeats import remove_repeats
-from propsift.llm.tables import read_table, stored
+from propsift.llm.tables import finished, read_table, stored
 from propsift.llm.toxicity import fit_on_tables
 
 TOXIC_FROM = 0.4
@@ -42,7 +42,7 @@ def matched(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near-duplicates."""
-    found = stored(group_near_duplicates(docs), "copies")
+    found = finished(lambda: group_near_duplicates(docs), "copies")
     grouped = found.where("n_shingles > 0").groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
     alone = found.where("n_shingles = 0").select("doc_id", "text_hash")
     return matched(docs, grouped.select("one.*").unionByName(alone)).select("row.*")
@@ -67,14 +67,21 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = find_contamination(texts, read_table(spark, tables_dir, "benchmark", "item_id", "text"))
-    hit = stored(found.where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct(), "contaminated")
+    benchmark = read_table(spark, tables_dir, "benchmark", "item_id", "text")
+
+    def hits() -> DataFrame:
+        return find_contamination(texts, benchmark).where("n_hit > 0").select(F.col("doc_id").alias("_hit")).distinct()
+
+    hit = finished(hits, "contaminated")
     return docs.join(hit, F.xxhash64(docs["text"]) == F.col("_hit"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of the mix with the text it takes from each, ``taken`` words, repeats included."""
-    mixed = mix_sources(docs, whole_rows=True).where("taken > 0")
+    chosen = finished(lambda: mix_sources(docs).where("taken > 0").dropDuplicates(["doc_id", "text_hash"]), "mix-taken")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("_hash") == F.col("text_hash"))
+    mixed = rows.join(chosen.select("doc_id", "text_hash", "size", "taken", "spans"), same)
     mixed = mixed.select("row", "taken", text_of_spans(F.col("row.text"), F.col("size"), F.col("spans")).alias("text"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return mixed.select(*[new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns if c != "taken"], "taken")
