@@ -5,8 +5,8 @@ frequent.  One pass over all documents then counts exactly, and together, the pr
 phrases and their negative border: every phrase in the texts that was not proposed
 although both phrases one word shorter inside it were.  A frequent phrase in the border
 shows that the sample missed something, and longer phrases around it may be frequent
-too; further passes count those until nothing new turns up.  Results are therefore
-exact whatever the sample holds; a good sample only saves passes.
+too.  An expansion pass counts all of those, of every length, which closes the search.
+Results are therefore exact whatever the sample holds; a good sample only saves work.
 
 Tasks receive the known phrases as a bit table of fixed size.  A wrong hit in it costs
 one more counted phrase and never changes a count.  Counts are summed per task before they
@@ -75,17 +75,20 @@ class PhraseSlice:
     def made_of(self, known: np.ndarray, fresh: np.ndarray | None, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Number of words, first words and hashes of the phrases that are to be counted."""
         at, shorter = np.arange(len(self.word_hash)), self.start_hash()
+        # Whether a phrase is fresh or holds a fresh one.
+        new = np.zeros(len(at), bool)
         for words in range(2, longest + 1):
-            # ``at`` holds where phrases one word shorter start that may be known.
-            hit = holds(known, shorter)
-            at, shorter = at[hit], shorter[hit]
-            new = None if fresh is None else holds(fresh, shorter)
+            # ``at`` holds where phrases one word shorter start that may be frequent.
+            if fresh is not None:
+                new |= holds(fresh, shorter)
+            hit = holds(known, shorter) | new
+            at, shorter, new = at[hit], shorter[hit], new[hit]
             pair = np.flatnonzero(np.diff(at) == 1)
             pair = pair[at[pair] + words - 1 < len(self.piece)]
             pair = pair[self.piece[at[pair]] == self.piece[at[pair] + words - 1]]
-            wanted = slice(None) if new is None else new[pair] | new[pair + 1]
-            at = at[pair]
+            at, new = at[pair], new[pair] | new[pair + 1]
             shorter = self.longer_hash(shorter[pair], at, words)
+            wanted = slice(None) if fresh is None else new
             yield words, at[wanted], shorter[wanted]
 
     def rows(self, at: np.ndarray, words: int) -> pa.RecordBatch:
@@ -130,13 +133,16 @@ def count_words(texts: DataFrame) -> DataFrame:
     return summed(texts.mapInArrow(run, COUNTED))
 
 
-def count_phrases(texts: DataFrame, least: int, known: bytes, fresh: bytes | None, longest: int) -> DataFrame:
+def count_phrases(
+    texts: DataFrame, least: int, known: bytes, fresh: bytes | None, longest: int, mostly_rare: bool = True
+) -> DataFrame:
     """Exact counts (lang, words, phrase, n) of the frequent phrases made of known ones.
 
     A phrase is made of known ones if the phrases without its last and without its first
-    word are both in the bit table ``known`` and, where given, one of them in ``fresh``.
-    Most such phrases are rare.  Their hashes are summed first, and only phrases whose hash
-    reaches ``least`` are then counted by their words.
+    word are both in the bit table ``known``.  With a table ``fresh``, phrases count that
+    hold a fresh one, and are otherwise made of known ones or of phrases counted here.
+    If most such phrases are rare, their hashes are summed first, and only phrases whose
+    hash reaches ``least`` are then counted by their words.
     """
     context = texts.sparkSession.sparkContext
     tables = context.broadcast((known, fresh))
@@ -150,13 +156,14 @@ def count_phrases(texts: DataFrame, least: int, known: bytes, fresh: bytes | Non
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))], ["key"])
 
     promising = texts.mapInArrow(add_up, "key long").groupBy("key").count().where(F.col("count") >= least)
-    likely = context.broadcast((bit_table(promising.select("key")),))
+    likely = context.broadcast((bit_table(promising.select("key")) if mostly_rare else None,))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "text", SLICE_BYTES):
             part = PhraseSlice(batch)
             for words, at, key in part.made_of(*opened(tables.value), longest):
-                at = at[holds(opened(likely.value)[0], key)]
+                if mostly_rare:
+                    at = at[holds(opened(likely.value)[0], key)]
                 if len(at):
                     yield part.rows(at, words)
 
@@ -210,23 +217,22 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int = LONGEST, propo
     """Every phrase that occurs ``least`` times or more in ``texts`` (lang, text), with its count.
 
     Rows (lang, words, phrase, n); the phrase of no words holds the total of a language.
-    Without ``proposed`` phrases the first pass knows single words only.  Passes go on
-    until no new frequent phrase can be part of a longer one.
+    Without ``proposed`` phrases the first pass knows single words only, and the second
+    one counts all longer phrases around the pairs that it found.
     """
     frequent = stored(count_words(texts).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
     known = frequent.where("words = 1").select("lang", "phrase")
     if proposed is not None:
         known = known.unionByName(proposed)
-    fresh = None
-    while True:
-        tables = bit_table(phrase_keys(known)), None if fresh is None else bit_table(phrase_keys(fresh))
-        counted = stored(count_phrases(texts, least, *tables, longest).where(F.col("n") >= least), "phrases")
-        added = counted.join(frequent, ["lang", "phrase"], "left_anti").select(frequent.columns)
-        fresh = added.join(known, ["lang", "phrase"], "left_anti").where(F.col("words") < longest)
-        frequent = stored(frequent.unionByName(added), "phrases")
-        if fresh.isEmpty():
-            return frequent
-        known = frequent.where("words > 0")
+    border = count_phrases(texts, least, bit_table(phrase_keys(known)), None, longest)
+    frequent = stored(frequent.unionByName(border.where(F.col("n") >= least)), "phrases")
+    missed = frequent.where(F.col("words").between(2, longest - 1)).join(known, ["lang", "phrase"], "left_anti")
+    if missed.isEmpty():
+        return frequent
+    # An uncounted frequent phrase holds a missed one, and so do all its uncounted parts.
+    tables = bit_table(phrase_keys(frequent.where("words > 0"))), bit_table(phrase_keys(missed))
+    around = count_phrases(texts, least, *tables, longest, mostly_rare=proposed is None).where(F.col("n") >= least)
+    return stored(frequent.unionByName(around.join(frequent, ["lang", "phrase"], "left_anti").select(frequent.columns)), "phrases")
 
 
 def sampled_phrases(texts: DataFrame, least: int, longest: int = LONGEST, share: float = 0.2, seed: int = 5) -> DataFrame:
