@@ -42,6 +42,15 @@ def encode(df: DataFrame, dictionary: DataFrame, columns: list[str] = CATEGORICA
     return out
 
 
+def decode(codes: DataFrame, dictionary: DataFrame, columns: list[str] = CATEGORICAL, suffix: str = "_code") -> DataFrame:
+    """Add the text of every ``<column>_code``; codes missing from the dictionary give null."""
+    out = codes
+    for c in columns:
+        texts = dictionary.where(F.col("column") == c).select(F.col("code").alias(f"{c}{suffix}"), F.col("value").alias(c))
+        out = out.join(texts, f"{c}{suffix}", "left")
+    return out.select(*codes.columns, *columns)
+
+
 def log_label(price) -> F.Column:
     return F.log1p(price)
 

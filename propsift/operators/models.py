@@ -1,21 +1,36 @@
-"""Boosted-tree price models on log price, with saved models and lookups."""
+"""Boosted-tree price models on log price, with saved models and lookups.
+
+A model is fitted in one task on at most ``MOST_TRAINING_ROWS`` rows, which a
+seeded hash draws from all training rows.  Scoring runs over every row, in Arrow
+batches, with the trees sent along.
+"""
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from propsift.operators.boosting import Trees, boost
+
 from propsift.operators.features import (
-    CATEGORICAL, UNSEEN_RATE, area_per_room, attach_sector_rate, encode, from_log, log_label, luxury_score,
+    CATEGORICAL, UNSEEN_RATE, area_per_room, attach_sector_rate, encode, from_log, log_label, luxury_score, split_hash,
 )
 
+# A fit draws at most about this many rows; all of them where there are fewer.
+MOST_TRAINING_ROWS = 50_000
+
+TREES = T.StructType([
+    T.StructField("tree", T.IntegerType()), T.StructField("base", T.DoubleType()),
+    T.StructField("feature", T.ArrayType(T.IntegerType())), T.StructField("cut", T.ArrayType(T.DoubleType())),
+    T.StructField("gain", T.ArrayType(T.DoubleType())), T.StructField("leaf", T.ArrayType(T.DoubleType())),
+])
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -23,18 +38,16 @@ class BoostingParams:
     depth: int
     learning_rate: float
     row_sampling: float = 0.8
-    feature_sampling: str = "0.8"
-    seed: int | None = None
+    feature_sampling: float = 0.8
+    seed: int = 42
 
     def with_trees(self, trees: int) -> "BoostingParams":
         return replace(self, trees=trees)
 
 
 # Presets of the two price models.
-BASELINE = BoostingParams(trees=1000, depth=7, learning_rate=0.05, seed=42)
-ENGINEERED = BoostingParams(trees=1000, depth=6, learning_rate=0.03, seed=42)
-# Tree count of the quick comparison.
-QUICK_TREES = 40
+BASELINE = BoostingParams(trees=1000, depth=7, learning_rate=0.05)
+ENGINEERED = BoostingParams(trees=1000, depth=6, learning_rate=0.03)
 
 BASELINE_FEATURES = [
     "city", "sector", "prop_type", "furnished",
@@ -65,29 +78,53 @@ def engineered_frame(df: DataFrame, dictionary: DataFrame, rates: DataFrame) ->
     return enc.select("ingest_seq", "price", *[F.col(_feature_column(f)).cast("double").alias(f) for f in ENGINEERED_FEATURES])
 
 
-def fit(train: DataFrame, features: list[str], params: BoostingParams) -> PipelineModel:
-    """Assemble features and fit squared-error boosting on log(1 + price)."""
-    gbt = GBTRegressor(
-        featuresCol="features", labelCol="label", predictionCol="log_prediction",
-        maxIter=params.trees, maxDepth=params.depth, stepSize=params.learning_rate,
-        subsamplingRate=params.row_sampling, featureSubsetStrategy=params.feature_sampling,
-        lossType="squared", maxBins=64, cacheNodeIds=True, checkpointInterval=10,
-    )
-    if params.seed is not None:
-        gbt = gbt.setSeed(params.seed)
-    pipe = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"), gbt])
-    return pipe.fit(train.withColumn("label", log_label(F.col("price"))))
+def fit(train: DataFrame, features: list[str], params: BoostingParams, most_rows: int = MOST_TRAINING_ROWS) -> DataFrame:
+    """The trees of a model of log(1 + price), one row each.
+
+    Rows without a price, or with a price of -1 or less, teach nothing.
+    """
+    rows = train.select("ingest_seq", log_label(F.col("price")).alias("label"), *features)
+    rows = rows.where(F.col("label").isNotNull() & ~F.isnan("label"))
+    n = rows.count()
+    if n == 0:
+        raise ValueError("no priced rows to fit a model on")
+    share = most_rows / n
+    if share < 1:
+        rows = rows.where(split_hash(F.col("ingest_seq"), params.seed + 1) < share)
+
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("ingest_seq", kind="stable")
+        model = boost(part[features].to_numpy(dtype=float), part["label"].to_numpy(), params.trees, params.depth,
+                      params.learning_rate, params.row_sampling, params.feature_sampling, params.seed)
+        return pd.DataFrame({
+            "tree": np.arange(params.trees, dtype=np.int32), "base": model.base,
+            "feature": list(model.feature.astype(np.int32)), "cut": list(model.cut),
+            "gain": list(model.gain), "leaf": list(model.leaf),
+        })
 
+    return rows.groupBy().applyInPandas(run, TREES)
 
-def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
+
+def load_trees(stored: DataFrame) -> Trees:
+    """The trees of a stored model; their number and depth bound its size."""
+    table = stored.orderBy("tree").toPandas()
+    stack = {c: np.stack(table[c].to_list()) for c in ("feature", "cut", "gain", "leaf")}
+    return Trees(float(table["base"].iloc[0]), **stack)
+
+
+def predict(model: Trees, rows: DataFrame, features: list[str]) -> DataFrame:
     """ingest_seq, price and predicted price in rupees."""
-    return model.transform(rows).select("ingest_seq", "price", from_log(F.col("log_prediction")).alias("predicted"))
+
+    @F.pandas_udf("double")
+    def log_price(x: pd.DataFrame) -> pd.Series:
+        return pd.Series(model.predict(x.to_numpy(dtype=float)))
+
+    return rows.select("ingest_seq", "price", from_log(log_price(F.struct(*features))).alias("predicted"))
 
 
-def importances(spark: SparkSession, model: PipelineModel, features: list[str]) -> DataFrame:
-    vec = model.stages[-1].featureImportances.toArray()
+def importances(spark: SparkSession, model: Trees, features: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])
-    return spark.createDataFrame([(f, float(v)) for f, v in zip(features, vec)], schema)
+    return spark.createDataFrame([(f, float(v)) for f, v in zip(features, model.importances(len(features)))], schema)
 
 
 @dataclass
@@ -97,8 +134,8 @@ class SavedModel:
     path: str
 
     @property
-    def model_path(self) -> str:
-        return os.path.join(self.path, "model")
+    def trees_path(self) -> str:
+        return os.path.join(self.path, "trees")
 
     @property
     def dictionary_path(self) -> str:
@@ -108,14 +145,14 @@ class SavedModel:
     def rates_path(self) -> str:
         return os.path.join(self.path, "sector_rates")
 
-    def save(self, model: PipelineModel, dictionary: DataFrame, rates: DataFrame | None = None) -> None:
-        model.write().save(self.model_path)
+    def save(self, trees: DataFrame, dictionary: DataFrame, rates: DataFrame | None = None) -> None:
         dictionary.write.parquet(self.dictionary_path)
         if rates is not None:
             rates.write.parquet(self.rates_path)
+        trees.write.parquet(self.trees_path)
 
     def load(self, spark: SparkSession, with_rates: bool = False):
-        model = PipelineModel.load(self.model_path)
-        dictionary = spark.read.parquet(self.dictionary_path)
+        """The model, its dictionary and, for models that use them, the sector rates."""
+        model = load_trees(spark.read.schema(TREES).parquet(self.trees_path))
         rates = spark.read.parquet(self.rates_path) if with_rates else None
-        return model, dictionary, rates
+        return model, spark.read.parquet(self.dictionary_path), rates

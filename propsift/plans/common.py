@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from propsift.session import new_work_dir
-from propsift.sources.zones import read_zone, write_new
+from propsift.sources.zones import read_zone, stored_lookup
+
+__all__ = ["cards", "interim", "one_per_seq", "pages", "processed", "raw", "stored_lookup", "targets"]
 
 
 def cards(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -32,17 +33,6 @@ def processed(spark: SparkSession, tables_dir: str, columns: list[str] | None =
     return read_zone(spark, tables_dir, "processed_listings", columns)
 
 
-def stored_lookup(lookup: DataFrame, label: str) -> DataFrame:
-    """``lookup`` written once and read back.
-
-    Spark then knows its true size, and broadcasts it if that is small instead of
-    shuffling the rows that look it up.
-    """
-    path = new_work_dir(lookup.sparkSession, label)
-    write_new(lookup, path)
-    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)
-
-
 def one_per_seq(df: DataFrame) -> DataFrame:
     """One row per ``ingest_seq``.  Rows equal in ingest_seq are copies, so
     any survivor is the same; dedup after projecting keeps the shuffle narrow."""

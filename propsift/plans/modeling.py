@@ -1,8 +1,7 @@
 """Modelling jobs: encoding, split, price models, saved-model scoring and metrics.
 
-The registered model jobs train the quick variant of each preset (fewer
-trees, every other setting as in the preset); pass ``trees`` to train the
-full preset.
+Training jobs store a model with its lookups; scoring jobs take the folder of a
+stored model and never fit one.
 """
 
 from __future__ import annotations
@@ -15,7 +14,10 @@ from pyspark.sql import functions as F
 from propsift.operators import features as FE
 from propsift.operators import metrics as ME
 from propsift.operators import models as MO
-from propsift.plans.common import one_per_seq, processed, stored_lookup
+from propsift.operators.cards import RAW_OUTPUT, admit, conform_raw, parse_cards
+from propsift.operators.enrich import enrich_columns
+from propsift.operators.validate import with_failures
+from propsift.plans.common import cards, one_per_seq, processed, stored_lookup
 from propsift.plans.market import density_sql, histogram_sql
 from propsift.session import new_work_dir
 
@@ -187,34 +189,44 @@ class ModelRun:
                  seed: int = 42, test_fraction: float = 0.2):
         self.spark = spark
         self.out_dir = out_dir or new_work_dir(spark, "models")
-        rows = one_per_seq(_listings(spark, tables_dir)).withColumn("is_test", FE.is_test("ingest_seq", seed, test_fraction))
-        self.rows = rows.persist()
+        rows = one_per_seq(_listings(spark, tables_dir))
+        self.rows = stored_lookup(rows.withColumn("is_test", FE.is_test("ingest_seq", seed, test_fraction)), "model-rows")
         self.train = self.rows.where(~F.col("is_test"))
         self.test = self.rows.where(F.col("is_test"))
-        self.dictionary = FE.label_dictionary(self.rows).persist()
+        self.dictionary = stored_lookup(FE.label_dictionary(self.rows), "label-codes")
         self.trees = trees
 
+    def _preset(self, preset: MO.BoostingParams) -> MO.BoostingParams:
+        return preset if self.trees is None else preset.with_trees(self.trees)
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.out_dir, name)
+
     def baseline(self):
-        params = MO.BASELINE if self.trees is None else MO.BASELINE.with_trees(self.trees)
-        model = MO.fit(MO.baseline_frame(self.train, self.dictionary), MO.BASELINE_FEATURES, params)
-        MO.SavedModel(os.path.join(self.out_dir, "baseline")).save(model, self.dictionary)
-        return model, MO.predict(model, MO.baseline_frame(self.test, self.dictionary))
+        """The stored baseline model and its predictions of the test rows."""
+        trees = MO.fit(MO.baseline_frame(self.train, self.dictionary), MO.BASELINE_FEATURES, self._preset(MO.BASELINE))
+        saved = MO.SavedModel(self.path("baseline"))
+        saved.save(trees, self.dictionary)
+        model, dictionary, _ = saved.load(self.spark)
+        return model, MO.predict(model, MO.baseline_frame(self.test, dictionary), MO.BASELINE_FEATURES)
 
     def engineered(self):
-        params = MO.ENGINEERED if self.trees is None else MO.ENGINEERED.with_trees(self.trees)
+        """The stored engineered model and its predictions of the test rows."""
         rates = stored_lookup(FE.sector_rates(self.train), "sector-rates")
-        model = MO.fit(MO.engineered_frame(self.train, self.dictionary, rates), MO.ENGINEERED_FEATURES, params)
-        MO.SavedModel(os.path.join(self.out_dir, "engineered")).save(model, self.dictionary, rates)
-        return model, MO.predict(model, MO.engineered_frame(self.test, self.dictionary, rates))
+        frame = MO.engineered_frame(self.train, self.dictionary, rates)
+        trees = MO.fit(frame, MO.ENGINEERED_FEATURES, self._preset(MO.ENGINEERED))
+        saved = MO.SavedModel(self.path("engineered"))
+        saved.save(trees, self.dictionary, rates)
+        return saved.load(self.spark, with_rates=True)[0], score_engineered(self.spark, self.path("engineered"), self.test)
 
-    def score_saved(self, name: str = "engineered") -> DataFrame:
-        """Predictions of test rows from the saved model and lookups only."""
-        model, dictionary, rates = MO.SavedModel(os.path.join(self.out_dir, name)).load(
-            self.spark, with_rates=(name == "engineered")
-        )
-        frame = (MO.engineered_frame(self.test, dictionary, rates) if name == "engineered"
-                 else MO.baseline_frame(self.test, dictionary))
-        return MO.predict(model, frame).select("ingest_seq", "predicted")
+
+def score_engineered(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
+    """ingest_seq, price and predicted of ``rows``, from a stored engineered model and its lookups alone.
+
+    Categories unknown to the lookups get code -1, unknown sectors a rate of -1.
+    """
+    model, dictionary, rates = MO.SavedModel(model_path).load(spark, with_rates=True)
+    return MO.predict(model, MO.engineered_frame(rows, dictionary, rates), MO.ENGINEERED_FEATURES)
 
 
 def model_baseline_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
@@ -225,10 +237,40 @@ def model_engineered_job(spark: SparkSession, tables_dir: str, trees: int | None
     return ModelRun(spark, tables_dir, trees).engineered()[1]
 
 
-def model_score_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
-    run = ModelRun(spark, tables_dir, trees)
-    run.engineered()
-    return run.score_saved("engineered")
+def model_score_job(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Held-out listings scored with the model stored at ``model_path``."""
+    test = one_per_seq(_listings(spark, tables_dir)).where(FE.is_test())
+    return score_engineered(spark, model_path, test).select("ingest_seq", "predicted")
+
+
+def unpriced_estimates_job(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Estimated prices of adverts that state none ("Call for Price").
+
+    A card counts if nothing but its missing price keeps it out of the raw zone,
+    and if its enriched listing has an area and breaks no quality rule apart from
+    those on price and rate.  Its model comes from ``model_path``.
+    """
+    parsed = parse_cards(cards(spark, tables_dir))
+    unpriced = F.col("price").isNull() & ~F.col("price_malformed")
+    as_if_priced = admit(parsed.withColumn("unpriced", unpriced).withColumn("price", F.coalesce("price", F.lit(1))))
+    keep = F.when(F.col("unpriced") & F.col("admitted"), F.col("ingest_seq")).alias("ingest_seq")
+    listing = [keep if c == "ingest_seq" else F.lit(None).cast("bigint").alias(c) if c == "price"
+               else F.lit("").alias(c) if c == "property_hash" else F.col(c) for c in RAW_OUTPUT]
+    # Grouping by the key drops other cards without a filter on the parse, which would run it twice.
+    rows = stored_lookup(conform_raw(one_per_seq(as_if_priced.select(*listing))), "unpriced-cards")
+    checked = with_failures(enrich_columns(rows.where(F.col("ingest_seq").isNotNull())))
+    other = F.filter("failures", lambda f: ~f["column"].isin("price", "price_per_sqft"))
+    fit = stored_lookup(checked.where(F.col("area").isNotNull() & (F.size(other) == 0)).drop("failures"), "unpriced-listings")
+    predicted = score_engineered(spark, model_path, fit).select("ingest_seq", "predicted")
+    return fit.select("ingest_seq", "city", "sector", "area").join(predicted, "ingest_seq")
+
+
+def label_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category codes of every listing, and the texts read back from codes and dictionary."""
+    p = one_per_seq(processed(spark, tables_dir, ["ingest_seq", *FE.CATEGORICAL]))
+    dictionary = stored_lookup(FE.label_dictionary(p), "label-codes")
+    codes = FE.encode(p, dictionary).select("ingest_seq", *[f"{c}_code" for c in FE.CATEGORICAL])
+    return FE.decode(codes, dictionary)
 
 
 def top_features_ranked(imp: DataFrame, k: int = 10) -> DataFrame:
@@ -252,20 +294,14 @@ def model_comparison_job(spark: SparkSession, tables_dir: str, trees: int | None
     return comparison(run.baseline()[1], run.engineered()[1])
 
 
-def quick_model_comparison_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The comparison with ``QUICK_TREES`` trees a model, for a first look."""
-    return model_comparison_job(spark, tables_dir, MO.QUICK_TREES)
-
-
 def train_and_evaluate_job(spark: SparkSession, tables_dir: str, trees: int | None = None) -> DataFrame:
     """Both models on one split, saved with lookups; test predictions from the
     saved engineered model, baseline top features and the comparison written."""
     run = ModelRun(spark, tables_dir, trees)
     base_model, base_pred = run.baseline()
     _, eng_pred = run.engineered()
-    rescored = run.score_saved("engineered")
     preds = base_pred.select("ingest_seq", "price", F.col("predicted").alias("baseline_predicted")).join(
-        rescored.select("ingest_seq", F.col("predicted").alias("engineered_predicted")), "ingest_seq"
+        eng_pred.select("ingest_seq", F.col("predicted").alias("engineered_predicted")), "ingest_seq"
     )
     preds.write.parquet(os.path.join(run.out_dir, "test_predictions"))
     top = top_features_ranked(MO.importances(spark, base_model, MO.BASELINE_FEATURES))
@@ -275,3 +311,12 @@ def train_and_evaluate_job(spark: SparkSession, tables_dir: str, trees: int | No
     return spark.read.parquet(os.path.join(run.out_dir, "comparison"))
 
 
+LABEL_DECODE_SQL = "WITH codes AS (" + LABEL_ENCODE_SQL + """)
+SELECT DISTINCT p.ingest_seq, c.code AS city_code, s.code AS sector_code, t.code AS prop_type_code,
+       f.code AS furnished_code, c.value AS city, s.value AS sector, t.value AS prop_type, f.value AS furnished
+FROM processed_listings p
+JOIN codes c ON c."column" = 'city' AND c.value = coalesce(p.city, 'None')
+JOIN codes s ON s."column" = 'sector' AND s.value = coalesce(p.sector, 'None')
+JOIN codes t ON t."column" = 'prop_type' AND t.value = coalesce(p.prop_type, 'None')
+JOIN codes f ON f."column" = 'furnished' AND f.value = coalesce(p.furnished, 'None')
+"""

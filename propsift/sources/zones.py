@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from propsift.session import new_work_dir
 from propsift.sources.schemas import ZONE_SCHEMAS
 
 
@@ -71,3 +72,45 @@ def write_new(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a zone written with ``partitionBy`` back in declared column order."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def stored_lookup(lookup: DataFrame, label: str) -> DataFrame:
+    """``lookup`` written once and read back.
+
+    Spark then knows its true size, and broadcasts it if that is small instead of
+    shuffling the rows that look it up.
+    """
+    path = new_work_dir(lookup.sparkSession, label)
+    write_new(lookup, path)
+    return lookup.sparkSession.read.schema(lookup.schema).parquet(path)
+
+
+def _versions(spark: SparkSession, zone_path: str, complete: bool) -> list[int]:
+    """Numbers of a replaceable zone's versions, or only of those written to the end."""
+    if not path_exists(spark, zone_path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(zone_path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(hpath)]
+    found = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+    return sorted(v for v in found if not complete or path_exists(spark, os.path.join(zone_path, f"version={v}", "_SUCCESS")))
+
+
+def replace_zone(df: DataFrame, zone_path: str) -> None:
+    """Replace all rows of the zone at ``zone_path`` by ``df``.
+
+    The rows become the zone's next version.  Readers see the old ones until the
+    last file is in place, also when ``df`` itself reads the zone, and a run that
+    breaks off changes nothing.  Files of old versions stay until their owner
+    deletes them.
+    """
+    last = max(_versions(df.sparkSession, zone_path, complete=False), default=0)
+    write_new(df, os.path.join(zone_path, f"version={last + 1}"))
+
+
+def read_replaceable(spark: SparkSession, zone_path: str, schema: T.StructType) -> DataFrame:
+    """The rows that the last finished ``replace_zone`` wrote."""
+    done = _versions(spark, zone_path, complete=True)
+    if not done:
+        raise FileNotFoundError(zone_path)
+    return read_declared(spark, os.path.join(zone_path, f"version={done[-1]}"), schema)
