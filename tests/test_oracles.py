@@ -4,8 +4,9 @@ import os
 
 import pytest
 
-from propsift.plans import clean, crawl, ingest, market, modeling
+from propsift.plans import adverts, clean, crawl, ingest, market, modeling
 from propsift.plans import cards as card_jobs
+from propsift.streaming import rates
 from tests.oracle import compare, duck
 
 CASES = {
@@ -27,7 +28,7 @@ CASES = {
     "actual_vs_predicted": (modeling.actual_vs_predicted_job, modeling.ACTUAL_VS_PREDICTED_SQL),
 }
 
-for _mod in (card_jobs, clean, ingest, market, crawl, modeling):
+for _mod in (adverts, card_jobs, clean, ingest, market, crawl, modeling, rates):
     for _name in dir(_mod):
         if _name.endswith("_SQL") and _name != "CLOSED_FORM_SQL":
             _key = _name[:-4].lower()
