@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propsift.operators import pages as P
 from propsift.operators.cards import admitted_cards
-from propsift.plans.common import pages, targets
+from propsift.plans.common import pages, stored_lookup, targets
 from propsift.plans.ingest import write_ingest_run
 from propsift.session import new_work_dir
 from propsift.sources.schemas import RAW_LISTINGS
@@ -81,14 +81,31 @@ def card_text_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cards.select("fetch_id", "card_pos", "card_text")
 
 
-def empty_run_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pg = pages(spark, tables_dir)
-    cards = P.cards_from_pages(pg)
-    hashed = admitted_cards(cards).select(
+def _cutoffs(crawled: DataFrame) -> DataFrame:
+    """Cutoffs of a stored table of fetches and cards."""
+    hashed = admitted_cards(P.as_card_table(crawled.where("card_pos >= 0"))).select(
         F.expr(f"ingest_seq div {P.SEQ_PER_FETCH}").alias("fetch_id"),
         F.when(F.col("admitted"), F.col("property_hash")).alias("property_hash"),
     )
-    return P.empty_run_cutoff(pg, hashed)
+    return P.empty_run_cutoff(crawled.where("card_pos = -1"), hashed)
+
+
+def empty_run_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cutoffs(stored_lookup(P.fetches_and_cards(pages(spark, tables_dir)), "crawled"))
+
+
+def ingest_with_cutoff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New raw listings of the pages that a crawl walks before it gives up on a city.
+
+    Pages above the cutoff of their run and city are left out; a listing found
+    there still comes in if another page, run or city has it.
+    """
+    crawled = stored_lookup(P.fetches_and_cards(pages(spark, tables_dir)), "crawled")
+    stops = _cutoffs(crawled).where("stop_page IS NOT NULL").select("crawl_run", "city", "stop_page")
+    cards = crawled.where("card_pos >= 0").join(stored_lookup(stops, "cutoffs"), ["crawl_run", "city"], "left")
+    walked = P.as_card_table(cards.where("stop_page IS NULL OR page <= stop_page"))
+    paths = write_ingest_run(walked, new_work_dir(spark, "pages-with-cutoff"))
+    return read_partitioned(spark, paths["raw"], RAW_LISTINGS)
 
 
 def crawl_run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,29 @@ def test_cutoff_scenarios(spark):
     assert r[0].stop_page is None and r[0].pages_kept == 5
 
 
+def test_page_is_judged_by_its_landed_fetch(spark):
+    pages = [(1, 0, "c", 1, None), (2, 0, "c", 1, "<p>")] + [(n + 1, 0, "c", n, "<p>") for n in range(2, 8)]
+    hashes = spark.createDataFrame([(99, "x")], "fetch_id long, property_hash string")
+    r = P.empty_run_cutoff(_pages(spark, pages), hashes).first()
+    assert (r.stop_page, r.pages_kept, r.last_page) == (5, 5, 7)
+
+
+def test_ingest_stops_at_the_cutoff_of_its_run_and_city(spark, tmp_path, monkeypatch):
+    from propsift.plans import crawl
+
+    home = {k: CARD.format(k=k, t=f"{k} BHK Flat in Sector {k}, Noida") for k in range(1, 5)}
+    walked = [home[1], "<p>", None, "<p>", "<p>", "<p>", "<p>", home[2] + home[3]]  # five empty pages end at page 7
+    rows = [(n, 0, "noida", n, html) for n, html in enumerate(walked, start=1)] * 2
+    rows += [(20, 1, "noida", 1, home[3]), (21, 0, "delhi", 8, home[4])]
+    monkeypatch.setattr(crawl, "pages", lambda spark, tables: _pages(spark, rows))
+    assert {(r.crawl_run, r.city, r.stop_page) for r in crawl.empty_run_cutoff_job(spark, "").collect()} == {
+        (0, "noida", 7), (1, "noida", None), (0, "delhi", None)}
+    kept = {(r.ingest_seq // 1000, r.url[-1]) for r in crawl.ingest_with_cutoff_job(spark, "").collect()}
+    assert kept == {(1, "1"), (20, "3"), (21, "4")}
+    monkeypatch.setattr(crawl, "pages", lambda spark, tables: _pages(spark, rows[-2:]))
+    assert sorted(crawl.ingest_with_cutoff_job(spark, "").collect()) == sorted(crawl.pages_to_raw_job(spark, "").collect())
+
+
 def test_manifest_and_pending(spark):
     targets = spark.createDataFrame(
         [("Noida ", 1, "https://x.example/n?p={}", 3), ("delhi", 2, "https://x.example/d/{}/{}", None),
