@@ -24,8 +24,8 @@ from propsift.operators.validate import (
 )
 from propsift.plans.common import interim, one_per_seq, raw
 from propsift.session import new_work_dir
-from propsift.sources.schemas import INTERIM_LISTINGS
-from propsift.sources.zones import read_declared, table_path, write_new
+from propsift.sources.schemas import INTERIM_LISTINGS, PROCESSED_LISTINGS
+from propsift.sources.zones import read_declared, read_replaceable, replace_zone, table_path, write_new
 
 
 # ---- address parts over the raw zone -------------------------------------------------
@@ -179,6 +179,14 @@ def interim_to_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(paths["processed"])
 
 
+def replace_processed_zone(interim_rows: DataFrame, zone_path: str) -> DataFrame:
+    """Clean ``interim_rows`` into the processed zone at ``zone_path``, in place of all it held."""
+    spark = interim_rows.sparkSession
+    paths = validate_zone(interim_rows, new_work_dir(spark, "interim-to-processed"))
+    replace_zone(spark.read.parquet(paths["processed"]), zone_path)
+    return read_replaceable(spark, zone_path, PROCESSED_LISTINGS)
+
+
 def validation_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation_summary(with_failures(interim(spark, tables_dir)))
 

@@ -34,3 +34,20 @@ def test_declared_read_keeps_stored_values(spark, small_dir):
     df = read_zone(spark, small_dir, "listing_pages")
     assert df.schema.fieldNames() == LISTING_PAGES.fieldNames()
     assert dict(df.dtypes)["fetched_at"] == "timestamp_ntz"
+
+
+def test_replaced_zone_holds_only_the_last_rows(spark, tmp_path):
+    from propsift.sources.zones import read_replaceable, replace_zone
+
+    zone = str(tmp_path / "zone")
+    old = spark.createDataFrame([("delhi", 1), ("noida", 2)], "city string, n int")
+    new = spark.createDataFrame([("noida", 3), ("noida", 3)], "city string, n int")
+    for rows in (old, new, new):
+        replace_zone(rows, zone)
+        assert sorted(read_replaceable(spark, zone, old.schema).collect()) == sorted(rows.collect())
+    replace_zone(read_replaceable(spark, zone, old.schema).limit(1), zone)
+    assert read_replaceable(spark, zone, old.schema).count() == 1
+    (tmp_path / "zone" / "version=9").mkdir()  # a run that broke off
+    assert read_replaceable(spark, zone, old.schema).count() == 1
+    replace_zone(old, zone)
+    assert read_replaceable(spark, zone, old.schema).count() == 2
