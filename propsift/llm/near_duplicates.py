@@ -41,6 +41,8 @@ VALUES = CHUNKS * CHUNK_VALUES
 MOST_DIFFERENT = 44
 #: Of two signatures' lowest bits no more differ than values do, and half as many on average.
 MOST_DIFFERENT_BITS = 27
+#: Text that a task hashes at once; its arrays take some fifty times as much memory.
+SLICE_BYTES = 1 << 19
 #: Shingles on one side of a block.
 BLOCK_SHINGLES = 1 << 19
 
@@ -90,7 +92,7 @@ def describe(docs: DataFrame, width: int) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): set size, id of the set (null if empty), signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 2 << 20):
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             values, first = shingle_sets(batch.column("text"), width)
             sizes = np.diff(first)
             some = np.flatnonzero(sizes)
@@ -194,7 +196,7 @@ def full_sets(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int)
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", 2 << 20):
+        for batch in in_slices(batches, "text", SLICE_BYTES):
             values, first = shingle_sets(batch.column("text"), width)
             packed = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(packed, pa.binary())], ["node", "shingles"])

@@ -9,8 +9,8 @@ Fitting uses at most ``most_labelled`` labelled rows, picked by a seeded hash,
 so it takes the same time on any corpus; scoring is one narrow stage over all
 texts.  Defined results for odd rows: null and empty texts have no words and get
 the probabilities of such a text; rows with a null label are not learned from;
-repeated rows are scored alike; an empty label table is an error, an empty
-corpus gives no rows.
+repeated rows are scored alike; an empty corpus gives no rows, and a corpus
+without any labelled text is an error.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from propsift.llm.tables import read_table, stored
 CATEGORIES = ["low_quality", "toxic"]
 MOST_LABELLED = 20_000
 MOST_WORDS = 3_000
+#: Text that a task hashes at once; its arrays take some fifty times as much memory.
+SLICE_BYTES = 1 << 19
 STEM_BYTES = (5, 7, 9)
 
 _SYMBOLS = [b for b in range(0x21, 0x7F) if not chr(b).isalnum()]
@@ -153,7 +155,7 @@ class ToxicityChain:
         names = [f"p_{c}" for c in self.categories]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, "text", 2 << 20):
+            for batch in in_slices(batches, "text", SLICE_BYTES):
                 found = chain.value.probabilities(batch.column("text"))
                 yield pa.RecordBatch.from_arrays([batch.column(keep), *[pa.array(p) for p in found.T]], [keep, *names])
 
@@ -170,7 +172,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
 
     def word_lists(vocabulary: np.ndarray | None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in in_slices(batches, "text", 2 << 20):
+            for batch in in_slices(batches, "text", SLICE_BYTES):
                 row, word = word_hits(batch.column("text"), vocabulary)
                 ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(ends), pa.array(word.view(np.int64)))
@@ -192,7 +194,10 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
 
     table = word_lists(names).toArrow().combine_chunks()
     if not table.num_rows:
-        raise ValueError("no labelled texts to learn from")
+        if not docs.isEmpty():
+            raise ValueError("no labelled texts to learn from")
+        blank = [SparseModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(i), 0.0) for i in range(len(categories))]
+        return ToxicityChain(categories, blank)
     lists = table["words"].combine_chunks()
     lists = lists.chunk(0) if isinstance(lists, pa.ChunkedArray) else lists
     place = lists.flatten().to_numpy()

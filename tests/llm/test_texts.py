@@ -207,3 +207,12 @@ def test_empty_tables_give_no_rows(spark):
     assert contamination.find_contamination(docs, items).count() == 0
     assert mixing.mix_sources(docs).count() == 0
     assert licences.find_licences(docs).count() == 0
+
+
+def test_toxicity_of_an_empty_corpus(spark):
+    docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
+    labels = spark.createDataFrame([(2, 1)], "doc_id long, toxic int")
+    chain = toxicity.fit_chain(docs.limit(0), labels, ["toxic"])
+    assert chain.score(docs.limit(0), "doc_id").collect() == []
+    with pytest.raises(ValueError):
+        toxicity.fit_chain(docs, labels, ["toxic"])
