@@ -11,8 +11,10 @@ range-partitioned sort instead, so no task ever holds the whole column.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +23,6 @@ from propsift.session import checkpoint_root
 
 FEATURES = ["area", "bedrooms", "bathrooms", "balcony", "floor"]
 
-# Poisson(1) cumulative probabilities, k = 0..9: weights for the bootstrap.
-POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(i) for i in range(k + 1)) for k in range(10)]
-
-
 def group_median(df: DataFrame, keys: list[str], value: str, count_all: bool = False) -> DataFrame:
     """keys, median_rate (interpolated exact median of non-null values), n."""
     n = F.count(F.lit(1)) if count_all else F.count(value)
@@ -37,78 +35,50 @@ def _uniform(*cols) -> F.Column:
     return (F.pmod(h, F.lit(1 << 52)).cast("double")) / float(1 << 52)
 
 
-def _poisson1(u: F.Column) -> F.Column:
-    """Inverse-CDF Poisson(1) draw from a uniform."""
-    expr = None
-    for k, p in enumerate(POISSON1_CDF):
-        expr = F.when(u < p, F.lit(k)) if expr is None else expr.when(u < p, F.lit(k))
-    return expr.otherwise(F.lit(len(POISSON1_CDF)))
-
+def median_ranks(n: int, draws: int, seed: int) -> np.ndarray:
+    """Ranks (1 to n) of the two middle rows in each of ``draws`` resamples of n rows.
 
-def _poisson_weight(count: F.Column, draw) -> F.Column:
-    """Poisson(count) from hash draws: exact sums of Poisson(1) draws up to 30,
-    the rounded normal approximation beyond."""
-    one = _poisson1(draw(F.lit(1))).cast("bigint")
-    two = one + _poisson1(draw(F.lit(2))).cast("bigint")
-    small = F.aggregate(
-        F.sequence(F.lit(1), count.cast("int")),
-        F.lit(0).cast("bigint"),
-        lambda acc, j: acc + _poisson1(draw(j)).cast("bigint"),
-    )
-    u1, u2 = draw(F.lit(-1)), draw(F.lit(-2))
-    z = F.sqrt(-2.0 * F.log(F.greatest(u1, F.lit(1e-300)))) * F.cos(2 * math.pi * u2)
-    large = F.greatest(F.round(count + F.sqrt(count) * z), F.lit(0)).cast("bigint")
-    return F.when(count == 1, one).when(count == 2, two).when(count <= 30, small).otherwise(large)
+    Resampling picks n ranks uniformly, so a middle one follows a beta
+    distribution and the next one lies above it like the smallest of the rest.
+    """
+    rng = np.random.default_rng([seed, n])
+    middle = (n + 1) // 2
+    first = rng.beta(middle, n - middle + 1, draws)
+    second = first if n % 2 else first + (1 - first) * rng.beta(1, n - middle, draws)
+    return np.minimum(np.stack([first, second]) * n, n - 1).astype(np.int64) + 1
 
 
 def bootstrap_median_interval(
-    df: DataFrame, key: str, value: str, replicates: int = 1000, seed: int = 7,
-    low_q: float = 0.025, high_q: float = 0.975, spread: float = 8.0,
+    df: DataFrame, key: str, value: str, replicates: int = 1000, seed: int = 7, low_q: float = 0.025, high_q: float = 0.975
 ) -> DataFrame:
-    """Percentile-bootstrap interval of each group's median (Poisson bootstrap).
-
-    Each replicate gives every row an independent Poisson(1) weight, which
-    for large groups matches resampling n rows with replacement.  Rows are
-    collapsed to distinct (key, value, count), and a value seen c times gets
-    weight Poisson(c).  A replicate's median only depends on values ranked
-    near n/2, so values ranked more than ``spread`` x sqrt(n) + 16 away are
-    merged into one value below and one above the band; by Poisson
-    additivity each merged value's weight is a single Poisson(count) draw.
-    Small groups keep every value.  The weighted median of each (group,
-    replicate) is taken with the exact ``percentile`` aggregate (zero weights
-    are skipped by it, so no filter sits on the weight expression); low and
-    high are percentiles over replicates.  Work per group grows with the
-    distinct values inside the band times replicates, not with its rows.
+    """Percentile-bootstrap interval of each group's median.
+
+    A resample's median depends on the ranks of its middle rows only, so these
+    are drawn from their exact distribution, whatever the group's size, and
+    looked up among the group's distinct values and their counts.  Work per
+    group grows with its distinct values plus the replicates.
     """
-    vals = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = vals.withColumn("_cum", F.sum("_c").over(upto)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(key))
-    )
-    reach = F.lit(spread) * F.sqrt(F.col("_n")) + F.lit(16.0)
-    lo_edge, hi_edge = F.col("_n") / 2 - reach, F.col("_n") / 2 + reach
-    side = F.when(F.col("_cum") <= lo_edge, F.lit(-1)).when(F.col("_cum") - F.col("_c") >= hi_edge, F.lit(1)).otherwise(F.lit(0))
-    sided = ranked.withColumn("_side", side)
-    band = sided.where(F.col("_side") == 0).select(key, value, "_c")
-    tails = sided.where(F.col("_side") != 0).groupBy(key, "_side").agg(
-        F.sum("_c").alias("_c"),
-        F.max(F.col(value)).alias("_vmax"),
-        F.min(F.col(value)).alias("_vmin"),
-    ).select(key, F.when(F.col("_side") < 0, F.col("_vmax")).otherwise(F.col("_vmin")).alias(value), "_c")
-    kept = band.unionByName(tails).withColumn("_h", F.xxhash64(F.lit(seed), F.col(key), F.col(value)))
-    rep = kept.withColumn("_r", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    w = _poisson_weight(F.col("_c"), lambda j: _uniform(F.col("_h"), F.col("_r"), j))
-    meds = rep.groupBy(key, "_r").agg(F.percentile(F.col(value), F.lit(0.5), w).alias("_m"))
-    bounds = meds.groupBy(key).agg(
-        F.percentile("_m", F.lit(low_q)).alias("low"), F.percentile("_m", F.lit(high_q)).alias("high")
-    )
-    point = group_median(df, [key], value)
-    out = point.join(bounds, on=key, how="left")
+    counted = df.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("_key"), F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
+    upto = Window.partitionBy("_key").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    values = counted.select("_key", F.sum("_c").over(upto).alias("_rank"), "_v", F.lit(None).cast("int").alias("_draw"))
+    kind = values.schema["_key"].dataType.simpleString()
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for group, n in zip(batch["_key"], batch["_n"]):
+                ranks = median_ranks(int(n), replicates, seed)
+                yield pd.DataFrame({"_key": group, "_rank": ranks.ravel(), "_draw": np.tile(np.arange(replicates), 2)})
+
+    sizes = counted.groupBy("_key").agg(F.sum("_c").alias("_n"))
+    draws = sizes.mapInPandas(draw, f"_key {kind}, _rank long, _draw int")
+    # From the highest rank down, the last value met before a draw is the one at its rank.
+    down = Window.partitionBy("_key").orderBy(F.desc("_rank"), F.asc_nulls_first("_draw")).rowsBetween(Window.unboundedPreceding, 0)
+    drawn = values.unionByName(draws, allowMissingColumns=True).withColumn("_v", F.last("_v", ignorenulls=True).over(down))
+    medians = drawn.where("_draw is not null").groupBy("_key", "_draw").agg(F.avg("_v").alias("_m"))
+    bounds = medians.groupBy("_key").agg(F.percentile("_m", F.lit(low_q)).alias("low"), F.percentile("_m", F.lit(high_q)).alias("high"))
+    out = group_median(df, [key], value).join(bounds, F.col(key).eqNullSafe(F.col("_key")), "left")
     return out.select(
-        key,
-        "median_rate",
-        F.least("low", "median_rate").alias("low"),
-        F.greatest("high", "median_rate").alias("high"),
+        key, "median_rate", F.least("low", "median_rate").alias("low"), F.greatest("high", "median_rate").alias("high")
     )
 
 
@@ -191,46 +161,32 @@ def collinearity_ranking(vif: DataFrame) -> DataFrame:
 def exact_quantiles(df: DataFrame, column: str, probs: list[float], partitions: int | None = None) -> list[float | None]:
     """Linearly interpolated exact quantiles of a column, without one task holding it.
 
-    Values are range-partitioned and sorted; each partition's row count goes
-    to the Spark driver (one number per partition), which locates the wanted ranks,
-    and only the rows at those ranks are fetched.
+    Equal values are counted first, so a common one weighs no more than others.
+    The distinct values are range-partitioned; each partition's row count goes to
+    the Spark driver (one number per partition), and only the partitions that
+    hold a wanted rank are sorted.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     vals = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = vals.repartitionByRange(n_parts, "v").sortWithinPartitions("v")
-    indexed = ordered.select("v", F.monotonically_increasing_id().alias("_id")).checkpoint()
-    part = F.shiftright(F.col("_id"), 33)
-    counts = indexed.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("c")).collect()
-    counts = sorted((r.p, r.c) for r in counts)
-    n = sum(c for _, c in counts)
-    if n == 0:
+    counted = vals.groupBy("v").agg(F.count(F.lit(1)).alias("c")).repartitionByRange(n_parts, "v")
+    ranged = counted.withColumn("p", F.spark_partition_id()).checkpoint()
+    totals = sorted(tuple(r) for r in ranged.groupBy("p").agg(F.sum("c")).collect())
+    ends = np.cumsum([c for _, c in totals])
+    if not len(ends):
         return [None for _ in probs]
-    offsets, acc = {}, 0
-    for p, c in counts:
-        offsets[p] = acc
-        acc += c
-    wanted = set()
-    for q in probs:
-        pos = (n - 1) * q
-        wanted.update({math.floor(pos), math.ceil(pos)})
-
-    def locate(r):
-        for p, c in counts:
-            if offsets[p] <= r < offsets[p] + c:
-                return (p << 33) + (r - offsets[p])
-        raise IndexError(r)
-
-    ids = {locate(r): r for r in wanted}
-    picked = indexed.where(F.col("_id").isin(list(ids))).collect()
-    at = {ids[row._id]: row.v for row in picked}
-    out = []
-    for q in probs:
-        pos = (n - 1) * q
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at[lo] + (at[hi] - at[lo]) * (pos - lo))
-    return out
+    places = [(int(ends[-1]) - 1) * q for q in probs]
+    wanted = sorted({r for at in places for r in (math.floor(at), math.ceil(at))})
+    homes = [int(np.searchsorted(ends, r, "right")) for r in wanted]
+    upto = Window.partitionBy("p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    sorted_parts = ranged.where(F.col("p").isin([totals[h][0] for h in set(homes)])).withColumn("upto", F.sum("c").over(upto))
+    picks = []
+    for r, h in zip(wanted, homes):
+        inside = r - (int(ends[h - 1]) if h else 0)
+        picks.append(F.min(F.when((F.col("p") == totals[h][0]) & (F.col("upto") > inside), F.col("v"))))
+    at = dict(zip(wanted, sorted_parts.agg(*picks).first()))
+    return [at[math.floor(x)] + (at[math.ceil(x)] - at[math.floor(x)]) * (x - math.floor(x)) for x in places]
 
 
 def histogram(df: DataFrame, column: str, bins: int | None = None) -> DataFrame:
@@ -288,9 +244,10 @@ def binned_counts(vals: DataFrame, x: str, lo: float, hi: float, bins: int) -> D
 def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian KDE at ``points`` grid points from min to max.
 
-    Bandwidth is the sample standard deviation times n^(-1/5).  Equal values
-    are grouped first, and each distinct value only visits grid points within
-    39 bandwidths, beyond which the kernel underflows to exactly 0.
+    Bandwidth is the sample standard deviation times n^(-1/5).  Each value only
+    visits grid points within 39 bandwidths, beyond which the kernel underflows
+    to exactly 0, and every task adds up its own values per grid point, so at
+    most ``points`` rows per task are shuffled.
     """
     spark = df.sparkSession
     vals = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
@@ -306,12 +263,11 @@ def kernel_density(df: DataFrame, column: str, points: int = 200) -> DataFrame:
     step = (hi - lo) / (points - 1)
     rng = hi - lo
     reach = 39.0 * h
-    grouped = vals.groupBy("x").agg(F.count(F.lit(1)).alias("c"))
     j_lo = F.greatest(F.ceil((F.col("x") - reach - lo) / step), F.lit(0)).cast("int")
     j_hi = F.least(F.floor((F.col("x") + reach - lo) / step), F.lit(points - 1)).cast("int")
-    spread = grouped.where(j_lo <= j_hi).select("x", "c", F.explode(F.sequence(j_lo, j_hi)).alias("j"))
+    spread = vals.where(j_lo <= j_hi).select("x", F.explode(F.sequence(j_lo, j_hi)).alias("j"))
     gx = F.lit(lo) + F.col("j") * F.lit(rng) / F.lit(points - 1)
-    contrib = F.col("c") * F.exp(-F.pow((gx - F.col("x")) / F.lit(h), 2) / 2)
+    contrib = F.exp(-F.pow((gx - F.col("x")) / F.lit(h), 2) / 2)
     sums = spread.groupBy("j").agg(F.sum(contrib).alias("s"))
     grid = spark.range(points).select(F.col("id").cast("int").alias("j"), F.lit(0.0).alias("s"))
     both = sums.unionByName(grid).groupBy("j").agg(F.sum("s").alias("s"))
