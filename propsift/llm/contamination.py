@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +44,12 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     ``words`` holds the sorted distinct word hashes, ``ends`` where each one's
     list ends in ``places``, and ``first`` the first place of each document.
+    ``part`` numbers the rows; store the index before it is searched more than once.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, "text", SLICE_BYTES):
+        task = TaskContext.get().partitionId() << 32
+        for part, batch in enumerate(in_slices(batches, "text", SLICE_BYTES), task):
             hashes, first = word_hashes(batch.column("text"))
             order = np.argsort(hashes, kind="stable")
             ranked = hashes[order]
@@ -54,12 +57,13 @@ def build_index(docs: DataFrame) -> DataFrame:
             ids = pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("doc_id"))
             blobs = [ranked[last], (last + 1).astype(np.int32), order.astype(np.int32), first.astype(np.int64)]
             yield pa.RecordBatch.from_arrays(
-                [ids, *[pa.array([b.tobytes()], pa.binary()) for b in blobs]], ["doc_ids", "words", "ends", "places", "first"]
+                [pa.array([part]), ids, *[pa.array([b.tobytes()], pa.binary()) for b in blobs]],
+                ["part", "doc_ids", "words", "ends", "places", "first"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        index, f"doc_ids array<{kind}>, words binary, ends binary, places binary, first binary"
+        index, f"part long, doc_ids array<{kind}>, words binary, ends binary, places binary, first binary"
     )
 
 
@@ -140,12 +144,12 @@ def search(index: DataFrame, items: list[tuple[str | None, str]], window: int =
                         np.add.at(hits, start[inside], 1)
                         np.add.at(hits, start[inside] + width, -1)
                         pairs.append(np.unique(np.stack([doc[inside], numbers[phrase[inside]]]), axis=1))
-                yield found_rows(batch.column("doc_ids")[row].values, first, words, hits, pairs, names)
+                yield found_rows(batch.column("part")[row].as_py(), batch.column("doc_ids")[row].values, first, hits, pairs, names)
 
     return index.mapInArrow(look, schema)
 
 
-def found_rows(ids: pa.Array, first: np.ndarray, words: np.ndarray, hits: np.ndarray, pairs: list, names: np.ndarray) -> pa.RecordBatch:
+def found_rows(part: int, ids: pa.Array, first: np.ndarray, hits: np.ndarray, pairs: list, names: np.ndarray) -> pa.RecordBatch:
     """The result rows of one index row."""
     n = len(ids)
     inside = np.cumsum(hits)[:-1] > 0
@@ -162,7 +166,6 @@ def found_rows(ids: pa.Array, first: np.ndarray, words: np.ndarray, hits: np.nda
         for doc, name in zip(docs, names[numbers], strict=True):
             if name is not None:
                 items[doc].add(name)
-    part = int(np.bitwise_xor.reduce(words)) & (2**63 - 1) if len(words) else 0
     pairs_of = pa.StructArray.from_arrays([pa.array(a - home), pa.array(b - home)], ["a", "b"])
     return pa.RecordBatch.from_arrays(
         [

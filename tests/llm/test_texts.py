@@ -140,6 +140,14 @@ def test_proximity_search_allows_shifted_words(spark):
     assert hits == {0: set(), 2: {1}}
 
 
+def test_equal_rows_in_several_partitions_all_stay(spark):
+    item = " ".join("abcdefghijkl")
+    copies = spark.createDataFrame([(1, item)] * 3, "doc_id long, text string").repartition(3)
+    items = spark.createDataFrame([("x", item), ("y", item[::-1])], "item_id string, text string")
+    found = contamination.find_contamination(copies, items, block_words=5).collect()
+    assert [(r.doc_id, r.n_hit, r["items"]) for r in found] == [(1, 12, ["x"])] * 3
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rng = random.Random(5)
     rows = [(i, " ".join("w" * rng.randint(1, 400)), rng.choice(["a", "a", "a", "b", None])) for i in range(400)]
