@@ -71,6 +71,33 @@ def path_templates(urls: DataFrame, least_share: float) -> DataFrame:
     return places.join(fixed, "host", "left").select("host", "path", F.concat(F.lit("/"), F.array_join(general, "/")).alias("template"))
 
 
+def parent_shares(leaves: DataFrame) -> DataFrame:
+    """(host, template) without labels: ``near_n`` and ``near_bad`` labels of the parent that judges it.
+
+    A parent judges when it has two or more labelled branches.  The counts stay
+    null where these differ by more than two standard errors.
+    """
+    parts = F.split(F.substring("template", 2, 1 << 30), "/")
+    depths = F.sequence(F.lit(0), F.size(parts) - 1)
+    above = leaves.select("host", "template", "n", "bad", parts.alias("parts"), F.explode(depths).alias("depth")).withColumn(
+        "parent", F.slice("parts", 1, F.col("depth"))
+    )
+    branches = above.where("n > 0").groupBy("host", "parent", F.get("parts", F.col("depth")).alias("part")).agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad")
+    )
+    parents = branches.groupBy("host", "parent").agg(
+        F.count("*").alias("branches"), F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"),
+        F.sum(F.col("bad") * F.col("bad") / F.col("n")).alias("squares"),
+    ).where("branches > 1")
+    common = (F.col("all_bad") + 1) / (F.col("all_n") + 2)
+    # Mean square, in standard errors, of the branches' distance from their common share.
+    apart = (F.col("squares") - F.col("all_bad") * F.col("all_bad") / F.col("all_n")) / (common * (1 - common) * F.col("branches"))
+    counts = F.when(apart <= 4, F.struct(F.col("all_n").alias("n"), F.col("all_bad").alias("bad")))
+    nearest = above.where("n = 0").join(parents.select("host", "parent", counts.alias("counts")), ["host", "parent"])
+    near = nearest.groupBy("host", "template").agg(F.max(F.struct("depth", "counts"))["counts"].alias("near"))
+    return near.select("host", "template", F.col("near.n").alias("near_n"), F.col("near.bad").alias("near_bad"))
+
+
 def judge_urls(
     urls: DataFrame, labelled: DataFrame, least_share: float = 0.02, strength: float = 4.0, reject_from: float = 0.8
 ) -> DataFrame:
@@ -95,9 +122,9 @@ def judge_urls(
     )
     leaves = leaves.join(trunk, ["host", "branch"]).withColumn("merged", F.coalesce(alike, F.lit(False)))
     merged = leaves.where("merged").groupBy("host", "branch").agg(F.sum("n").alias("like_n"), F.sum("bad").alias("like_bad"))
-    judged = leaves.join(merged, ["host", "branch"], "left")
-    n = F.when(F.col("merged"), F.col("like_n")).otherwise(F.col("n"))
-    bad = F.when(F.col("merged"), F.col("like_bad")).otherwise(F.col("bad"))
+    judged = leaves.join(merged, ["host", "branch"], "left").join(parent_shares(leaves), ["host", "template"], "left")
+    n = F.when(F.col("merged"), F.col("like_n")).otherwise(F.coalesce("near_n", "n"))
+    bad = F.when(F.col("merged"), F.col("like_bad")).otherwise(F.coalesce("near_bad", "bad"))
     judged = judged.withColumn("bad_share", (bad + strength / 2) / (n + strength)).select("host", "template", "bad_share")
     verdict = F.when(F.col("bad_share") >= reject_from, "block").otherwise("allow")
     return templates.join(judged, ["host", "template"]).withColumn("learned", verdict)

@@ -51,6 +51,17 @@ def test_templates_with_mostly_bad_labels_are_rejected(spark):
     assert {tuple(r) for r in found} == {("/spam/*", "block"), ("/news/*", "allow")}
 
 
+def test_templates_without_labels_follow_agreeing_branches(spark):
+    parts = {"pills/red": 1, "pills/blue": 1, "pills/new": None, "news/uk": 0, "news/fr": 1, "news/new": None, "alone/a": 1, "alone/b": None}
+    rows = [("a.example", f"/{part}/{i}", bad) for part, bad in parts.items() for i in range(30)]
+    pages = spark.createDataFrame(rows, "host string, path string, bad int")
+    found = urls.judge_urls(pages, pages.where("bad is not null")).select("template", "bad_share", "learned").distinct().collect()
+    shares = {r.template: r.bad_share for r in found}
+    assert shares["/pills/new/*"] == pytest.approx((60 + 2) / (60 + 4))
+    assert shares["/news/new/*"] == shares["/alone/b/*"] == 0.5
+    assert {r.template for r in found if r.learned == "block"} == {f"/{p}/*" for p, bad in parts.items() if bad} | {"/pills/new/*"}
+
+
 def test_nearest_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
     monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 16)
