@@ -6,7 +6,9 @@ another with the host's wrapper, a regular expression over slots without unions:
 what both have stays, a mismatch that repeats the slots before it makes them a
 repeated group, and any other mismatch becomes an optional group.  Slots add up
 their text on the way, so the finished wrapper tells which element holds a host's
-articles even where a single page has more advert than article.
+articles even where a single page has more advert than article.  Aligned slots also
+tell constant texts from varying ones: what stands in the same slot on most of a
+host's pages, word for word, is a notice of the site and no part of any article.
 
 Every task aligns its own pages first and sends one wrapper per host on, so a
 host with a third of all pages moves no more rows than others.  In wrappers that
@@ -24,6 +26,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Collection, Iterator
 from difflib import SequenceMatcher
 
@@ -38,6 +41,8 @@ from propsift.llm.urls import host_and_path
 MOST_SLOTS = 1_000
 HOSTS_AT_ONCE = 2_000
 LONGEST_GROUP = 4
+#: Pages that have to agree before a text counts as constant.
+LEAST_PAGES = 5
 
 #: Comments, elements whose content is no text, and tags; what lies between is text.
 MARKUP = re.compile(
@@ -47,7 +52,7 @@ MARKUP = re.compile(
     r"|<[/!?a-zA-Z][^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s=\"'<>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike "
@@ -67,6 +72,7 @@ SIDE_WORDS = frozenset(
 MAIN_ELEMENTS = frozenset(["article", "main"])
 #: Elements that no class or id puts beside the article.
 NEVER_SIDE = MAIN_ELEMENTS | {"html", "body", "h1"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words that name a part of the article itself when inside it.
 HEADING_WORDS = frozenset(["header", "masthead"])
 #: Block of slots that stand for several rare ones.
@@ -81,15 +87,15 @@ def element_name(tag: str, attributes: str, inside_main: bool) -> tuple[str, boo
     named, side = "", tag in SIDE_ELEMENTS or (tag == "header" and not inside_main)
     seems = "." if tag == "form" else ""
     listed = SIDE_WORDS - HEADING_WORDS if inside_main else SIDE_WORDS
-    for kind, *values in NAMED.findall(attributes) if attributes else ():
+    for kind, *values in ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values).lower()
-        words = re.split(r"[^a-z0-9]+", value)
         kind = kind.lower()
         if kind == "hidden":
             side = True
         elif kind == "role":
             side |= value in SIDE_ROLES
-        else:
+        elif kind in ("class", "id"):
+            words = re.split(r"[^a-z0-9]+", value)
             if tag not in NEVER_SIDE and not listed.isdisjoint(words):
                 # Words with digits are often numbers of a single page or element.
                 seems = "." + "-".join(w for w in words if w.isalpha())
@@ -155,11 +161,22 @@ def text_slots(page: str) -> list[tuple[str, str]]:
     return slots
 
 
+def checksum(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
+
+
+def of_article(slot: str) -> bool:
+    """Whether a slot is a heading, or stands right inside an article element: constant or not, it stays."""
+    path, block = slot.split(" ")
+    return block in HEADINGS or path.split("/")[-1].split(".")[0] in MAIN_ELEMENTS
+
+
 class Wrapper:
     """A union-free expression over text slots, with the text each one has held.
 
-    ``slots`` has [path, repeated, pages, characters] per slot; a slot that fewer
-    than ``pages`` pages had is optional.
+    ``slots`` has [path, repeated, pages, characters, constant] per slot; a slot that
+    fewer than ``pages`` pages had is optional.  ``constant`` maps the checksums of the
+    texts that all pages with the slot have there to their lengths.
     """
 
     def __init__(self, slots: list[list], pages: int):
@@ -169,7 +186,7 @@ class Wrapper:
     def of_page(cls, texts: list[tuple[str, str]]) -> Wrapper:
         slots: list[list] = []
         for path, text in texts:
-            slots.append([path, False, 1, len(text)])
+            slots.append([path, False, 1, len(text), {checksum(text): len(text)}])
             fold_tail(slots)
         return cls(slots, 1)
 
@@ -189,7 +206,7 @@ class Wrapper:
                 tail = merged[len(merged) - len(part) :] if 0 < len(part) <= len(merged) else []
                 if tail and [s[0] for s in tail] == [s[0] for s in part]:
                     for known, again in zip(tail, part, strict=True):
-                        known[1], known[3] = True, known[3] + again[3]
+                        repeat(known, again)
                 else:
                     merged += part
         if len(merged) > MOST_SLOTS:
@@ -198,7 +215,19 @@ class Wrapper:
 
     def expression(self) -> str:
         """Readable form: ``path+`` repeats, ``path?`` is optional."""
-        return " ; ".join(p + "+" * many + "?" * (pages < self.pages) for p, many, pages, _ in self.slots)
+        return " ; ".join(p + "+" * many + "?" * (pages < self.pages) for p, many, pages, *_ in self.slots)
+
+    def notices(self) -> list[str]:
+        """Slots, with the text's checksum, that read alike on most pages of the host.
+
+        Where such texts outweigh the varying ones, the pages are copies of each
+        other, and none counts as a notice.
+        """
+        texts = [s for s in self.slots if is_text(s[0])]
+        fixed = [s for s in texts if s[4] and s[2] >= max(LEAST_PAGES, self.pages / 2) and not of_article(s[0])]
+        if 2 * sum(s[2] * sum(s[4].values()) for s in fixed) > sum(s[3] for s in texts):
+            return []
+        return sorted({f"{s[0]} {text}" for s in fixed for text in s[4]})
 
     def around(self) -> list[str]:
         """Elements that seem to be beside the articles but hold most of the host's text.
@@ -209,7 +238,7 @@ class Wrapper:
         held: dict[str, int] = {}
         encloses: set[str] = set()
         total, outside = 0, False
-        for slot, _, _, characters in self.slots:
+        for slot, _, _, characters, _ in self.slots:
             path, block = slot.split(" ")
             names = path.split("/")
             if any(n.startswith("!") for n in names):
@@ -225,8 +254,12 @@ class Wrapper:
 
     def main_element(self) -> str:
         """Path of the element that holds the articles; empty for the whole page."""
-        around = self.around()
-        texts = [(s[0].split(" ")[0].split("/"), s[3]) for s in self.slots if is_text(s[0], around)]
+        around, notices = self.around(), set(self.notices())
+        texts = []
+        for path, _, pages, characters, constant in self.slots:
+            if is_text(path, around):
+                noticed = sum(n for text, n in constant.items() if f"{path} {text}" in notices)
+                texts.append((path.split(" ")[0].split("/"), characters - pages * noticed))
         chosen: list[str] = []
         while True:
             depth, inner = len(chosen), {}
@@ -245,7 +278,13 @@ class Wrapper:
 
 
 def joined(a: list, b: list) -> list:
-    return [a[0], a[1] or b[1], a[2] + b[2], a[3] + b[3]]
+    """The slot that two aligned ones become."""
+    return [a[0], a[1] or b[1], a[2] + b[2], a[3] + b[3], {text: n for text, n in a[4].items() if text in b[4]}]
+
+
+def repeat(known: list, again: list) -> None:
+    """Take a slot that follows its like into the same repeated group."""
+    known[1], known[3] = True, known[3] + again[3]
 
 
 def folded(slots: list[list], pages: int) -> list[list]:
@@ -260,13 +299,13 @@ def folded(slots: list[list], pages: int) -> list[list]:
         names = path.split("/")
         known |= {tuple(names[:n]) for n in range(1, len(names) + 1)}
     rest: dict[str, list] = {}
-    for (path, _), (_, _, own, characters) in ((s[0].split(" "), s) for s, c in zip(slots, common, strict=True) if not c):
+    for (path, _), (_, _, own, characters, _) in ((s[0].split(" "), s) for s, c in zip(slots, common, strict=True) if not c):
         names = path.split("/")
         depth = next(n for n in range(len(names), -1, -1) if tuple(names[:n]) in known)
         # A text beside the article stays so.
         mark = next((n for n in names[depth:] if n[:1] in ("!", "~")), None)
         parent = "/".join(names[:depth] + ([mark] if mark else []))
-        one = rest.setdefault(parent, [f"{parent} {FOLDED}", True, 0, 0])
+        one = rest.setdefault(parent, [f"{parent} {FOLDED}", True, 0, 0, {}])
         one[2], one[3] = min(pages, one[2] + own), one[3] + characters
     return kept + [rest[p] for p in sorted(rest)]
 
@@ -277,24 +316,31 @@ def fold_tail(slots: list[list]) -> None:
         again, known = slots[-size:], slots[-2 * size : -size]
         if [s[0] for s in again] == [s[0] for s in known]:
             for old, new in zip(known, again, strict=True):
-                old[1], old[3] = True, old[3] + new[3]
+                repeat(old, new)
+                old[4] |= new[4]
             del slots[-size:]
             return
 
 
-WRAPPER = "host string, pages long, slots array<struct<path:string,repeated:boolean,pages:long,characters:long>>"
-SLOT = pa.struct([("path", pa.string()), ("repeated", pa.bool_()), ("pages", pa.int64()), ("characters", pa.int64())])
+WRAPPER = "host string, pages long, slots array<struct<path:string,repeated:boolean,pages:long,characters:long,constant:map<long,long>>>"
+SLOT = pa.struct(
+    [("path", pa.string()), ("repeated", pa.bool_()), ("pages", pa.int64()), ("characters", pa.int64()), ("constant", pa.map_(pa.int64(), pa.int64()))]
+)
 
 
 def wrapper_rows(wrappers: dict[str, Wrapper]) -> pa.RecordBatch:
     names = SLOT.names
-    slots = [[dict(zip(names, s, strict=True)) for s in w.slots] for w in wrappers.values()]
+    slots = [[dict(zip(names, [*s[:4], list(s[4].items())], strict=True)) for s in w.slots] for w in wrappers.values()]
     return pa.RecordBatch.from_arrays(
         [pa.array(list(wrappers), pa.string()), pa.array([w.pages for w in wrappers.values()], pa.int64()), pa.array(slots, pa.list_(SLOT))],
         ["host", "pages", "slots"],
     )
 
 
+def read_wrapper(row: dict) -> Wrapper:
+    return Wrapper([[s["path"], s["repeated"], s["pages"], s["characters"], dict(s["constant"])] for s in row["slots"]], row["pages"])
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host of ``pages`` (host, html): its slots and main element."""
 
@@ -313,7 +359,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
         host, current = None, None
         for batch in batches:
             for row in batch.to_pylist():
-                own = Wrapper([[s[n] for n in SLOT.names] for s in row["slots"]], row["pages"])
+                own = read_wrapper(row)
                 if current is not None and row["host"] == host:
                     current.align(own)
                     continue
@@ -324,27 +370,31 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             yield wrapper_rows({host: current})
 
     partial = pages.select("host", "html").mapInArrow(from_pages, WRAPPER)
-    spread = partial.withColumn("lane", F.pmod(F.xxhash64("slots"), F.lit(32))).repartition("host", "lane")
+    spread = partial.withColumn("lane", F.pmod(F.xxhash64("slots.path", "slots.characters"), F.lit(32))).repartition("host", "lane")
     halfway = spread.sortWithinPartitions("host", "lane").select("host", "pages", "slots").mapInArrow(from_wrappers, WRAPPER)
-    return halfway.repartition("host").sortWithinPartitions("host", "pages", "slots").mapInArrow(from_wrappers, WRAPPER)
+    return halfway.repartition("host").sortWithinPartitions("host", "pages", "slots.path", "slots.characters").mapInArrow(from_wrappers, WRAPPER)
 
 
 def main_elements(wrappers: DataFrame) -> DataFrame:
-    """host, main (path of the element with the articles), the expression and around."""
+    """host, main (path of the element with the articles), the expression, around and notices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [Wrapper([[s[n] for n in SLOT.names] for s in r["slots"]], r["pages"]) for r in batch.to_pylist()]
+            own = [read_wrapper(r) for r in batch.to_pylist()]
             texts = [pa.array([f(w) for w in own], pa.string()) for f in (Wrapper.main_element, Wrapper.expression)]
-            around = pa.array([w.around() for w in own], pa.list_(pa.string()))
-            yield pa.RecordBatch.from_arrays([batch.column("host"), *texts, around], ["host", "main", "expression", "around"])
+            lists = [pa.array([f(w) for w in own], pa.list_(pa.string())) for f in (Wrapper.around, Wrapper.notices)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), *texts, *lists], ["host", "main", "expression", "around", "notices"])
 
-    return wrappers.mapInArrow(run, "host string, main string, expression string, around array<string>")
+    return wrappers.mapInArrow(run, "host string, main string, expression string, around array<string>, notices array<string>")
 
 
-def article_text(page: str, main: str, around: Collection[str] = ()) -> str:
+def article_text(page: str, main: str, around: Collection[str] = (), notices: Collection[str] = ()) -> str:
     """Texts of the page inside ``main`` and outside menus, adverts and the like."""
-    own = [(path.split(" ")[0], text) for path, text in text_slots(page) if is_text(path, around)]
+    own = [
+        (slot.split(" ")[0], text)
+        for slot, text in text_slots(page)
+        if is_text(slot, around) and not (notices and f"{slot} {checksum(text)}" in notices)
+    ]
     inside = [text for path, text in own if not main or path == main or path.startswith(main + "/")]
     return " ".join(inside or [text for _, text in own])
 
@@ -352,16 +402,18 @@ def article_text(page: str, main: str, around: Collection[str] = ()) -> str:
 def extract_articles(pages: DataFrame) -> DataFrame:
     """Main text of ``pages`` (page_id, url, html): page_id, url and text."""
     pages = pages.select("page_id", "url", "html", host_and_path(F.col("url"))[0].alias("host"))
-    found = stored(main_elements(infer_wrappers(pages)), "page-wrappers").select(F.col("host").alias("_host"), "main", "around")
+    found = stored(main_elements(infer_wrappers(pages)), "page-wrappers").select(
+        F.col("host").alias("_host"), "main", "around", "notices"
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, "html", 8 << 20):
-            rows = zip(batch.column("html"), batch.column("main").to_pylist(), batch.column("around").to_pylist(), strict=True)
-            texts = [article_text(page.as_py() or "", main or "", around or ()) for page, main, around in rows]
+            rows = zip(batch.column("html"), *[batch.column(c).to_pylist() for c in ("main", "around", "notices")], strict=True)
+            texts = [article_text(page.as_py() or "", main or "", around or (), notices or ()) for page, main, around, notices in rows]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    fitted = pages.join(found, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "main", "around")
+    fitted = pages.join(found, F.col("host") == F.col("_host"), "left").select("page_id", "url", "html", "main", "around", "notices")
     return fitted.mapInArrow(run, f"page_id {kind}, url string, text string")
 
 

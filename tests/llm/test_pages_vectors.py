@@ -136,7 +136,35 @@ def article_texts(pages):
     known = wrappers.Wrapper.of_page(wrappers.text_slots(pages[0]))
     for page in pages[1:]:
         known.align(wrappers.Wrapper.of_page(wrappers.text_slots(page)))
-    return [wrappers.article_text(p, known.main_element(), known.around()) for p in pages]
+    return [wrappers.article_text(p, known.main_element(), known.around(), known.notices()) for p in pages]
+
+
+@pytest.mark.parametrize("attribute", ['style="overflow:hidden"', 'aria-hidden="false"', 'data-hidden="0"'])
+def test_only_the_hidden_attribute_hides(attribute):
+    page = "<body><article {}><h1>Title</h1><p>Text</p></article><p>Rest</p></body>"
+    assert article_texts([page.format(attribute)]) == ["Title Text"]
+    assert article_texts([page.format("hidden")]) == ["Rest"]
+
+
+BANNER_PAGES = [
+    f"<body><div class=c1>Read us every day.</div>{'<div class=flag>New</div>' * bool(i % 3)}<div class=c2><h1>Title {i}</h1><p>{'Text ' * 9}{i}</div></body>"
+    for i in range(8)
+]
+
+
+def test_a_text_that_every_page_repeats_is_no_article():
+    assert article_texts(BANNER_PAGES) == [f"Title {i} " + "Text " * 9 + str(i) for i in range(8)]
+
+
+def test_constant_texts_are_found_by_aligning(monkeypatch):
+    """Slots that are only listed one after another tell nothing about the host."""
+    monkeypatch.setattr(wrappers.Wrapper, "align", lambda self, other: self.slots.extend(other.slots))
+    assert all("Read us" in text for text in article_texts(BANNER_PAGES))
+
+
+def test_pages_that_copy_each_other_keep_their_text():
+    page = "<body><div class=a><h1>Title</h1><div class=b>Some text.</div></div></body>"
+    assert article_texts([page] * 9) == ["Title Some text."] * 9
 
 
 def test_articles_in_elements_of_their_own_outweigh_a_shared_line(monkeypatch):
