@@ -190,6 +190,41 @@ def test_licences_by_shared_bigrams(spark):
     assert [[f.licence for f in r.found] for r in sorted(found)] == [["MIT"], ["MIT"], [], [], [], ["proprietary"]]
 
 
+def test_licence_notices_and_statements_inside_lines(spark):
+    mit = licences.TEMPLATES["MIT"][2]
+    texts = {
+        "Some tool\n\nMIT License\n\nCopyright 2020 X": ["MIT"],
+        "Copyright 2020 X\n\n" + mit.replace("copy of", "copy\nof") + "\n\nThe end": ["MIT"],
+        "# " + licences.GNU_NOTICE.format("General Public License", 3).replace("the ", "the\n# "): ["GPL-3.0"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "Copyright 2020 X. All rights reserved. See below.": ["proprietary"],
+        "As of today this work is licensed under the GNU Affero General Public License, version 3, so share it.": ["AGPL-3.0"],
+        "my code, " + licences.TEMPLATES["BSD-3-Clause"][1] + " more": ["BSD-3-Clause"],
+        "my code, " + licences.BSD_CONDITIONS + " more": ["BSD-2-Clause"],
+        "The program has rights and a license, granted under conditions.": [],
+    }
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [list(dict.fromkeys(f.licence for f in r.found)) for r in sorted(found)] == list(texts.values())
+
+
+def test_licence_scores_of_lines_equal_brute_force(spark):
+    """Statements with words dropped, doubled and swapped at random."""
+    rng = random.Random(12)
+    known = licences.prepared(licences.TEMPLATES)
+    lines = []
+    for t in known * 3:
+        changed = [w for w in t.words for _ in range(rng.choices((0, 1, 2), (5, 90, 5))[0])]
+        lines.append(" ".join(changed))
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    for row in found:
+        words = lines[row.doc_id].split()
+        own = {" ".join(p) for p in zip(words, words[1:])}
+        scores = [(2 * len(own & set(t.bigrams)) / (len(own) + len(t.bigrams)), t.licence) for t in known]
+        best = max((s for s, _ in scores), default=0)
+        if best >= 0.8:
+            assert (min(k for s, k in scores if s == best), pytest.approx(best)) in [tuple(f) for f in row.found]
+
+
 def test_toxicity_chain_on_held_out_rows(spark):
     """Insults and texts are made up for the test."""
     rng = random.Random(8)
