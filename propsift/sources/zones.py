@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,12 +33,19 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType, columns:
 
     A missing path raises ``FileNotFoundError`` before any job runs.  Every
     declared column must be present with exactly the declared type (nullability
-    aside); otherwise ``SchemaMismatch``.  Only the footer is read to check.
+    aside); otherwise ``SchemaMismatch``.  A Spark job reads the footers of all
+    files to check, so one file with another type is found too; a column that only
+    some files lack is null in their rows.
     Returns the declared columns, or just ``columns`` of them, in order.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        raise SchemaMismatch(f"{path}: its files differ in the type of a column") from error
     stored = {f.name: f.dataType for f in df.schema.fields}
     wanted = columns or schema.fieldNames()
     declared = {f.name: f.dataType for f in schema.fields}

@@ -24,6 +24,15 @@ def test_type_mismatch_is_an_error(spark, small_dir):
         read_declared(spark, out, LISTING_PAGES)
 
 
+def test_one_file_with_another_type_is_an_error(spark, small_dir, tmp_path):
+    out = str(tmp_path / "pages")
+    pages = spark.read.parquet(os.path.join(small_dir, "listing_pages.parquet"))
+    pages.write.parquet(out)
+    pages.limit(1).withColumn("page", F.col("page").cast("bigint")).write.mode("append").parquet(out)
+    with pytest.raises(SchemaMismatch):
+        read_declared(spark, out, LISTING_PAGES)
+
+
 def test_missing_ruled_column_fails_without_reading(spark, small_dir):
     interim = read_zone(spark, small_dir, "interim_listings").drop("locality")
     with pytest.raises(MissingRuledColumn):
