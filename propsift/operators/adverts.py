@@ -1,4 +1,4 @@
-"""Adverts over time and beside each other: price changes, comparables, same homes."""
+"""Adverts over time and beside each other: price changes, comparables, same homes, daily stock."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from propsift.operators.graph import components, links_by_value
 from propsift.operators.sequence import CHUNK, in_chunks
+from propsift.sources.zones import stored_lookup
 
 ALIKE = ["city", "sector", "prop_type"]
 
@@ -70,3 +71,35 @@ def same_home_groups(listings: DataFrame) -> DataFrame:
     return homes.join(homes.groupBy("home_id").agg(F.count("*").alias("home_rows")), "home_id").select(
         "ingest_seq", "home_id", "home_rows"
     )
+
+
+def market_stock(sightings: DataFrame) -> DataFrame:
+    """Adverts on the market per city and calendar day, with their median price.
+
+    An advert is a url within a city, on the market from its first to its last
+    sighting, at the price last seen.  Sightings are reduced to one a day first.
+    The live adverts are then counted per price, in stretches of days over which
+    the count stays, so no advert is repeated for every day it is live.
+    """
+    timed = sightings.where("scraped_at IS NOT NULL").withColumn("day", F.to_date("scraped_at"))
+    latest = F.max_by("price", F.struct("scraped_at", "ingest_seq")).alias("price")
+    advert = Window.partitionBy("city", "url").orderBy("day")
+    daily = stored_lookup(timed.groupBy("city", "url", "day").agg(latest).select(
+        "city", "price", "day", F.lag("day").over(advert).isNull().alias("appears"), F.lead("day").over(advert).alias("next")
+    ), "adverts-by-day")
+
+    until = F.coalesce("next", F.date_add("day", 1))
+    steps = F.array(F.struct("day", F.lit(1).alias("step")), F.struct(until.alias("day"), F.lit(-1).alias("step")))
+    changes = daily.select("city", "price", F.inline(steps)).groupBy("city", "price", "day").agg(F.sum("step").alias("step"))
+    price = Window.partitionBy("city", "price").orderBy("day")
+    counts = changes.select("city", "price", "day", F.sum("step").over(price).alias("live"), F.lead("day").over(price).alias("next"))
+    days = F.explode(F.sequence("day", F.date_sub("next", 1))).alias("day")
+    live = counts.where("live > 0").select("city", "price", "live", days)
+
+    flows = daily.groupBy("city", "day").agg(
+        F.count_if("appears").alias("appeared"), F.count_if(F.col("next").isNull()).alias("last_seen")
+    )
+    calendar = daily.groupBy("city").agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    every = calendar.unionByName(flows, allowMissingColumns=True).unionByName(live, allowMissingColumns=True)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("live", "appeared", "last_seen")]
+    return every.groupBy("city", "day").agg(*totals, F.percentile("price", F.lit(0.5), F.col("live")).alias("median_price"))

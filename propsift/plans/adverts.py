@@ -21,6 +21,10 @@ def same_home_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.same_home_groups(raw(spark, tables_dir, ["ingest_seq", "url", "property_hash"]))
 
 
+def market_stock_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.market_stock(processed(spark, tables_dir, ["ingest_seq", "city", "url", "price", "scraped_at"]))
+
+
 PRICE_REVISIONS_SQL = """
 WITH s AS (SELECT DISTINCT ingest_seq, url, price, scraped_at FROM raw_listings),
 w AS (SELECT *, lag(price) OVER (PARTITION BY url ORDER BY ingest_seq) AS previous_price FROM s)
@@ -45,3 +49,20 @@ SELECT a.ingest_seq, a.url, a.price, CAST(coalesce(u.n, 0) AS INTEGER) AS compar
        a.area * u.rate AS estimate
 FROM a LEFT JOIN used u USING (ingest_seq)
 """
+
+MARKET_STOCK_SQL = """
+WITH s AS (SELECT DISTINCT city, url, ingest_seq, scraped_at, price FROM processed_listings),
+a AS (SELECT city, url, min(scraped_at)::DATE AS first, max(scraped_at)::DATE AS last FROM s GROUP BY city, url),
+d AS (SELECT city, unnest(generate_series(min(first), max(last), INTERVAL 1 DAY))::DATE AS day FROM a GROUP BY city),
+p AS (
+  SELECT d.city, d.day, a.url, any_value(a.first) AS first, any_value(a.last) AS last,
+         arg_max(s.price, (s.scraped_at, s.ingest_seq)) AS price
+  FROM d JOIN a ON a.city = d.city AND d.day BETWEEN a.first AND a.last
+  JOIN s ON s.city = a.city AND s.url = a.url AND s.scraped_at::DATE <= d.day
+  GROUP BY d.city, d.day, a.url
+)
+SELECT d.city, d.day, count(p.url) AS live, count(*) FILTER (p.first = d.day) AS appeared,
+       count(*) FILTER (p.last = d.day) AS last_seen, median(p.price) AS median_price
+FROM d LEFT JOIN p ON p.city = d.city AND p.day = d.day
+GROUP BY d.city, d.day
+"""

@@ -114,11 +114,22 @@ def column_names_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- enrichment stage ---------------------------------------------------------------
 
-def enrich_zone(raw_rows: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write the interim zone (overwrite) and the enrichment summary."""
-    paths = {"interim": os.path.join(out_dir, "interim"), "enrich_summary": os.path.join(out_dir, "enrich_summary")}
+def _write_stage(df: DataFrame, path: str, zone_path: str | None) -> str:
+    """Write ``df`` in place of the zone at ``zone_path``, or to the new folder ``path`` if there is none."""
+    if zone_path:
+        return replace_zone(df, zone_path)
+    write_new(df, path)
+    return path
+
+
+def enrich_zone(raw_rows: DataFrame, out_dir: str, zone_path: str | None = None) -> dict[str, str]:
+    """Write the interim rows and the enrichment summary.
+
+    The rows replace the zone at ``zone_path`` if one is given.
+    """
+    paths = {"enrich_summary": os.path.join(out_dir, "enrich_summary")}
     spark = raw_rows.sparkSession
-    write_new(drop_incomplete(enrich_columns(raw_rows)), paths["interim"])
+    paths["interim"] = _write_stage(drop_incomplete(enrich_columns(raw_rows)), os.path.join(out_dir, "interim"), zone_path)
     written = read_declared(spark, paths["interim"], INTERIM_LISTINGS)
     write_new(enrich_summary_of(raw_rows, written), paths["enrich_summary"])
     return paths
@@ -161,12 +172,15 @@ def failure_cases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return failure_cases(with_failures(interim(spark, tables_dir)))
 
 
-def validate_zone(interim_rows: DataFrame, out_dir: str) -> dict[str, str]:
-    """Write processed rows, quarantined rows with failures, and the two reports."""
+def validate_zone(interim_rows: DataFrame, out_dir: str, zone_path: str | None = None) -> dict[str, str]:
+    """Write processed rows, quarantined rows with failures, and the two reports.
+
+    The processed rows replace the zone at ``zone_path`` if one is given.
+    """
     paths = {k: os.path.join(out_dir, k) for k in ("processed", "quarantine", "validation_summary", "rejection_reasons")}
     spark = interim_rows.sparkSession
     ok, bad = split_valid(with_failures(interim_rows))
-    write_new(ok, paths["processed"])
+    paths["processed"] = _write_stage(ok, paths["processed"], zone_path)
     write_new(bad, paths["quarantine"])
     processed_rows, quarantined = spark.read.parquet(paths["processed"]), spark.read.parquet(paths["quarantine"])
     write_new(validation_summary_of(processed_rows, quarantined), paths["validation_summary"])
@@ -182,8 +196,7 @@ def interim_to_processed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_processed_zone(interim_rows: DataFrame, zone_path: str) -> DataFrame:
     """Clean ``interim_rows`` into the processed zone at ``zone_path``, in place of all it held."""
     spark = interim_rows.sparkSession
-    paths = validate_zone(interim_rows, new_work_dir(spark, "interim-to-processed"))
-    replace_zone(spark.read.parquet(paths["processed"]), zone_path)
+    validate_zone(interim_rows, new_work_dir(spark, "interim-to-processed"), zone_path)
     return read_replaceable(spark, zone_path, PROCESSED_LISTINGS)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from propsift.operators import stats as S
+from propsift.operators.effects import feature_effects
 from propsift.plans.clean import clean_raw_zone
-from propsift.plans.common import cards, processed
+from propsift.plans.common import cards, one_per_seq, processed
 from propsift.plans.ingest import CARDS_TO_PROCESSED_SQL
 from propsift.plans.ingest import write_ingest_run
 from propsift.session import new_work_dir
@@ -148,6 +149,16 @@ def cards_to_processed(spark: SparkSession, tables_dir: str, out_dir: str) -> di
     return paths
 
 
+DRIVERS = ["area", "bedrooms", "bathrooms", "balcony", "floor", "pooja_room", "servant_room", "store_room"]
+
+
+def price_drivers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one more unit of each feature adds to the log price of otherwise alike listings."""
+    alike = ["city", "sector", "prop_type", "furnished"]
+    p = one_per_seq(processed(spark, tables_dir, ["ingest_seq", "price", *alike, *DRIVERS]))
+    return feature_effects(p.withColumn("label", F.log1p("price")), alike, DRIVERS, "label")
+
+
 def cards_city_median_rate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = cards_to_processed(spark, tables_dir, new_work_dir(spark, "cards-median"))
     p = read_declared(spark, paths["processed"], PROCESSED_LISTINGS, ["city", "price_per_sqft"])

@@ -15,9 +15,11 @@ from propsift.operators import features as FE
 from propsift.operators import metrics as ME
 from propsift.operators import models as MO
 from propsift.operators.cards import RAW_OUTPUT, admit, conform_raw, parse_cards
+from propsift.operators.drift import feature_drift
 from propsift.operators.enrich import enrich_columns
-from propsift.operators.validate import with_failures
-from propsift.plans.common import cards, one_per_seq, processed, stored_lookup
+from propsift.operators.validate import split_valid, with_failures
+from propsift.plans.clean import INTERIM_TO_PROCESSED_SQL
+from propsift.plans.common import cards, interim, one_per_seq, processed, stored_lookup
 from propsift.plans.market import density_sql, histogram_sql
 from propsift.session import new_work_dir
 
@@ -144,6 +146,14 @@ def target_encode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feature_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the valid rows of the interim zone lie from the stored processed zone, per model feature and in price."""
+    numbers = [c for c in MO.BASELINE_FEATURES if c not in FE.CATEGORICAL] + ["price"]
+    columns = [*FE.CATEGORICAL, *numbers]
+    valid = split_valid(with_failures(interim(spark, tables_dir)))[0]
+    return feature_drift(processed(spark, tables_dir, columns), valid.select(*columns), FE.CATEGORICAL, numbers)
+
+
 # ---- closed-form estimate and its metrics -------------------------------------------
 
 def closed_form_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -320,3 +330,31 @@ JOIN codes s ON s."column" = 'sector' AND s.value = coalesce(p.sector, 'None')
 JOIN codes t ON t."column" = 'prop_type' AND t.value = coalesce(p.prop_type, 'None')
 JOIN codes f ON f."column" = 'furnished' AND f.value = coalesce(p.furnished, 'None')
 """
+
+_TEXTS = "city, sector, prop_type, furnished"
+_NUMBERS = "area, bedrooms, bathrooms, balcony, floor, pooja_room, servant_room, store_room, price"
+
+
+def _long(columns: str, kind: str, table: str, old: int) -> str:
+    names = columns.split(", ")
+    cells = ", ".join(f"{{'feature': '{c}', 'v': CAST({c} AS {kind})}}" for c in names)
+    return f"SELECT c.feature, c.v, {old} AS old FROM (SELECT unnest([{cells}]) AS c FROM {table})"
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH fresh AS ({INTERIM_TO_PROCESSED_SQL}),
+size AS (SELECT nullif((SELECT count(*) FROM processed_listings), 0) AS o, nullif((SELECT count(*) FROM fresh), 0) AS n),
+texts AS ({_long(_TEXTS, "VARCHAR", "processed_listings", 1)} UNION ALL {_long(_TEXTS, "VARCHAR", "fresh", 0)}),
+numbers AS ({_long(_NUMBERS, "DOUBLE", "processed_listings", 1)} UNION ALL {_long(_NUMBERS, "DOUBLE", "fresh", 0)}),
+t AS (SELECT feature, v, sum(old) AS o, sum(1 - old) AS n FROM texts GROUP BY feature, v),
+c AS (SELECT feature, v, sum(old) AS o, sum(1 - old) AS n FROM numbers WHERE v IS NOT NULL GROUP BY feature, v),
+r AS (SELECT feature, min(v) AS low, max(v) AS high FROM c WHERE o > 0 GROUP BY feature),
+k AS (SELECT feature, v, n, sum(o) OVER w AS o_upto, sum(n) OVER w AS n_upto FROM c WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT feature, sum(abs(t.o / size.o - t.n / size.n)) / 2 AS distance,
+       sum(CASE WHEN t.o = 0 THEN t.n ELSE 0 END) / any_value(size.n) AS unseen_share
+FROM t, size GROUP BY feature
+UNION ALL
+SELECT k.feature, max(abs(k.o_upto / size.o - k.n_upto / size.n)),
+       sum(CASE WHEN k.v < r.low OR k.v > r.high THEN k.n ELSE 0 END) / any_value(size.n)
+FROM k JOIN r USING (feature), size GROUP BY k.feature
+"""

@@ -104,8 +104,8 @@ def _versions(spark: SparkSession, zone_path: str, complete: bool) -> list[int]:
     return sorted(v for v in found if not complete or path_exists(spark, os.path.join(zone_path, f"version={v}", "_SUCCESS")))
 
 
-def replace_zone(df: DataFrame, zone_path: str) -> None:
-    """Replace all rows of the zone at ``zone_path`` by ``df``.
+def replace_zone(df: DataFrame, zone_path: str) -> str:
+    """Replace all rows of the zone at ``zone_path`` by ``df``; return the folder that now holds them.
 
     The rows become the zone's next version.  Readers see the old ones until the
     last file is in place, also when ``df`` itself reads the zone, and a run that
@@ -113,7 +113,9 @@ def replace_zone(df: DataFrame, zone_path: str) -> None:
     deletes them.
     """
     last = max(_versions(df.sparkSession, zone_path, complete=False), default=0)
-    write_new(df, os.path.join(zone_path, f"version={last + 1}"))
+    path = os.path.join(zone_path, f"version={last + 1}")
+    write_new(df, path)
+    return path
 
 
 def read_replaceable(spark: SparkSession, zone_path: str, schema: T.StructType) -> DataFrame:

@@ -76,6 +76,23 @@ def test_homes_equal_union_find(spark):
     assert all(r.home_rows == sizes[r.home_id] for r in got)
 
 
+def test_stock_follows_adverts_day_by_day(spark):
+    def at(day, hour=9):
+        return datetime.datetime(2026, 1, day, hour)
+
+    rows = [
+        (1, "x", "a", 10.0, at(1)), (2, "x", "a", 30.0, at(3)), (3, "x", "a", 20.0, at(3)),  # equal times: the later row counts
+        (4, "x", "b", 40.0, at(2, 23)), (5, "x", "c", None, at(6)), (6, "y", "a", 5.0, at(2)), (7, "y", "a", 5.0, None),
+    ]
+    table = spark.createDataFrame(rows * 2, "ingest_seq long, city string, url string, price double, scraped_at timestamp_ntz")
+    got = {(r.city, r.day.day): tuple(r)[2:] for r in A.market_stock(table).collect()}
+    assert got == {
+        ("x", 1): (1, 1, 0, 10.0), ("x", 2): (2, 1, 1, 25.0), ("x", 3): (1, 0, 1, 20.0), ("x", 4): (0, 0, 0, None),
+        ("x", 5): (0, 0, 0, None), ("x", 6): (1, 1, 1, None), ("y", 2): (1, 1, 1, 5.0),
+    }
+    assert A.market_stock(table.limit(0)).count() == 0
+
+
 class Stopped(rates.CityRates):
     """Fails inside its second batch, once the valid rows are written."""
 
