@@ -2,8 +2,9 @@
 
 The categories are learned one after another.  Each model sees which words a
 text holds and the probabilities of all earlier categories.  For training, those
-probabilities come from models that did not see the row (out-of-fold), so a
-later model learns to trust an earlier one as much as it deserves on new texts.
+probabilities come from models that did not see the row (out-of-fold), neither in
+their weights nor in the choice of their words, so a later model learns to trust an
+earlier one as much as it deserves on new texts.
 
 Fitting uses at most ``most_labelled`` labelled rows, picked by a seeded hash,
 so it takes the same time on any corpus; scoring is one narrow stage over all
@@ -168,7 +169,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
     """Fit the chain on texts (doc_id, text) and labels (doc_id, 0/1 per category)."""
     key = F.xxhash64("doc_id", F.lit(seed))
     chosen = labels.dropna(subset=["doc_id", *categories]).orderBy(key, "doc_id").limit(most_labelled)
-    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", *categories)
+    chosen = chosen.select("doc_id", *categories, F.pmod(F.xxhash64("doc_id", F.lit(seed + 1)), F.lit(folds)).alias("fold"))
+    values = [*categories, "fold"]
+    joined = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", *values)
 
     def word_lists(vocabulary: np.ndarray | None) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,21 +179,29 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
                 row, word = word_hits(batch.column("text"), vocabulary)
                 ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(ends), pa.array(word.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([words, *[batch.column(c).cast(pa.float64()) for c in categories]], ["words", *categories])
+                yield pa.RecordBatch.from_arrays([words, *[batch.column(c).cast(pa.float64()) for c in values]], ["words", *values])
 
-        return joined.mapInArrow(run, "words array<long>, " + ", ".join(f"{c} double" for c in categories))
+        return joined.mapInArrow(run, "words array<long>, " + ", ".join(f"{c} double" for c in values))
 
-    # Words that tell nothing are left behind before rows come to the driver.
-    sums = [F.sum(c).alias(c) for c in categories]
-    counts = word_lists(None).select(F.explode("words").alias("word"), *categories).groupBy("word").agg(F.count("*").alias("n"), *sums)
+    # Words that tell nothing are left behind before rows come to the driver.  A fold's
+    # model has words of its own, picked without the rows it is to predict.
+    trained = [(c, None) for c in categories] + [(c, f) for c in categories[:-1] for f in range(folds)]
+
+    def seen(left_out: int | None, value: F.Column) -> F.Column:
+        return value if left_out is None else F.when(F.col("fold") != left_out, value)
+
+    sums = [F.sum(seen(f, F.col(c))).alias(f"with_{i}") for i, (c, f) in enumerate(trained)]
+    sums += [F.count(seen(f, F.lit(1))).alias(f"n_{i}") for i, (_, f) in enumerate(trained)]
+    counts = word_lists(None).select(F.explode("words").alias("word"), *values).groupBy("word").agg(F.count("*").alias("n"), *sums)
     counts = stored(counts.where("n >= 3"), "toxicity-words")
-    shares = joined.select(*[F.avg(c).alias(c) for c in categories]).first()
-    vocabulary: set[int] = set()
-    for category in categories:
-        share = min(max(shares[category] or 0.0, 1e-6), 1 - 1e-6)
-        score = F.pow(F.col(category) - F.col("n") * share, 2) / F.col("n")
-        vocabulary.update(r.word for r in counts.orderBy(score.desc(), "word").limit(MOST_WORDS).collect())
-    names = np.sort(np.array(list(vocabulary), np.int64).view(np.uint64))
+    shares = joined.agg(*[F.avg(seen(f, F.col(c))) for c, f in trained]).first()
+    picked: dict[tuple[str, int | None], np.ndarray] = {}
+    for i, model in enumerate(trained):
+        share = min(max(shares[i] or 0.0, 1e-6), 1 - 1e-6)
+        score = F.pow(F.col(f"with_{i}") - F.col(f"n_{i}") * share, 2) / F.col(f"n_{i}")
+        best = counts.where(F.col(f"n_{i}") >= 3).orderBy(score.desc(), "word").limit(MOST_WORDS).select("word").collect()
+        picked[model] = np.array([r.word for r in best], np.int64).view(np.uint64)
+    names = np.unique(np.concatenate(list(picked.values())))
 
     table = word_lists(names).toArrow().combine_chunks()
     if not table.num_rows:
@@ -203,15 +214,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], folds:
     place = lists.flatten().to_numpy()
     word = names[place] if len(names) else place.view(np.uint64)
     row = np.repeat(np.arange(table.num_rows), np.diff(lists.offsets.to_numpy()))
-    fold = np.random.default_rng(seed).integers(0, folds, table.num_rows)
+    fold = table["fold"].to_numpy()
     models, earlier = [], np.zeros((table.num_rows, 0))
     for i, category in enumerate(categories):
         label = table[category].to_numpy()
-        models.append(fit_sparse(row, word, earlier, label))
+        known = np.isin(word, picked[category, None])
+        models.append(fit_sparse(row[known], word[known], earlier, label))
         if i + 1 < len(categories):
             unseen = np.zeros(len(label))
             for f in range(folds):
-                inside = fold[row] != f
+                inside = (fold[row] != f) & np.isin(word, picked[category, f])
                 others = np.cumsum(fold != f) - 1
                 part = fit_sparse(others[row[inside]], word[inside], earlier[fold != f], label[fold != f])
                 unseen[fold == f] = part.probability(row, word, earlier)[fold == f]

@@ -252,6 +252,16 @@ def test_empty_tables_give_no_rows(spark):
     assert licences.find_licences(docs).count() == 0
 
 
+def test_folds_do_not_learn_from_rows_they_predict(spark, monkeypatch):
+    """Labels without a pattern can't be foreseen, so the next model must not trust what is predicted for them."""
+    monkeypatch.setattr(toxicity, "MOST_WORDS", 50)
+    rng = random.Random(9)
+    rows = [(i, " ".join(f"w{rng.randrange(4000)}x" for _ in range(60)), a, a) for i in range(400) for a in [rng.randrange(2)]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, guess int, same int")
+    chain = toxicity.fit_chain(docs.select("doc_id", "text"), docs.select("doc_id", "guess", "same"), ["guess", "same"])
+    assert chain.models[1].earlier[0] < 1
+
+
 def test_toxicity_of_an_empty_corpus(spark):
     docs = spark.createDataFrame([(1, "some words")], "doc_id long, text string")
     labels = spark.createDataFrame([(2, 1)], "doc_id long, toxic int")
