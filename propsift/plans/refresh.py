@@ -15,7 +15,7 @@ from propsift.plans.common import stored_lookup
 from propsift.plans.ingest import write_ingest_run
 from propsift.session import new_work_dir
 from propsift.sources.schemas import INTERIM_LISTINGS, PROCESSED_LISTINGS, RAW_LISTINGS
-from propsift.sources.zones import read_declared, read_partitioned
+from propsift.sources.zones import path_exists, read_declared, read_partitioned
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,16 @@ def refresh_market(page_rows: DataFrame, zones: Zones, run_dir: str | None = Non
     summaries of ingest, enrichment and validation are kept in ``run_dir``.
     Returns per city with valid rows: ``rows_before`` and ``rows_new``, valid rows
     from listings stored before and appended now, and the median rate of the
-    former and of all.  Running again on the same pages appends nothing.
+    former and of all.  Running again on the same pages appends nothing.  A first
+    crawl starts the zones.
     """
     spark = page_rows.sparkSession
     run_dir = run_dir or new_work_dir(spark, "market-refresh")
     ingest = write_ingest_run(cards_from_pages(page_rows), run_dir, with_summary=True)
     landed = read_partitioned(spark, ingest["raw"], RAW_LISTINGS)
-    new = stored_lookup(not_in_history(landed, read_partitioned(spark, zones.path("raw"), RAW_LISTINGS), probe=True), "new-listings")
+    if path_exists(spark, zones.path("raw")):
+        landed = not_in_history(landed, read_partitioned(spark, zones.path("raw"), RAW_LISTINGS), probe=True)
+    new = stored_lookup(landed, "new-listings")
     new.write.mode("append").partitionBy("city").parquet(zones.path("raw"))
 
     enriched = enrich_zone(read_partitioned(spark, zones.path("raw"), RAW_LISTINGS), run_dir, zones.path("interim"))

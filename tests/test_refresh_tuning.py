@@ -33,6 +33,13 @@ def test_refresh_appends_once_and_replaces_zones(spark, mid_dir, tmp_path):
         assert spark.read.parquet(str(tmp_path / "first" / kept)).count() > 0
 
 
+def test_first_crawl_starts_the_zones(spark, small_dir, tmp_path):
+    zones = Zones(str(tmp_path / "zones"))
+    report = refresh_market(pages(spark, small_dir), zones).collect()
+    assert report and all(r.rows_before == 0 and r.median_before is None and r.rows_new > 0 for r in report)
+    assert spark.read.parquet(zones.path("raw")).count() >= sum(r.rows_new for r in report)
+
+
 def test_tuning_never_splits_a_home(spark, mid_dir, tmp_path):
     listings = one_per_seq(processed(spark, mid_dir))
     folds = fold_by_home(listings, 3).select("ingest_seq", "fold").join(same_home_groups(listings), "ingest_seq")
