@@ -1,11 +1,9 @@
 r"""Training examples from conversations, one per assistant turn.
 
-Every assistant turn becomes an example of its own: all turns before it are its context,
-and only its own text is trainable.  Examples of a conversation share their beginnings,
-so each row stores what its example adds to the one before: the turns since the last
-reply, and the reply.  ``context_chars`` says how long the shared beginning is, and
-``with_context`` writes whole texts.  A conversation of n turns thus takes n turns of
-text, not n^2, and is streamed in order with only one row's text in memory.
+Every assistant turn becomes an example of its own: a whole text that begins with all turns
+before it as context, of which only its own words are trainable.  A conversation of n turns
+thus gives up to n texts of up to n turns.  They are written one after the other, so a task
+holds the turns of one conversation and about a million characters of finished examples.
 
 A turn is written as ``<|im_start|>role``, a line feed, its text, ``<|im_end|>`` and a
 line feed.  Where a text holds such a control string itself, a backslash is put after its
@@ -25,7 +23,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TURN = "<|im_start|>{}\n{}<|im_end|>\n"
@@ -54,63 +52,64 @@ def unescape_role(role: str) -> str:
 class Expansion:
     """Turns of one conversation, taken in order, as examples."""
 
-    def __init__(self, piece_chars: int) -> None:
-        self.example, self.context, self.added, self.chars = 0, 0, [], 0
-        self.piece_chars = piece_chars
+    def __init__(self) -> None:
+        self.example, self.text, self.since = 0, "", []
 
     def take(self, role: str, text: str) -> Iterator[tuple]:
-        turn = TURN.format(escape_role(role), escape(text))
-        self.added.append(turn)
-        self.chars += len(turn)
+        self.since.append(TURN.format(escape_role(role), escape(text)))
         if role == "assistant":
-            stop = self.context + self.chars - len("<|im_end|>\n")
-            yield self.row(stop - len(escape(text)), stop)
-        elif self.chars >= self.piece_chars:
-            yield self.row(None, None)
+            yield self.row(len(escape(text)), len("<|im_end|>\n"))
 
     def rest(self) -> Iterator[tuple]:
         """Turns after the last reply."""
-        if self.added:
-            yield self.row(self.context + self.chars, self.context + self.chars)
+        if self.since:
+            yield self.row(0, 0)
 
-    def row(self, start: int | None, stop: int | None) -> tuple:
-        self.example += 1
-        out = self.example, self.context, "".join(self.added), start, stop
-        self.context, self.added, self.chars = self.context + self.chars, [], 0
-        return out
+    def row(self, trainable: int, behind: int) -> tuple:
+        """All turns so far, the last ``trainable`` characters but ``behind`` under the loss."""
+        self.example, self.text, self.since = self.example + 1, "".join([self.text, *self.since]), []
+        stop = len(self.text) - behind
+        return self.example, self.text, stop - trainable, stop
 
 
-EXAMPLE = "example long, context_chars long, text string, loss_start long, loss_end long"
-_FIELDS = [("example", pa.int64()), ("context_chars", pa.int64()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())]
+EXAMPLE = "example long, text string, loss_start long, loss_end long"
+_FIELDS = [("example", pa.int64()), ("text", pa.string()), ("loss_start", pa.int64()), ("loss_end", pa.int64())]
 
 
-def reply_examples(turns: DataFrame, piece_chars: int = 1 << 20) -> DataFrame:
+def reply_examples(turns: DataFrame, batch_chars: int = 1 << 20) -> DataFrame:
     """Examples of conversations given as rows (conv_id, turn, role, text).
 
-    Returns conv_id, example (from 1), context_chars, text, loss_start and loss_end.  The
-    trainable part is given in characters of the whole example.  It is null in rows that
-    only carry on a long context, cut about every ``piece_chars``, and are no example.
-    Rows of a conversation stay together and in order.
+    Returns conv_id, example (from 1), text, loss_start and loss_end.  The text holds all
+    turns up to the reply; its characters from loss_start to before loss_end are trainable.
+    Rows of a conversation stay together and in order.  A task hands them on whenever they
+    have ``batch_chars`` characters.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, open_ = None, None
+        rows, chars, kind = [], 0, None
+        for conv, row, kind in examples(batches):
+            rows.append((conv, *row))
+            chars += len(row[1])
+            if chars >= batch_chars:
+                yield table(rows, kind)
+                rows, chars = [], 0
+        if rows:
+            yield table(rows, kind)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        current, open_, kind = None, None, None
         for batch in batches:
-            rows = []
+            kind = batch.schema.field("conv_id").type
             for conv, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
                 if open_ is None or conv != current:
-                    rows += [(current, *r) for r in open_.rest()] if open_ else []
-                    current, open_ = conv, Expansion(piece_chars)
-                rows += [(conv, *r) for r in open_.take(role, text)]
-            yield table(rows, batch.schema.field("conv_id").type)
-            kind = batch.schema.field("conv_id").type
-        if open_:
-            yield table([(current, *r) for r in open_.rest()], kind)
+                    yield from ((current, r, kind) for r in (open_.rest() if open_ else ()))
+                    current, open_ = conv, Expansion()
+                yield from ((conv, r, kind) for r in open_.take(role, text))
+        yield from ((current, r, kind) for r in (open_.rest() if open_ else ()))
 
     def table(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
         fields = [("conv_id", kind), *_FIELDS]
-        columns = zip(*rows) if rows else [[]] * len(fields)
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, (_, t) in zip(zip(*rows), fields)], [n for n, _ in fields])
 
     plain = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = plain.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
@@ -118,10 +117,8 @@ def reply_examples(turns: DataFrame, piece_chars: int = 1 << 20) -> DataFrame:
 
 
 def with_context(examples: DataFrame) -> DataFrame:
-    """Every example with its whole text, shared beginning included."""
-    so_far = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = examples.withColumn("text", F.array_join(F.collect_list("text").over(so_far), ""))
-    return whole.where("loss_start is not null")
+    """Every example with its whole text, which is how ``reply_examples`` gives them."""
+    return examples
 
 
 def example_digests(examples: DataFrame) -> DataFrame:
@@ -129,26 +126,27 @@ def example_digests(examples: DataFrame) -> DataFrame:
 
     Returns conv_id, n_turns, turns_sha256 over role and text of all turns, loss_chars and
     loss_sha256 over the trainable texts, and formatted_chars, the characters of all
-    examples with their contexts.
+    examples with their contexts.  A conversation's last example holds all its turns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, kind = None, None
         for batch in batches:
             done, kind = [], batch.schema.field("conv_id").type
-            for conv, number, before, text, start, stop in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in zip(*batch.columns):
+                conv, number, text, start, stop = (value.as_py() for value in row)
                 if number == 1:
-                    done += [current] if current else []
+                    done += [current.row()] if current else []
                     current = Digest(conv)
-                current.read(before, text, start, stop)
+                current.read(text, start, stop)
             yield table(done, kind)
         if current:
-            yield table([current], kind)
+            yield table([current.row()], kind)
 
-    def table(done: list[Digest], kind: pa.DataType) -> pa.RecordBatch:
+    def table(done: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
         names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
         types = [kind, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        columns = zip(*(d.row() for d in done)) if done else [[]] * len(names)
+        columns = zip(*done) if done else [[]] * len(names)
         return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, types)], names)
 
     kind = examples.schema["conv_id"].dataType.simpleString()
@@ -161,18 +159,19 @@ class Digest:
     """What has been read back of one conversation."""
 
     def __init__(self, conv: object) -> None:
-        self.conv, self.turns, self.loss_chars, self.formatted = conv, 0, 0, 0
-        self.all, self.loss = hashlib.sha256(), hashlib.sha256()
-
-    def read(self, before: int, text: str, start: int | None, stop: int | None) -> None:
-        for turn in TURNS.finditer(text):
-            self.turns += 1
-            self.all.update(f"{unescape_role(turn[1])}\n{unescape(turn[2])}\n".encode())
-        if start is not None:
-            reply = unescape(text[start - before : stop - before])
-            self.loss_chars += len(reply)
-            self.loss.update(reply.encode())
-            self.formatted += before + len(text)
+        self.conv, self.last, self.loss_chars, self.formatted = conv, "", 0, 0
+        self.loss = hashlib.sha256()
+
+    def read(self, text: str, start: int, stop: int) -> None:
+        reply = unescape(text[start:stop])
+        self.loss_chars += len(reply)
+        self.loss.update(reply.encode())
+        self.formatted += len(text)
+        self.last = text
 
     def row(self) -> tuple:
-        return self.conv, self.turns, self.all.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted
+        turns, every = 0, hashlib.sha256()
+        for turn in TURNS.finditer(self.last):
+            turns += 1
+            every.update(f"{unescape_role(turn[1])}\n{unescape(turn[2])}\n".encode())
+        return self.conv, turns, every.hexdigest(), self.loss_chars, self.loss.hexdigest(), self.formatted

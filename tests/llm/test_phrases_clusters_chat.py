@@ -150,3 +150,11 @@ def test_conversations_read_back_equal_the_input(spark, piece):
         assert (r.n_turns, r.turns_sha256) == (len(turns), sha("".join(f"{a}\n{b}\n" for a, b in turns)))
         assert (r.loss_chars, r.loss_sha256) == (len(replies), sha(replies))
     assert chat.example_digests(chat.reply_examples(frame.limit(0))).collect() == []
+
+
+def test_examples_hold_their_whole_context_and_mask_only_their_reply(spark):
+    frame = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string").repartition(3)
+    found = sorted((r for r in chat.reply_examples(frame).collect() if r.conv_id in (1, 2)), key=lambda r: (r.conv_id, r.example))
+    assert [r.text.count("<|im_start|>") for r in found] == [3, 5, 2, 3]
+    assert found[1].text.startswith(found[0].text) and found[3].text.startswith(found[2].text)
+    assert [chat.unescape(r.text[r.loss_start : r.loss_end]) for r in found] == ["Hello\n", "Bye", TURNS[6][3], ""]
