@@ -4,7 +4,10 @@ All pages, links and listings below are made up for the tests.
 """
 
 import datetime
+import tracemalloc
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from propsift.functions.html_cards import extract_cards
@@ -184,3 +187,22 @@ def test_bare_less_than_keeps_its_blanks():
 
     page = '<div class="mb-srp__card"><h2> Price < 1 Cr <b> flat </b></h2></div>'
     assert [c["title"] for c in extract_cards(page)] == ["Price < 1 Crflat"]
+
+
+@pytest.mark.parametrize("fetches", [False, True])
+def test_memory_of_a_task_does_not_follow_its_pages(fetches):
+    def peak(pages):
+        html = "".join(CARD.format(k=k, t="Villa") for k in range(5))
+        batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(pages)), "html": [html] * pages})
+        run = P.card_batches(P.LISTING_SELECTORS, ["fetch_id", "card_pos", "card_text"], fetches)
+        tracemalloc.start()
+        try:
+            cards = sum(out.num_rows for out in run(iter([batch])))
+            return cards / pages, tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(20)
+    (few_cards, few), (many_cards, many) = peak(40), peak(400)
+    assert few_cards == many_cards > 5
+    assert many < 1.5 * few
