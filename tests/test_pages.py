@@ -6,7 +6,7 @@ All pages, links and listings below are made up for the tests.
 import datetime
 import tracemalloc
 
-import pyarrow as pa
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,11 +193,11 @@ def test_bare_less_than_keeps_its_blanks():
 def test_memory_of_a_task_does_not_follow_its_pages(fetches):
     def peak(pages):
         html = "".join(CARD.format(k=k, t="Villa") for k in range(5))
-        batch = pa.RecordBatch.from_pydict({"fetch_id": list(range(pages)), "html": [html] * pages})
+        batch = pd.DataFrame({"fetch_id": list(range(pages)), "html": [html] * pages})
         run = P.card_batches(P.LISTING_SELECTORS, ["fetch_id", "card_pos", "card_text"], fetches)
         tracemalloc.start()
         try:
-            cards = sum(out.num_rows for out in run(iter([batch])))
+            cards = sum(len(out) for out in run(iter([batch])))
             return cards / pages, tracemalloc.get_traced_memory()[1]
         finally:
             tracemalloc.stop()
