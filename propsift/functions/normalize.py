@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from propsift.functions.text import U, WS, col_of, first_group, is_decimal_text, python_float_text, strip_ws
+from propsift.functions.text import U, WS, col_of, is_decimal_text, python_float_text, strip_ws
 
 DEFAULT_ORIGIN = "https://www.homefinder.example"
 
@@ -149,9 +149,12 @@ def area_parse(area_raw: Column | str) -> Column:
 
 
 def _count(text: Column, pattern: str) -> Column:
-    """Digits of the first match as a long; 0 without a match; null on overflow."""
-    digits = first_group(text, pattern)
-    return F.when(digits.isNull(), F.lit(0).cast("bigint")).otherwise(digits.try_cast("bigint"))
+    """Digits of the first match as a long; 0 without a match; null on overflow.
+
+    The leading zero stands in for a missing match, so the pattern runs once per text.
+    """
+    digits = F.coalesce(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.concat(F.lit("0"), digits).try_cast("bigint")
 
 
 def bedrooms(card_text: Column | str) -> Column:

@@ -67,6 +67,26 @@ def test_card_text_taggers(spark, text, fn, expected):
     assert one(spark, text, fn) == expected
 
 
+@pytest.mark.parametrize("text,expected", [
+    (None, 0),
+    ("", 0),
+    ("007 bhk", 7),
+    ("9223372036854775807 bhk", 9223372036854775807),
+    ("9223372036854775808 bhk", None),
+    ("٣ bhk", 0),
+])
+def test_odd_counts(spark, text, expected):
+    assert one(spark, text, N.bedrooms) == expected
+
+
+@pytest.mark.parametrize("fn,keyword", [
+    (N.bedrooms, "+bhk"), (N.bathrooms, "+bath"), (N.balcony, "+balcon"), (N.floor_number, "+floor"),
+])
+def test_a_count_runs_its_pattern_once(spark, fn, keyword):
+    df = spark.range(1).selectExpr("CAST(id AS STRING) AS x").select(fn("x").alias("n"))
+    assert df._jdf.queryExecution().optimizedPlan().toString().count(keyword) == 1
+
+
 def test_amenities(spark):
     df = spark.createDataFrame([("multistorey, swimming, elevator",)], "t string")
     row = df.select(*N.amenity_flags(F.col("t"))).first().asDict()
